@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import parse_sale_ts
 from shelfline.operators.quality import clamped_quantity
+from shelfline.operators.wide_sql import WIDE_TABLE_CTES
 from shelfline.schemas import SALE_COLUMNS, Rules
 
 
@@ -110,3 +111,16 @@ def clean_sales_with_counts(sales: DataFrame, rules: Rules = Rules()) -> Cleaned
         )
     )
     return CleanedSales(finish_records(unique), counts)
+
+
+# Reference SQL (DuckDB dialect) for each cleaning stage; the stages are the
+# CTEs of the wide-table reference SQL.
+def _stage(name: str) -> str:
+    return WIDE_TABLE_CTES + f"SELECT * FROM {name}"
+
+
+DEDUP_SALES_SQL = _stage("unique_records")
+FILL_NULL_QUANTITY_SQL = _stage("filled")
+DROP_NULL_AMOUNT_SQL = _stage("kept")
+CAST_TYPES_SQL = _stage("cleaned")
+CLEAN_SALES_SQL = _stage("cleaned")

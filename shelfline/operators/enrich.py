@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.money import line_revenue
 from shelfline.operators.clean import clean_sales
+from shelfline.operators.wide_sql import WIDE_TABLE_CTES
 from shelfline.schemas import PRODUCT_COLUMNS, STORE_COLUMNS, WIDE_COLUMNS, Rules
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
@@ -87,3 +88,9 @@ def build_fact(
 ) -> DataFrame:
     """Raw sales feed plus master lists to the 13-column wide revenue table."""
     return enrich(clean_sales(sales, rules), stores, products, max_broadcast_rows)
+
+
+BUILD_FACT_SQL = WIDE_TABLE_CTES + "SELECT * FROM wide"
+JOIN_STORES_SQL = WIDE_TABLE_CTES + "SELECT * FROM with_stores"
+JOIN_PRODUCTS_SQL = WIDE_TABLE_CTES + "SELECT * FROM with_products"
+LINE_REVENUE_SQL = WIDE_TABLE_CTES + "SELECT * FROM priced"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import parse_sale_ts
+from shelfline.operators.wide_sql import AS_OF_SQL, SALE_TS_SQL
 from shelfline.schemas import SALE_COLUMNS, Rules
 
 
@@ -132,3 +133,38 @@ def rule_counts(sales: DataFrame, products: DataFrame, rules: Rules = Rules()) -
 def validation_summary(sales: DataFrame, products: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per rule that fired at least once."""
     return rule_counts(sales, products, rules).where(F.col("violations") > 0)
+
+
+# Reference SQL (DuckDB dialect) for the rule reports, with the default
+# thresholds and run day.
+CLAMP_NEGATIVE_QUANTITY_SQL = """
+SELECT sale_id, store_id, product_id, CASE WHEN quantity < 0 THEN 0.0 ELSE quantity END AS quantity,
+       sale_date, amount
+FROM sales_feed
+"""
+COERCE_SALE_DATE_SQL = f"""
+SELECT sale_id, store_id, product_id, quantity, {SALE_TS_SQL} AS sale_date, amount FROM sales_feed
+"""
+AMOUNT_OUTLIERS_SQL = "SELECT * FROM sales_feed WHERE amount > 500000 AND NOT isnan(amount)"
+LARGE_QUANTITY_ROWS_SQL = "SELECT * FROM sales_feed WHERE quantity > 10000 AND NOT isnan(quantity)"
+FUTURE_DATED_SALES_SQL = f"""
+SELECT * FROM (
+    SELECT sale_id, store_id, product_id, quantity, sale_date, amount, {SALE_TS_SQL} AS sale_ts
+    FROM sales_feed
+) WHERE sale_ts > {AS_OF_SQL}
+"""
+INVALID_PRICE_PRODUCTS_SQL = "SELECT * FROM product_list WHERE price <= 0"
+VALIDATION_SUMMARY_SQL = f"""
+SELECT * FROM (
+    SELECT 'sales' AS source, 'negative_quantity' AS rule, 'set to 0' AS action,
+           count(*) FILTER (WHERE quantity < 0) AS violations FROM sales_feed
+    UNION ALL
+    SELECT 'sales', 'amount_outlier', 'flagged', count(*) FILTER (WHERE amount > 500000 AND NOT isnan(amount)) FROM sales_feed
+    UNION ALL
+    SELECT 'sales', 'large_quantity', 'flagged', count(*) FILTER (WHERE quantity > 10000 AND NOT isnan(quantity)) FROM sales_feed
+    UNION ALL
+    SELECT 'sales', 'future_sale_date', 'flagged', count(*) FILTER (WHERE ({SALE_TS_SQL}) > {AS_OF_SQL}) FROM sales_feed
+    UNION ALL
+    SELECT 'products', 'invalid_price', 'flagged', count(*) FILTER (WHERE price <= 0) FROM product_list
+) WHERE violations > 0
+"""

@@ -21,6 +21,7 @@ from shelfline.functions.labels import (
     thousands_label,
 )
 from shelfline.functions.money import cents, revenue_sum, revenue_sum_or_zero, round_half_even
+from shelfline.operators.wide_sql import WIDE_TABLE_CTES
 
 REV = "total_revenue"
 
@@ -132,12 +133,14 @@ def top7_products(wide: DataFrame, k: int = 7) -> DataFrame:
 def region_share(wide: DataFrame) -> DataFrame:
     """Each region's percent of total revenue, one decimal, ties to even.
 
-    The window runs over the handful of region rows left after the aggregate.
+    The total is summed in whole cents by a window over the handful of
+    region rows left after the aggregate.
     """
-    regions = region_revenue(wide)
-    total = F.sum("revenue").over(Window.partitionBy())
-    share = F.when(total != 0, round_half_even(100 * F.col("revenue") / total, 1))
-    return regions.withColumn("share_pct", share)
+    regions = wide.groupBy("region").agg(F.sum(cents(F.col(REV))).alias("_c"))
+    total = F.sum("_c").over(Window.partitionBy()) / 100
+    revenue = F.col("_c") / 100
+    share = F.when(total != 0, round_half_even(100 * revenue / total, 1))
+    return regions.select("region", revenue.alias("revenue"), share.alias("share_pct"))
 
 
 def kpi_report(wide: DataFrame) -> DataFrame:
@@ -253,3 +256,116 @@ def report_reconciliation(wide: DataFrame) -> DataFrame:
         (diff / 100).alias("difference"),
         (F.abs(diff / 100) < 0.005).alias("balanced"),
     )
+
+
+# Reference SQL (DuckDB dialect).  ``wide_cents`` is the wide table with each
+# line's revenue in whole cents.
+def _over_wide(body: str) -> str:
+    return WIDE_TABLE_CTES + body
+
+
+TOTAL_TRANSACTIONS_SQL = _over_wide("SELECT count(*) AS total_transactions FROM wide")
+TOTAL_REVENUE_SQL = _over_wide("SELECT sum(cents) / 100 AS total_revenue FROM wide_cents")
+REVENUE_STATS_SQL = _over_wide("""
+SELECT sum(cents) / 100 / count(total_revenue) AS mean_revenue,
+       max(total_revenue) AS max_revenue, min(total_revenue) AS min_revenue
+FROM wide_cents
+""")
+CITY_REVENUE_SQL = _over_wide("SELECT city, sum(cents) / 100 AS revenue FROM wide_cents GROUP BY city")
+KNOWN_CITY_REVENUE_SQL = _over_wide("""
+SELECT city, coalesce(sum(cents) / 100, 0.0) AS city_revenue
+FROM wide_cents WHERE city IS NOT NULL GROUP BY city
+""")
+REGION_REVENUE_SQL = _over_wide("SELECT region, sum(cents) / 100 AS revenue FROM wide_cents GROUP BY region")
+DAILY_TREND_SQL = _over_wide("SELECT sale_date, sum(cents) / 100 AS revenue FROM wide_cents GROUP BY sale_date")
+STORE_DAY_REVENUE_SQL = _over_wide("""
+SELECT store_name, city, sale_date, count(*) AS transactions,
+       CAST(sum(quantity) AS BIGINT) AS total_qty, sum(cents) / 100 AS daily_revenue
+FROM wide_cents GROUP BY store_name, city, sale_date
+""")
+TOP3_PRODUCTS_SQL = _over_wide("""
+SELECT CAST(row_number() OVER (ORDER BY total_qty_sold DESC NULLS LAST, product_name ASC NULLS LAST,
+                                    category ASC NULLS LAST) AS INTEGER) AS rank,
+       product_name, category, total_qty_sold, total_revenue
+FROM (SELECT product_name, category, CAST(sum(quantity) AS BIGINT) AS total_qty_sold,
+             sum(cents) / 100 AS total_revenue
+      FROM wide_cents GROUP BY product_name, category)
+QUALIFY rank <= 3
+""")
+TOP_CITY_SQL = _over_wide("""
+SELECT city, sum(cents) / 100 AS revenue FROM wide_cents GROUP BY city
+ORDER BY revenue DESC NULLS LAST, city ASC NULLS LAST LIMIT 1
+""")
+TOP_PRODUCT_SQL = _over_wide("""
+SELECT product_name, CAST(sum(quantity) AS BIGINT) AS units FROM wide GROUP BY product_name
+ORDER BY units DESC NULLS LAST, product_name ASC NULLS LAST LIMIT 1
+""")
+TOP_CATEGORY_SQL = _over_wide("""
+SELECT category, sum(cents) / 100 AS revenue FROM wide_cents GROUP BY category
+ORDER BY revenue DESC NULLS LAST, category ASC NULLS LAST LIMIT 1
+""")
+TOP7_PRODUCTS_SQL = _over_wide("""
+SELECT CAST(row_number() OVER (ORDER BY units DESC NULLS LAST, product_name ASC NULLS LAST) AS INTEGER) AS rank,
+       product_name, units
+FROM (SELECT product_name, CAST(sum(quantity) AS BIGINT) AS units FROM wide GROUP BY product_name)
+QUALIFY rank <= 7
+""")
+REGION_SHARE_SQL = _over_wide("""
+SELECT region, c / 100 AS revenue,
+       CASE WHEN sum(c) OVER () / 100 <> 0
+            THEN round_even(100 * (c / 100) / (sum(c) OVER () / 100) * 10, 0) / 10 END AS share_pct
+FROM (SELECT region, sum(cents) AS c FROM wide_cents GROUP BY region)
+""")
+KPI_REPORT_SQL = _over_wide("""
+SELECT (SELECT count(*) FROM wide) AS total_transactions,
+       (SELECT sum(cents) / 100 FROM wide_cents) AS total_revenue,
+       (SELECT city FROM (SELECT city, sum(cents) AS r FROM wide_cents GROUP BY city)
+        ORDER BY r DESC NULLS LAST, city ASC NULLS LAST LIMIT 1) AS top_city,
+       (SELECT product_name FROM (SELECT product_name, sum(quantity) AS u FROM wide GROUP BY product_name)
+        ORDER BY u DESC NULLS LAST, product_name ASC NULLS LAST LIMIT 1) AS top_product,
+       (SELECT category FROM (SELECT category, sum(cents) AS r FROM wide_cents GROUP BY category)
+        ORDER BY r DESC NULLS LAST, category ASC NULLS LAST LIMIT 1) AS top_category
+""")
+DASHBOARD_SERIES_SQL = _over_wide("""
+SELECT 'city_revenue' AS panel,
+       CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, l ASC NULLS LAST) AS INTEGER) AS position,
+       l AS label, CAST(v AS DOUBLE) AS value
+FROM (SELECT city AS l, sum(cents) / 100 AS v FROM wide_cents GROUP BY city)
+UNION ALL
+SELECT 'top_products', CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, l ASC NULLS LAST) AS INTEGER), l,
+       CAST(v AS DOUBLE)
+FROM (SELECT product_name AS l, sum(quantity) AS v FROM wide GROUP BY product_name
+      ORDER BY v DESC NULLS LAST, l ASC NULLS LAST LIMIT 7)
+UNION ALL
+SELECT 'daily_trend', CAST(row_number() OVER (ORDER BY d ASC NULLS FIRST) AS INTEGER),
+       strftime(d, '%Y-%m-%d'), CAST(v AS DOUBLE)
+FROM (SELECT sale_date AS d, sum(cents) / 100 AS v FROM wide_cents GROUP BY sale_date)
+UNION ALL
+SELECT 'region_revenue', CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, l ASC NULLS LAST) AS INTEGER), l,
+       CAST(v AS DOUBLE)
+FROM (SELECT region AS l, sum(cents) / 100 AS v FROM wide_cents GROUP BY region)
+""")
+CHART_LABELS_SQL = f"""
+SELECT panel, position,
+       CASE WHEN panel = 'top_products' THEN nullif(regexp_extract(label, '(\\S+)', 1), '')
+            WHEN panel = 'daily_trend' THEN substring(label, 6, 5)
+            ELSE label END AS short_label,
+       CASE WHEN value IS NOT NULL
+            THEN 'Rs ' || CAST(CAST(round_even(value / 1000, 0) AS BIGINT) AS VARCHAR) || 'K' END
+            AS thousands_label,
+       CASE WHEN value IS NOT NULL THEN 'Rs ' || format('{{:,.2f}}', value) END AS currency_label
+FROM ({DASHBOARD_SERIES_SQL})
+"""
+REPORT_RECONCILIATION_SQL = _over_wide("""
+, parts AS (
+    SELECT 'store_day' AS breakdown, (SELECT sum(c) FROM (SELECT sum(cents) AS c FROM wide_cents
+                                       GROUP BY store_name, city, sale_date)) AS part_cents
+    UNION ALL SELECT 'city', (SELECT sum(c) FROM (SELECT sum(cents) AS c FROM wide_cents GROUP BY city))
+    UNION ALL SELECT 'daily', (SELECT sum(c) FROM (SELECT sum(cents) AS c FROM wide_cents GROUP BY sale_date))
+    UNION ALL SELECT 'region', (SELECT sum(c) FROM (SELECT sum(cents) AS c FROM wide_cents GROUP BY region))
+), grand AS (SELECT sum(cents) AS grand_cents FROM wide_cents)
+SELECT breakdown, part_cents / 100 AS breakdown_total, grand_cents / 100 AS grand_total,
+       (coalesce(part_cents, 0) - coalesce(grand_cents, 0)) / 100 AS difference,
+       abs((coalesce(part_cents, 0) - coalesce(grand_cents, 0)) / 100) < 0.005 AS balanced
+FROM parts, grand
+""")

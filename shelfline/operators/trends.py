@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import weekday_number
 from shelfline.functions.money import cents
 from shelfline.operators.ordered import global_running_sum
+from shelfline.operators.wide_sql import WIDE_TABLE_CTES
 
 REV = "total_revenue"
 
@@ -308,3 +309,146 @@ def dormant_stores(clean_sales: DataFrame, stores: DataFrame) -> DataFrame:
     """
     sold = clean_sales.select("store_id").where(F.col("store_id").isNotNull()).distinct()
     return stores.where(F.col("store_id").isNotNull()).distinct().join(sold, "store_id", "left_anti")
+
+
+# Reference SQL (DuckDB dialect).
+def _over_wide(body: str) -> str:
+    return WIDE_TABLE_CTES + body
+
+
+_STORE_DAYS = """
+, store_days AS (
+    SELECT store_id, sale_date, coalesce(sum(cents), 0) AS day_cents, sum(quantity) AS day_units
+    FROM wide_cents WHERE sale_date IS NOT NULL GROUP BY store_id, sale_date
+)
+"""
+STORE_RUNNING_REVENUE_SQL = _over_wide(_STORE_DAYS + """
+SELECT store_id, sale_date, day_cents / 100 AS day_revenue,
+       sum(day_cents) OVER (PARTITION BY store_id ORDER BY sale_date
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / 100 AS running_revenue
+FROM store_days
+""")
+STORE_MOVING_AVG_7D_SQL = _over_wide(_STORE_DAYS + """
+SELECT a.store_id, a.sale_date, a.day_cents / 100 AS day_revenue,
+       sum(b.day_cents) / 100 / 7 AS avg_7d, CAST(count(*) AS INTEGER) AS days_with_sales
+FROM store_days a JOIN store_days b
+  ON a.store_id IS NOT DISTINCT FROM b.store_id
+ AND b.sale_date BETWEEN a.sale_date - INTERVAL 6 DAY AND a.sale_date
+GROUP BY a.store_id, a.sale_date, a.day_cents
+""")
+REGION_WEEK_OVER_WEEK_SQL = _over_wide("""
+, weeks AS (
+    SELECT region, CAST(date_trunc('week', sale_date) AS DATE) AS week_start, coalesce(sum(cents), 0) AS c
+    FROM wide_cents WHERE sale_date IS NOT NULL GROUP BY region, week_start
+)
+SELECT w.region, w.week_start, w.c / 100 AS revenue, p.c / 100 AS prev_revenue,
+       CASE WHEN p.c IS NOT NULL AND p.c <> 0
+            THEN 100 * (w.c / 100 - p.c / 100) / (p.c / 100) END AS growth_pct
+FROM weeks w LEFT JOIN weeks p
+  ON w.region IS NOT DISTINCT FROM p.region AND p.week_start = w.week_start - INTERVAL 7 DAY
+""")
+DAILY_TREND_FILLED_SQL = _over_wide("""
+, daily AS (
+    SELECT sale_date, count(*) AS n, sum(cents) AS c FROM wide_cents
+    WHERE sale_date IS NOT NULL GROUP BY sale_date
+), days AS (
+    SELECT CAST(unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS DATE) AS sale_date
+    FROM daily HAVING count(*) > 0
+)
+SELECT d.sale_date, coalesce(n, 0) AS transactions, coalesce(c, 0) / 100 AS revenue
+FROM days d LEFT JOIN daily USING (sale_date)
+""")
+REGION_MONTH_PIVOT_SQL = _over_wide("""
+, m AS (SELECT region, strftime(date_trunc('month', sale_date), 'm_%Y_%m') AS k, cents FROM wide_cents)
+SELECT region,
+""" + ",\n".join(
+    f"       coalesce(sum(cents) FILTER (WHERE k = '{name}'), 0) / 100 AS {name}"
+    for name, _ in month_columns(dt.date(2025, 7, 1), 12)
+) + """,
+       coalesce(sum(cents) FILTER (WHERE k IS NULL OR k NOT IN ("""
+    + ", ".join(f"'{name}'" for name, _ in month_columns(dt.date(2025, 7, 1), 12))
+    + """)), 0) / 100 AS other
+FROM m GROUP BY region
+""")
+REGION_CATEGORY_MONTH_ROLLUP_SQL = _over_wide("""
+, mw AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, region, category, quantity, cents
+         FROM wide_cents)
+SELECT 0 AS level, month, region, category, count(*) AS transactions, CAST(sum(quantity) AS BIGINT) AS units,
+       sum(cents) / 100 AS revenue FROM mw GROUP BY month, region, category
+UNION ALL
+SELECT 1, month, region, NULL, count(*), CAST(sum(quantity) AS BIGINT), sum(cents) / 100
+FROM mw GROUP BY month, region
+UNION ALL
+SELECT 2, month, NULL, NULL, count(*), CAST(sum(quantity) AS BIGINT), sum(cents) / 100 FROM mw GROUP BY month
+UNION ALL
+SELECT 3, NULL, NULL, NULL, count(*), CAST(sum(quantity) AS BIGINT), sum(cents) / 100 FROM mw
+""")
+PRODUCT_SALE_SPAN_SQL = _over_wide("""
+SELECT product_id, min(sale_date) AS first_sale, max(sale_date) AS last_sale,
+       count(DISTINCT sale_date) AS active_days, CAST(sum(quantity) AS BIGINT) AS units
+FROM wide WHERE product_id IS NOT NULL GROUP BY product_id
+""")
+DISTINCT_PRODUCTS_PER_STORE_SQL = _over_wide("""
+SELECT store_id, count(DISTINCT product_id) AS products FROM wide GROUP BY store_id
+""")
+STORE_DAY_QUANTITY_PERCENTILES_SQL = _over_wide(_STORE_DAYS + """
+, ranked AS (
+    SELECT store_id, day_units AS v, row_number() OVER (PARTITION BY store_id ORDER BY day_units) AS r,
+           count(*) OVER (PARTITION BY store_id) AS days
+    FROM store_days
+)
+SELECT store_id, max(days) AS days,
+       CAST(max(v) FILTER (WHERE r = CAST(ceil(0.5 * days) AS BIGINT)) AS BIGINT) AS p50,
+       CAST(max(v) FILTER (WHERE r = CAST(ceil(0.9 * days) AS BIGINT)) AS BIGINT) AS p90
+FROM ranked GROUP BY store_id
+""")
+WEEKDAY_REVENUE_PROFILE_SQL = _over_wide("""
+SELECT region, CAST(isodow(sale_date) AS INTEGER) AS weekday, count(*) AS transactions,
+       coalesce(sum(cents), 0) / 100 AS revenue, count(DISTINCT sale_date) AS days,
+       coalesce(sum(cents), 0) / 100 / count(DISTINCT sale_date) AS avg_day_revenue
+FROM wide_cents WHERE sale_date IS NOT NULL GROUP BY region, weekday
+""")
+STORE_REVENUE_BY_ID_SQL = _over_wide("""
+SELECT store_id, count(*) AS transactions, CAST(sum(quantity) AS BIGINT) AS units,
+       sum(cents) / 100 AS revenue, count(DISTINCT sale_date) AS days
+FROM wide_cents GROUP BY store_id
+""")
+TOP_PRODUCTS_PER_REGION_SQL = _over_wide("""
+SELECT region, CAST(row_number() OVER (PARTITION BY region ORDER BY units DESC NULLS LAST,
+                                        product_name ASC NULLS LAST) AS INTEGER) AS rank,
+       product_name, units, revenue
+FROM (SELECT region, product_name, CAST(sum(quantity) AS BIGINT) AS units, sum(cents) / 100 AS revenue
+      FROM wide_cents GROUP BY region, product_name)
+QUALIFY rank <= 5
+""")
+STORE_RANK_IN_REGION_SQL = _over_wide("""
+SELECT region, store_id, store_name, c / 100 AS revenue,
+       CAST(rank() OVER (PARTITION BY region ORDER BY c DESC NULLS LAST) AS INTEGER) AS rank,
+       CASE WHEN c IS NOT NULL AND sum(c) OVER (PARTITION BY region) <> 0
+            THEN 100 * (c / 100) / (sum(c) OVER (PARTITION BY region) / 100) END AS share_pct
+FROM (SELECT region, store_id, store_name, sum(cents) AS c FROM wide_cents
+      GROUP BY region, store_id, store_name)
+""")
+CATEGORY_SHARE_BY_CITY_SQL = _over_wide("""
+SELECT city, category, c / 100 AS revenue,
+       CASE WHEN c IS NOT NULL AND sum(c) OVER (PARTITION BY city) <> 0
+            THEN 100 * (c / 100) / (sum(c) OVER (PARTITION BY city) / 100) END AS share_pct
+FROM (SELECT city, category, sum(cents) AS c FROM wide_cents GROUP BY city, category)
+""")
+PARETO_PRODUCTS_SQL = _over_wide("""
+, g AS (
+    SELECT product_id, sum(cents) AS c FROM wide_cents WHERE product_id IS NOT NULL
+    GROUP BY product_id HAVING sum(cents) > 0
+), r AS (
+    SELECT product_id, c, row_number() OVER (ORDER BY c DESC, product_id) AS position,
+           sum(c) OVER (ORDER BY c DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+           sum(c) OVER () AS total
+    FROM g
+)
+SELECT position, product_id, c / 100 AS revenue, run / total AS cum_share
+FROM r WHERE run - c < 0.8 * total
+""")
+DORMANT_STORES_SQL = _over_wide("""
+SELECT DISTINCT s.* FROM store_list s
+WHERE s.store_id IS NOT NULL AND s.store_id NOT IN (SELECT store_id FROM wide WHERE store_id IS NOT NULL)
+""")
