@@ -8,10 +8,16 @@ revenue table build it from the raw inputs with ``build_fact``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import approx, clean, enrich, feeds, keys, profile, quality, reports, trends
+from shelfline.operators.wide_sql import WIDE_TABLE_CTES
+from shelfline.plans import incremental, nightly
 from shelfline.schemas import SALE_COLUMNS, Rules
+from shelfline.session import new_run_dir
+from shelfline.sources import catalog
 from shelfline.sources.tables import InputPaths, Star, load_star, read_feed_files, read_feed_lines
 
 RULES = Rules()
@@ -326,3 +332,57 @@ def input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.parse_feed_lines(read_feed_lines(spark, _paths(data_dir))).rows
+
+
+# --- saved tables and incremental loads ------------------------------------------
+
+LATE_CUTOFF = dt.datetime(2026, 5, 1)
+DASHBOARD_STORE_DAY_SQL = """
+SELECT store_name, city, sale_date, COUNT(*) AS transactions, SUM(quantity) AS total_qty,
+       ROUND(SUM(total_revenue), 2) AS daily_revenue
+FROM retail_sales
+GROUP BY store_name, city, sale_date
+ORDER BY daily_revenue DESC
+"""
+
+
+def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly load into a fresh folder and return the saved wide table."""
+    target = new_run_dir(spark, "nightly_load")
+    return nightly.run_nightly(spark, InputPaths.in_folder(data_dir), target, RULES).wide
+
+
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nightly.run_report_for(inputs(spark, data_dir), RULES)
+
+
+def saved_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the wide table, reopen it and run the dashboard's store-day SQL on it."""
+    target = new_run_dir(spark, "saved_table_sql")
+    nightly.run_nightly(spark, InputPaths.in_folder(data_dir), target, RULES)
+    return nightly.query_saved_table(spark, target, DASHBOARD_STORE_DAY_SQL)
+
+
+def wide_table_db_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the wide table as the catalog table ``retail_sales``."""
+    root = new_run_dir(spark, "wide_table_db_export")
+    return catalog.replace_catalog_table(spark, wide_table(spark, data_dir), "spark_catalog.default.retail_sales", root)
+
+
+def late_day_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "late_day_refresh")
+    return incremental.late_day_refresh(spark, inputs(spark, data_dir), root, LATE_CUTOFF, RULES)
+
+
+def incremental_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "incremental_day_load")
+    return incremental.load_files_incrementally(spark, inputs(spark, data_dir), root, 128, RULES).read()
+
+
+def sales_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "sales_version_upsert")
+    return incremental.sales_version_upsert(spark, _sales(spark, data_dir), root, 128)
+
+
+# Reference SQL (DuckDB dialect) for the saved-table query above.
+SAVED_TABLE_SQL_SQL = WIDE_TABLE_CTES + DASHBOARD_STORE_DAY_SQL.replace("FROM retail_sales", "FROM wide")

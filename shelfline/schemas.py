@@ -21,6 +21,12 @@ WIDE_COLUMNS = [
     "product_name", "category", "price", "total_revenue",
 ]
 
+WIDE_SCHEMA_DDL = (
+    "sale_id string, store_id string, product_id string, quantity bigint, sale_date date, "
+    "amount double, store_name string, city string, region string, product_name string, "
+    "category string, price double, total_revenue double"
+)
+
 # Declared types of the inputs, used to read them by name with fixed types.
 SALES_TYPES = {
     "sale_id": "string", "store_id": "string", "product_id": "string",
