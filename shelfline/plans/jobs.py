@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators import approx, clean, enrich, feeds, keys, profile, quality, reports, trends
+from shelfline.operators import approx, clean, enrich, feeds, keys, models, profile, quality, reports, trends
 from shelfline.operators.wide_sql import WIDE_TABLE_CTES
 from shelfline.plans import incremental, nightly
 from shelfline.schemas import SALE_COLUMNS, Rules
@@ -386,3 +386,21 @@ def sales_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the saved-table query above.
 SAVED_TABLE_SQL_SQL = WIDE_TABLE_CTES + DASHBOARD_STORE_DAY_SQL.replace("FROM retail_sales", "FROM wide")
+
+
+# --- models and samples ------------------------------------------------------------
+
+def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stratified_sample(wide_table(spark, data_dir), 0.01, 7)
+
+
+def store_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.store_clusters(wide_table(spark, data_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_revenue_forecast(wide_table(spark, data_dir))
+
+
+def amount_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.amount_anomaly_scores(clean.clean_sales(_sales(spark, data_dir), RULES))
