@@ -4,10 +4,14 @@ Both lookups are left joins on the exact key text, where a null key matches a
 master row with a null key, a key listed k times gives k rows, and an unknown
 key keeps the sale with null attributes.
 
-A master list is broadcast only after its size is proven small: the check
-counts at most ``max_broadcast_rows + 1`` of its rows.  A larger list is
-joined with a shuffle, where adaptive execution splits the partitions of hot
-keys (one store may hold a large share of all sales).
+A master list is broadcast only when its size is known to be small.  By
+default Spark decides: it broadcasts a side whose estimated size (from the
+files' metadata, or measured at run time under adaptive execution) is below
+``spark.sql.autoBroadcastJoinThreshold``, and otherwise joins with a shuffle,
+where adaptive execution splits the partitions of hot keys (one store may
+hold a large share of all sales).  Passing ``max_broadcast_rows`` instead
+proves the bound by counting at most that many rows plus one, and hints the
+broadcast when it holds.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from shelfline.operators.clean import clean_sales
 from shelfline.operators.wide_sql import WIDE_TABLE_CTES
 from shelfline.schemas import PRODUCT_COLUMNS, STORE_COLUMNS, WIDE_COLUMNS, Rules
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_ROWS: int | None = None
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
@@ -35,25 +39,25 @@ def lookup_join(
     dim: DataFrame,
     key: str,
     attributes: list[str],
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left join ``dim``'s attributes onto ``left`` by null-safe equality of ``key``."""
     clash = [c for c in attributes if c in left.columns]
     if clash:
         raise ValueError(f"attribute columns already present on the left side: {clash}")
     right = dim.select(F.col(key).alias("_lookup_key"), *attributes)
-    if fits_broadcast(right, max_broadcast_rows):
+    if max_broadcast_rows is not None and fits_broadcast(right, max_broadcast_rows):
         right = F.broadcast(right)
     joined = left.join(right, left[key].eqNullSafe(right["_lookup_key"]), "left")
     return joined.select(*[left[c] for c in left.columns], *[right[c] for c in attributes])
 
 
-def join_stores(sales: DataFrame, stores: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def join_stores(sales: DataFrame, stores: DataFrame, max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Attach store_name, city and region to each sale."""
     return lookup_join(sales, stores, "store_id", STORE_COLUMNS[1:], max_broadcast_rows)
 
 
-def join_products(sales: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def join_products(sales: DataFrame, products: DataFrame, max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Attach product_name, category and catalogue price to each sale."""
     return lookup_join(sales, products, "product_id", PRODUCT_COLUMNS[1:], max_broadcast_rows)
 
@@ -72,7 +76,7 @@ def enrich(
     clean: DataFrame,
     stores: DataFrame,
     products: DataFrame,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Cleaned sales to the wide revenue table."""
     joined = join_products(join_stores(clean, stores, max_broadcast_rows), products, max_broadcast_rows)
@@ -84,7 +88,7 @@ def build_fact(
     stores: DataFrame,
     products: DataFrame,
     rules: Rules = Rules(),
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Raw sales feed plus master lists to the 13-column wide revenue table."""
     return enrich(clean_sales(sales, rules), stores, products, max_broadcast_rows)

@@ -331,7 +331,9 @@ def input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.parse_feed_lines(read_feed_lines(spark, _paths(data_dir))).rows
+    """Parse the delivered lines into a typed table and a quarantine; return the rows."""
+    target = new_run_dir(spark, "feed_csv_parse")
+    return feeds.load_feed_lines(spark, read_feed_lines(spark, _paths(data_dir)), target).rows
 
 
 # --- saved tables and incremental loads ------------------------------------------
