@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -26,9 +27,13 @@ def fact_plan(spark, small_dir):
 
 def test_cleaning_is_one_shuffle_and_lookups_broadcast(fact_plan):
     joins = [line for line in fact_plan.splitlines() if line.startswith("(") and ") BroadcastHashJoin" in line]
-    assert len(joins) == 2
+    assert len(joins) in (2, 4)  # an adaptive plan may list its final and initial forms
     assert "SortMergeJoin" not in fact_plan
-    shuffles = [line for line in fact_plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    shuffles = {
+        re.sub(r"#\d+|plan_id=\d+", "", line)
+        for line in fact_plan.splitlines()
+        if line.startswith("Arguments: hashpartitioning")
+    }
     assert len(shuffles) == 1
 
 
