@@ -52,13 +52,13 @@ def test_nightly_load_replaces_the_table(spark, small_dir, tmp_path, expected):
 
 def test_incremental_load_resumes_without_loss_or_doubling(spark, star, tmp_path, expected):
     root = str(tmp_path / "incremental")
-    files = incremental.file_load_order(star.sales)
+    files = incremental.file_load_order(star.sales).count()
     table = incremental.load_files_incrementally(spark, star, root, files_per_load=200, max_loads=1)
     assert table.loaded_files().count() == 200
     # an attempt that wrote rows but never committed is ignored
     table.write_rows(enrich.build_fact(star.sales, star.stores, star.products), new_attempt_id())
     table = incremental.load_files_incrementally(spark, star, root, files_per_load=200)
-    assert table.loaded_files().count() == len(files)
+    assert table.loaded_files().count() == files
     again = incremental.load_files_incrementally(spark, star, root, files_per_load=200)
     assert_same_rows(rows(again.read()), expected)
 
@@ -90,7 +90,7 @@ def test_version_merge_is_idempotent(spark, star, small_dir, tmp_path):
     merged = incremental.sales_version_upsert(spark, star.sales, root, files_per_merge=300)
     want = duck(small_dir).execute(incremental.SALES_VERSION_UPSERT_SQL).fetchall()
     assert_same_rows(rows(merged), want)
-    files = incremental.file_load_order(star.sales)[:50]
+    files = [r.source_file for r in incremental.file_load_order(star.sales).limit(50).collect()]
     again = incremental.merge_sale_versions(spark, star.sales, root, files)
     assert_same_rows(rows(again), want)
 
