@@ -10,10 +10,18 @@ from pyspark.sql import SparkSession
 
 # Settings this package is tuned for.  They are applied only when a session
 # is built here; functions never change the settings of a caller's session.
+# On a cluster also size spark.sql.shuffle.partitions to the data (input
+# bytes / ~256 MB); adaptive execution coalesces what turns out too small.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming de-duplication keeps every record it has passed; RocksDB keeps
+    # that state on local disk instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

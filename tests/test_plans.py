@@ -65,3 +65,11 @@ def test_reports_run_without_python_workers(spark, small_dir, name):
     text = plan(getattr(jobs, name)(spark, small_dir))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in text
+
+
+def test_reports_over_several_breakdowns_clean_the_feed_once(spark, small_dir):
+    df = jobs.dashboard_series(spark, small_dir)
+    df.collect()
+    text = plan(df)  # the executed, final adaptive plan
+    assert "isFinalPlan=true" in text
+    assert "ReusedExchange" in text
