@@ -10,7 +10,6 @@ number of calendar days, not by the number of sales.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators import approx, clean, models, trends
+from shelfline.operators import approx, models, trends
 from shelfline.plans import jobs
 
 
