@@ -452,3 +452,47 @@ DORMANT_STORES_SQL = _over_wide("""
 SELECT DISTINCT s.* FROM store_list s
 WHERE s.store_id IS NOT NULL AND s.store_id NOT IN (SELECT store_id FROM wide WHERE store_id IS NOT NULL)
 """)
+
+
+def store_sale_gaps(wide: DataFrame) -> DataFrame:
+    """Per store id, its selling span and the longest run of days without a sale.
+
+    A long gap inside a store's span usually means lost feed files or an
+    outage rather than a closed store.  The window holds one row per store
+    and selling day.
+    """
+    days = _dated(wide).where(F.col("store_id").isNotNull()).select("store_id", "sale_date").distinct()
+    w = Window.partitionBy("store_id").orderBy("sale_date")
+    gaps = days.withColumn("_prev", F.lag("sale_date").over(w)).withColumn(
+        "_gap", F.datediff(F.col("sale_date"), F.col("_prev")) - 1
+    )
+    order = F.struct(F.col("_gap"), -F.unix_date(F.col("sale_date")))
+    return gaps.groupBy("store_id").agg(
+        F.min("sale_date").alias("first_sale"),
+        F.max("sale_date").alias("last_sale"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap_days"),
+        F.max_by(F.date_add(F.col("_prev"), 1), F.when(F.col("_gap") > 0, order)).alias("gap_start"),
+        F.max_by(F.date_sub(F.col("sale_date"), 1), F.when(F.col("_gap") > 0, order)).alias("gap_end"),
+    )
+
+
+STORE_SALE_GAPS_SQL = _over_wide("""
+, days AS (SELECT DISTINCT store_id, sale_date FROM wide WHERE sale_date IS NOT NULL AND store_id IS NOT NULL),
+gaps AS (
+    SELECT store_id, sale_date, lag(sale_date) OVER (PARTITION BY store_id ORDER BY sale_date) AS prev
+    FROM days
+), sized AS (
+    SELECT *, datediff('day', prev, sale_date) - 1 AS gap FROM gaps
+), best AS (
+    SELECT store_id, prev, sale_date, gap,
+           row_number() OVER (PARTITION BY store_id ORDER BY gap DESC, sale_date ASC) AS r
+    FROM sized WHERE gap > 0
+)
+SELECT d.store_id, min(d.sale_date) AS first_sale, max(d.sale_date) AS last_sale, count(*) AS active_days,
+       CAST(coalesce(max(d.gap), 0) AS INTEGER) AS longest_gap_days,
+       CAST(any_value(b.prev) + INTERVAL 1 DAY AS DATE) AS gap_start,
+       CAST(any_value(b.sale_date) - INTERVAL 1 DAY AS DATE) AS gap_end
+FROM sized d LEFT JOIN best b ON d.store_id = b.store_id AND b.r = 1
+GROUP BY d.store_id
+""")

@@ -406,3 +406,7 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.amount_anomaly_scores(clean.clean_sales(_sales(spark, data_dir), RULES))
+
+
+def store_sale_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.store_sale_gaps(wide_table(spark, data_dir))
