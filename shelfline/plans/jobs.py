@@ -9,6 +9,7 @@ revenue table build it from the raw inputs with ``build_fact``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from shelfline.sources import catalog
 from shelfline.sources.tables import InputPaths, Star, load_star, read_feed_files, read_feed_lines
 
 RULES = Rules()
+log = logging.getLogger("shelfline")
 
 
 def inputs(spark: SparkSession, data_dir: str) -> Star:
@@ -104,7 +106,14 @@ def cast_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.clean_sales(_sales(spark, data_dir), RULES)
+    """The cleaned rows; the cleaning's counts are reported to the log."""
+    cleaned = clean.clean_sales_with_counts(_sales(spark, data_dir), RULES)
+    counts = cleaned.counts.first()
+    log.info(
+        "cleaned sales: %d rows in, %d duplicates removed, %d rows dropped for a missing amount",
+        counts.rows_in, counts.duplicates_removed, counts.nulls_dropped,
+    )
+    return cleaned.rows
 
 
 def clean_sales_counts(spark: SparkSession, data_dir: str) -> DataFrame:
