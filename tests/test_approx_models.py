@@ -13,7 +13,9 @@ from shelfline.plans import jobs
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
 def wide(request, spark):
-    return jobs.wide_table(spark, request.getfixturevalue(request.param)).cache()
+    table = jobs.wide_table(spark, request.getfixturevalue(request.param)).cache()
+    yield table
+    table.unpersist()
 
 
 def _check_distinct(est_rows, exact_rows):

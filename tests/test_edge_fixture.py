@@ -21,7 +21,9 @@ def star(spark):
 
 @pytest.fixture(scope="module")
 def wide(star):
-    return enrich.build_fact(star.sales, star.stores, star.products, RULES).cache()
+    table = enrich.build_fact(star.sales, star.stores, star.products, RULES).cache()
+    yield table
+    table.unpersist()
 
 
 def test_rule_counts(star):

@@ -68,6 +68,7 @@ def test_reports_run_without_python_workers(spark, small_dir, name):
 
 
 def test_reports_over_several_breakdowns_clean_the_feed_once(spark, small_dir):
+    spark.catalog.clearCache()
     df = jobs.dashboard_series(spark, small_dir)
     df.collect()
     text = plan(df)  # the executed, final adaptive plan
