@@ -5,8 +5,10 @@ a doubled quote inside a quoted field is one quote, line ends may be LF or
 CRLF, and an empty field or one of the configured missing-value tokens is
 null.  The required columns are then cast to their declared types (a number
 column holding other text fails the read, under ANSI casts); extra columns
-pass through as text after them.  Records never span lines unless
-``multi_line`` is set, so large files still split across tasks.
+pass through as text after them.  A short row is padded with nulls; a row
+with more fields than the header fails the read when it is reached.  Records
+never span lines unless ``multi_line`` is set, so large files still split
+across tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +19,13 @@ from pyspark.sql import functions as F
 from shelfline.schemas import CSV_NULL_TOKENS
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+CORRUPT = "_unreadable_row"
+
+
+def _field_count(text):
+    """Fields of a CSV line: 1 + the commas outside double-quoted sections."""
+    unquoted = F.regexp_replace(F.regexp_replace(text, "[\\r\\n]+$", ""), '"[^"]*"', "")
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
 def read_csv(
@@ -27,21 +36,34 @@ def read_csv(
     multi_line: bool = False,
 ) -> DataFrame:
     tokens = CSV_NULL_TOKENS if null_tokens is None else null_tokens
-    raw = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    missing = [c for c in types if c not in raw.columns]
+
+    def reader():
+        return (
+            spark.read.option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", multi_line)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("inferSchema", False)
+            .option("enforceSchema", False)
+            .option("mode", "PERMISSIVE")
+        )
+
+    header = reader().csv(path).columns
+    missing = [c for c in types if c not in header]
     if missing:
         raise ValueError(f"{path} lacks required columns: {missing}")
+    schema = ", ".join(f"`{c}` string" for c in header) + f", `{CORRUPT}` string"
+    raw = reader().option("columnNameOfCorruptRecord", CORRUPT).schema(schema).csv(path)
+    # The check also names a data column: Spark refuses queries that read only
+    # the unreadable-row column of a raw file (a row count, for instance).
+    unreadable = F.coalesce(F.col(CORRUPT), F.col(f"`{header[0]}`"))
+    too_long = F.col(CORRUPT).isNotNull() & (_field_count(unreadable) > len(header))
+    raw = raw.where(
+        F.when(too_long, F.raise_error(F.lit(f"a row of {path} has more fields than its header")))
+        .otherwise(F.lit(True))
+    ).drop(CORRUPT)
 
     def cleaned(c: str):
         col = F.col(f"`{c}`")

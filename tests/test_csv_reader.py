@@ -55,3 +55,12 @@ def test_round_trip_of_the_feed(spark, small_dir, tmp_path):
     assert back.count() == feed.count()
     assert back.where("received_at is null").count() == 0
     assert back.exceptAll(feed.na.replace("", None)).where("quantity is not null and amount is not null").count() == 0
+
+
+def test_short_rows_are_padded_and_long_rows_fail(spark, tmp_path):
+    text = "product_id,product_name,category,price\nP1,a\nP2,b,c,1.0\n"
+    rows = {r.product_id: tuple(r) for r in read_csv(spark, write(tmp_path / "t.csv", text), PRODUCT_TYPES).collect()}
+    assert rows == {"P1": ("P1", "a", None, None), "P2": ("P2", "b", "c", 1.0)}
+    long_rows = "product_id,product_name,category,price\nP1,a,b,1.0\nP2,b,c,1.0,extra\n"
+    with pytest.raises(Exception, match="more fields than its header"):
+        read_csv(spark, write(tmp_path / "u.csv", long_rows), PRODUCT_TYPES).collect()
