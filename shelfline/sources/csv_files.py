@@ -13,10 +13,12 @@ across tasks.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.schemas import CSV_NULL_TOKENS
+from shelfline.sources.errors import InputEmpty, InputMalformed, InputMissing
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CORRUPT = "_unreadable_row"
@@ -50,10 +52,17 @@ def read_csv(
             .option("mode", "PERMISSIVE")
         )
 
-    header = reader().csv(path).columns
+    try:
+        header = reader().csv(path).columns
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            raise InputMissing(path) from e
+        raise
+    if not header:
+        raise InputEmpty(path)
     missing = [c for c in types if c not in header]
     if missing:
-        raise ValueError(f"{path} lacks required columns: {missing}")
+        raise InputMalformed(f"{path} lacks required columns: {missing}")
     schema = ", ".join(f"`{c}` string" for c in header) + f", `{CORRUPT}` string"
     raw = reader().option("columnNameOfCorruptRecord", CORRUPT).schema(schema).csv(path)
     # The check also names a data column: Spark refuses queries that read only

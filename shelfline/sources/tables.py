@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.schemas import PRODUCT_TYPES, SALES_TYPES, STORE_TYPES
+from shelfline.schemas import PRODUCT_TYPES, SALE_COLUMNS, SALES_TYPES, STORE_TYPES
 
 
 def typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -77,5 +77,16 @@ class Star:
     products: DataFrame
 
 
-def load_star(spark: SparkSession, paths: InputPaths) -> Star:
+def load_star(spark: SparkSession, paths: InputPaths, file_format: str = "parquet") -> Star:
+    """The three inputs with their declared types, from Parquet or CSV files."""
+    if file_format == "csv":
+        from shelfline.sources.csv_files import read_csv
+
+        return Star(
+            read_csv(spark, paths.sales, {c: t for c, t in SALES_TYPES.items() if c in SALE_COLUMNS}),
+            read_csv(spark, paths.stores, STORE_TYPES),
+            read_csv(spark, paths.products, PRODUCT_TYPES),
+        )
+    if file_format != "parquet":
+        raise ValueError(f"unsupported input format: {file_format}")
     return Star(read_sales(spark, paths), read_stores(spark, paths), read_products(spark, paths))

@@ -64,3 +64,32 @@ def test_short_rows_are_padded_and_long_rows_fail(spark, tmp_path):
     long_rows = "product_id,product_name,category,price\nP1,a,b,1.0\nP2,b,c,1.0,extra\n"
     with pytest.raises(Exception, match="more fields than its header"):
         read_csv(spark, write(tmp_path / "u.csv", long_rows), PRODUCT_TYPES).collect()
+
+
+def test_unusable_inputs_raise_typed_errors(spark, tmp_path):
+    from shelfline.sources.errors import InputEmpty, InputMalformed, InputMissing
+
+    with pytest.raises(InputMissing):
+        read_csv(spark, str(tmp_path / "nowhere.csv"), PRODUCT_TYPES)
+    with pytest.raises(InputEmpty):
+        read_csv(spark, write(tmp_path / "empty.csv", ""), PRODUCT_TYPES)
+    with pytest.raises(InputMalformed):
+        read_csv(spark, write(tmp_path / "few.csv", "product_id\nP1\n"), PRODUCT_TYPES)
+
+
+def test_star_from_csv_files(spark, tmp_path):
+    from shelfline.operators import enrich
+    from shelfline.sources.tables import InputPaths, load_star
+    from tests.fixtures import EDGE_STORES
+
+    # made-up master lists and sales for the test
+    sales = write(tmp_path / "s.csv", "sale_id,store_id,product_id,quantity,sale_date,amount,received_at\r\n"
+                  "t1,A,X,2.0,2025-03-01,21,2025-03-02 10:00:00\r\n"
+                  "t2,,N,NA,2025-03-01,5,2025-03-02 10:00:00\r\n")
+    stores = write(tmp_path / "st.csv", "store_id,store_name,city,region\n" + "\n".join(
+        ",".join("" if v is None else v for v in r) for r in EDGE_STORES) + "\n")
+    products = write(tmp_path / "p.csv", 'product_id,product_name,category,price\nX,"Panel 32"" wide",Tech,10.5\nN,No price,Misc,\n')
+    star = load_star(spark, InputPaths(sales=sales, stores=stores, products=products), "csv")
+    wide = {r.sale_id: r for r in enrich.build_fact(star.sales, star.stores, star.products).collect()}
+    assert wide["t1"].total_revenue == 21.0 and wide["t1"].product_name == 'Panel 32" wide'
+    assert wide["t2"].store_name == "Ghost" and wide["t2"].quantity == 0
