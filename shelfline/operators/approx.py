@@ -55,24 +55,26 @@ def approx_revenue_quantiles(wide: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def _misra_gries(counts: pd.Series, counters: int) -> pd.Series:
-    """Keep at most ``counters`` keys, subtracting the next-largest count."""
-    if len(counts) <= counters:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - cut
-    return kept[kept > 0]
-
-
 def _summaries(counters: int, key: str):
+    """A per-partition summarizer.  Everything it needs is defined inside, so
+    Spark's Python workers can run it without importing this package."""
+
+    def misra_gries(counts: pd.Series) -> pd.Series:
+        """Keep at most ``counters`` keys, subtracting the next-largest count."""
+        if len(counts) <= counters:
+            return counts
+        ordered = counts.sort_values(ascending=False, kind="stable")
+        cut = ordered.iloc[counters]
+        kept = ordered.iloc[:counters] - cut
+        return kept[kept > 0]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         for batch in batches:
             counts = counts.add(batch[key].value_counts(dropna=True), fill_value=0)
             if len(counts) > 4 * counters:
-                counts = _misra_gries(counts, counters)
-        counts = _misra_gries(counts, counters).astype("int64")
+                counts = misra_gries(counts)
+        counts = misra_gries(counts).astype("int64")
         yield pd.DataFrame({key: list(counts.index), "c": list(counts.values)})
 
     return summarize
