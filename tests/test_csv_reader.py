@@ -1,4 +1,4 @@
-"""Reading comma-separated input files."""
+"""Reading comma-separated input files.  Every row written here is made up for the tests."""
 
 from __future__ import annotations
 
