@@ -30,30 +30,24 @@ def _field_count(text):
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: dict[str, str],
-    null_tokens: list[str] | None = None,
-    multi_line: bool = False,
-) -> DataFrame:
-    tokens = CSV_NULL_TOKENS if null_tokens is None else null_tokens
+def _reader(spark: SparkSession, multi_line: bool):
+    return (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("inferSchema", False)
+        .option("enforceSchema", False)
+        .option("mode", "PERMISSIVE")
+    )
 
-    def reader():
-        return (
-            spark.read.option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", multi_line)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("inferSchema", False)
-            .option("enforceSchema", False)
-            .option("mode", "PERMISSIVE")
-        )
 
+def _read_raw(spark: SparkSession, path: str, types: dict[str, str], multi_line: bool = False) -> DataFrame:
+    """Every column as text, plus ``_too_long``: the row has more fields than the header."""
     try:
-        header = reader().csv(path).columns
+        header = _reader(spark, multi_line).csv(path).columns
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e):
             raise InputMissing(path) from e
@@ -64,15 +58,28 @@ def read_csv(
     if missing:
         raise InputMalformed(f"{path} lacks required columns: {missing}")
     schema = ", ".join(f"`{c}` string" for c in header) + f", `{CORRUPT}` string"
-    raw = reader().option("columnNameOfCorruptRecord", CORRUPT).schema(schema).csv(path)
-    # The check also names a data column: Spark refuses queries that read only
-    # the unreadable-row column of a raw file (a row count, for instance).
-    unreadable = F.coalesce(F.col(CORRUPT), F.col(f"`{header[0]}`"))
+    raw = _reader(spark, multi_line).option("columnNameOfCorruptRecord", CORRUPT).schema(schema).csv(path)
+    # The check names every data column too: Spark parses a row completely,
+    # and so notices extra fields, only when all columns are read, and it
+    # refuses queries that read nothing but the unreadable-row column.
+    unreadable = F.coalesce(F.col(CORRUPT), F.concat_ws(",", *[F.col(f"`{c}`") for c in header]))
     too_long = F.col(CORRUPT).isNotNull() & (_field_count(unreadable) > len(header))
+    return raw.withColumn("_too_long", too_long).drop(CORRUPT)
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    types: dict[str, str],
+    null_tokens: list[str] | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    tokens = CSV_NULL_TOKENS if null_tokens is None else null_tokens
+    raw = _read_raw(spark, path, types, multi_line)
     raw = raw.where(
-        F.when(too_long, F.raise_error(F.lit(f"a row of {path} has more fields than its header")))
+        F.when(F.col("_too_long"), F.raise_error(F.lit(f"a row of {path} has more fields than its header")))
         .otherwise(F.lit(True))
-    ).drop(CORRUPT)
+    ).drop("_too_long")
 
     def cleaned(c: str):
         col = F.col(f"`{c}`")
@@ -86,6 +93,43 @@ def read_csv(
     return raw.select(*typed, *[cleaned(c).alias(c) for c in extras])
 
 
+CHECK_SCHEMA = "source string, status string, rows bigint, malformed_rows bigint"
+
+
+def check_csv_inputs(spark: SparkSession, inputs: dict[str, tuple[str, dict[str, str]]]) -> DataFrame:
+    """Tell each CSV input apart as missing, empty, malformed or ok.
+
+    ``inputs`` maps a source name to (path, required column types).  One row
+    per source: status, data rows, and rows with more fields than the header
+    (null when the file cannot be read at all).  The row counts of all
+    readable inputs come from one aggregate each; nothing is raised.
+    """
+    frames = []
+    for source, (path, types) in inputs.items():
+        try:
+            df = _read_raw(spark, path, types)
+        except InputMissing:
+            frames.append(spark.createDataFrame([(source, "missing", None, None)], CHECK_SCHEMA))
+            continue
+        except InputEmpty:
+            frames.append(spark.createDataFrame([(source, "empty", 0, 0)], CHECK_SCHEMA))
+            continue
+        except InputMalformed:
+            frames.append(spark.createDataFrame([(source, "malformed", None, None)], CHECK_SCHEMA))
+            continue
+        counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_too_long")).alias("malformed_rows"))
+        frames.append(counts.select(
+            F.lit(source).alias("source"),
+            F.when(F.col("malformed_rows") > 0, "malformed").otherwise("ok").alias("status"),
+            "rows",
+            "malformed_rows",
+        ))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV files with a header that ``read_csv`` reads back."""
     (

@@ -93,3 +93,31 @@ def test_star_from_csv_files(spark, tmp_path):
     wide = {r.sale_id: r for r in enrich.build_fact(star.sales, star.stores, star.products).collect()}
     assert wide["t1"].total_revenue == 21.0 and wide["t1"].product_name == 'Panel 32" wide'
     assert wide["t2"].store_name == "Ghost" and wide["t2"].quantity == 0
+
+
+def test_check_csv_inputs(spark, tmp_path):
+    from shelfline.sources.csv_files import check_csv_inputs
+
+    good = write(tmp_path / "good.csv", "product_id,product_name,category,price\nP1,a,b,1.0\nP2,c\n")
+    bad = write(tmp_path / "bad.csv", "product_id,product_name,category,price\nP1,a,b,1.0,x\nP2,a,b,1.0\n")
+    empty = write(tmp_path / "none.csv", "")
+    got = {
+        r.source: tuple(r)[1:]
+        for r in check_csv_inputs(
+            spark,
+            {
+                "good": (good, PRODUCT_TYPES),
+                "bad": (bad, PRODUCT_TYPES),
+                "empty": (empty, PRODUCT_TYPES),
+                "missing": (str(tmp_path / "nowhere.csv"), PRODUCT_TYPES),
+                "wrong": (good, {"sale_id": "string"}),
+            },
+        ).collect()
+    }
+    assert got == {
+        "good": ("ok", 2, 0),
+        "bad": ("malformed", 2, 1),
+        "empty": ("empty", 0, 0),
+        "missing": ("missing", None, None),
+        "wrong": ("malformed", None, None),
+    }
