@@ -19,8 +19,13 @@ from shelfline.session import build_session
 def job_names() -> list[str]:
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and params == ["spark", "data_dir"]:
+        signature = inspect.signature(fn)
+        if (
+            fn.__module__ == jobs.__name__
+            and not name.startswith("_")
+            and list(signature.parameters) == ["spark", "data_dir"]
+            and signature.return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
+        ):
             names.append(name)
     return sorted(n for n in names if n not in ("wide_table", "clean_sales_counts"))
 
