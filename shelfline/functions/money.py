@@ -22,8 +22,8 @@ def line_revenue(quantity: Column, price: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """A cent-rounded amount as a whole number of cents."""
-    return F.rint(amount * 100).cast("long")
+    """A cent-rounded amount as a whole number of cents (null for NaN or infinity)."""
+    return F.rint(amount * 100).try_cast("long")
 
 
 def revenue_sum(amount: Column) -> Column:
