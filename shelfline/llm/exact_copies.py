@@ -54,6 +54,8 @@ def update_state(spark: SparkSession, path: str, state_dir: str, id_col: str, te
     return it: ``digest``, ``keep`` (the entry that stays) and ``group_size``."""
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Else every partition of the state reserves several MB, however little it holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     # A pattern lets the stream take a single file as well as a folder.
     arriving = session.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
