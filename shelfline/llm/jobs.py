@@ -81,12 +81,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shard and a slot for each document, with equal bytes in all shards and
     documents of equal text together."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    return shards.shard_documents(docs, SHARDS).select(
+    placed = shards.assign_shards(docs, SHARDS).select(
         "doc_id",
         shards.text_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
+    )
+    return shards.number_slots(placed).select(
+        *placed.columns,
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Documents of a shard that one task numbers.
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 20_000
 
 
 class Rooms:
@@ -110,20 +110,18 @@ def text_size(text_col: str = "text") -> Column:
     return F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 8
 
 
-def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", units: int = 4096) -> DataFrame:
-    """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the document's
-    place in its shard, counted from 0 without gaps in an order that is mixed
-    but repeatable.
+def assign_shards(docs: DataFrame, shards: int, text_col: str = "text", units: int = 4096) -> DataFrame:
+    """``docs`` with ``shard``, from 0 to ``shards`` - 1.
 
     Null and empty texts form one group. A group larger than an even share has
     a shard for itself, which is then larger than the others; with fewer groups
     than shards some shards stay empty.
     """
-    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    columns = [c for c in docs.columns if c != "shard"]
     docs = docs.withColumn("_group", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
-    groups = docs.groupBy("_group").agg(F.sum(text_size(text_col)).alias("bytes"), F.count(F.lit(1)).alias("rows"))
-    total = docs.agg(F.sum(text_size(text_col)).alias("bytes"), F.count(F.lit(1)).alias("rows")).first()
-    large = F.col("bytes") * units > F.lit(total["bytes"] or 0)
+    groups = docs.groupBy("_group").agg(F.sum(text_size(text_col)).alias("bytes"))
+    total = docs.agg(F.sum(text_size(text_col))).first()[0] or 0
+    large = F.col("bytes") * units > F.lit(total)
     bundle = F.pmod("_group", F.lit(units))
     loads = (
         groups.select(large.alias("large"), F.when(large, F.col("_group")).otherwise(bundle).alias("unit"), "bytes")
@@ -135,25 +133,36 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     # Both tables have at most ``units`` rows.
     own = F.broadcast(table.where("large").select(F.col("unit").alias("_group"), F.col("shard").alias("_own")))
     dealt = F.broadcast(table.where("NOT large").select(F.col("unit").alias("_bundle"), F.col("shard").alias("_dealt")))
-    placed = (
+    return (
         docs.withColumn("_bundle", bundle).join(own, "_group", "left").join(dealt, "_bundle", "left")
-        .withColumn("shard", F.coalesce("_own", "_dealt")).drop("_own", "_dealt", "_bundle")
+        .select(*columns, F.coalesce("_own", "_dealt").alias("shard"))
     )
-    return _numbered(placed, max(1, total["rows"] // (shards * ROWS_PER_SLICE)), id_col).select(*columns, "shard", "slot")
 
 
-def _numbered(placed: DataFrame, slices: int, id_col: str) -> DataFrame:
-    """Number the documents of each shard slice by slice, so that no task has
-    to order a whole shard: a slice begins where those before it end."""
-    placed = placed.withColumn("_slice", F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(slices)))
+def number_slots(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``placed`` (with a ``shard``) with ``slot``, the row's place in its shard,
+    counted from 0 without gaps in an order that is mixed but repeatable.
+
+    Rows are numbered slice by slice, so that no task has to order a whole
+    shard: a slice begins where those before it end.
+    """
+    columns = [c for c in placed.columns if c != "slot"]
+    size = placed.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("shard").alias("shards")).first()
+    slices = 1 + size["rows"] // (ROWS_PER_SLICE * max(1, size["shards"]))
+    mixed = F.xxhash64(F.col(id_col).cast("string"))
+    placed = placed.withColumn("_slice", F.pmod(mixed, F.lit(slices)))
     before = Window.partitionBy("shard").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     begins = (
         placed.groupBy("shard", "_slice").agg(F.count(F.lit(1)).alias("_rows"))
         .select("shard", "_slice", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_begin"))
     )
-    within = Window.partitionBy("shard", "_slice").orderBy(F.xxhash64(F.col(id_col).cast("string")), id_col, "_group")
-    numbered = placed.withColumn("_place", F.row_number().over(within) - 1)
+    within = Window.partitionBy("shard", "_slice").orderBy(mixed, id_col)
     return (
-        numbered.join(begins, ["shard", "_slice"])
-        .withColumn("slot", (F.col("_begin") + F.col("_place")).cast("long")).drop("_slice", "_begin", "_place")
+        placed.withColumn("_place", F.row_number().over(within) - 1).join(begins, ["shard", "_slice"])
+        .withColumn("slot", (F.col("_begin") + F.col("_place")).cast("long")).select(*columns, "slot")
     )
+
+
+def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with their ``shard`` and their ``slot`` in it."""
+    return number_slots(assign_shards(docs, shards, text_col), id_col)
