@@ -1,18 +1,22 @@
 """Run one job from the command line.
 
-    python -m shelfline JOB DATA_DIR [--out PATH] [--show N] [--master URL]
+    python -m shelfline JOB DATA_DIR [--run-day DAY] [--out PATH] [--show N] [--master URL]
 
 JOB is a function name from ``shelfline.plans.jobs`` (for example
 ``kpi_report`` or ``nightly_load``); DATA_DIR holds the input tables as
-Parquet.  The result is shown, or written to PATH as Parquet.
+Parquet.  Sales dated after the run day, which is today unless given, count
+as clock errors.  The result is shown, or written to PATH as Parquet.
 """
 
 from __future__ import annotations
 
 import argparse
+import dataclasses
+import datetime as dt
 import inspect
 
 from shelfline.plans import jobs
+from shelfline.schemas import today
 from shelfline.session import build_session
 
 
@@ -34,11 +38,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfline", description="Run a shelfline job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir")
+    parser.add_argument("--run-day", type=dt.datetime.fromisoformat, help="YYYY-MM-DD (default: today)")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
+    jobs.RULES = dataclasses.replace(jobs.RULES, as_of=args.run_day or today())
     spark = build_session(app_name=f"shelfline-{args.job}", master=args.master)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:

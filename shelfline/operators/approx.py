@@ -20,9 +20,11 @@ HLL_LG_K = 14
 
 
 def approx_distinct(df: DataFrame, key: str, value: str, out: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct non-null ``value``s per ``key`` (null key is a group)."""
+    """Estimated distinct non-null ``value``s per ``key`` (null key is a group).
+
+    Sketches skip the empty text, so every value gets a sign in front."""
     return df.groupBy(key).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).cast("double").alias(out)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(value)), lg_k)).cast("double").alias(out)
     )
 
 

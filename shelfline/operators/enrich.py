@@ -9,9 +9,7 @@ default Spark decides: it broadcasts a side whose estimated size (from the
 files' metadata, or measured at run time under adaptive execution) is below
 ``spark.sql.autoBroadcastJoinThreshold``, and otherwise joins with a shuffle,
 where adaptive execution splits the partitions of hot keys (one store may
-hold a large share of all sales).  Passing ``max_broadcast_rows`` instead
-proves the bound by counting at most that many rows plus one, and hints the
-broadcast when it holds.
+hold a large share of all sales).
 """
 
 from __future__ import annotations
@@ -24,42 +22,30 @@ from shelfline.operators.clean import clean_sales
 from shelfline.operators.wide_sql import WIDE_TABLE_CTES
 from shelfline.schemas import PRODUCT_COLUMNS, STORE_COLUMNS, WIDE_COLUMNS, Rules
 
-DEFAULT_MAX_BROADCAST_ROWS: int | None = None
-
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one row more)."""
-    if max_rows <= 0:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def lookup_join(
     left: DataFrame,
     dim: DataFrame,
     key: str,
     attributes: list[str],
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left join ``dim``'s attributes onto ``left`` by null-safe equality of ``key``."""
     clash = [c for c in attributes if c in left.columns]
     if clash:
         raise ValueError(f"attribute columns already present on the left side: {clash}")
     right = dim.select(F.col(key).alias("_lookup_key"), *attributes)
-    if max_broadcast_rows is not None and fits_broadcast(right, max_broadcast_rows):
-        right = F.broadcast(right)
     joined = left.join(right, left[key].eqNullSafe(right["_lookup_key"]), "left")
     return joined.select(*[left[c] for c in left.columns], *[right[c] for c in attributes])
 
 
-def join_stores(sales: DataFrame, stores: DataFrame, max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def join_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Attach store_name, city and region to each sale."""
-    return lookup_join(sales, stores, "store_id", STORE_COLUMNS[1:], max_broadcast_rows)
+    return lookup_join(sales, stores, "store_id", STORE_COLUMNS[1:])
 
 
-def join_products(sales: DataFrame, products: DataFrame, max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def join_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Attach product_name, category and catalogue price to each sale."""
-    return lookup_join(sales, products, "product_id", PRODUCT_COLUMNS[1:], max_broadcast_rows)
+    return lookup_join(sales, products, "product_id", PRODUCT_COLUMNS[1:])
 
 
 def add_line_revenue(enriched: DataFrame) -> DataFrame:
@@ -76,10 +62,9 @@ def enrich(
     clean: DataFrame,
     stores: DataFrame,
     products: DataFrame,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Cleaned sales to the wide revenue table."""
-    joined = join_products(join_stores(clean, stores, max_broadcast_rows), products, max_broadcast_rows)
+    joined = join_products(join_stores(clean, stores), products)
     return to_wide(add_line_revenue(joined))
 
 
@@ -88,10 +73,9 @@ def build_fact(
     stores: DataFrame,
     products: DataFrame,
     rules: Rules = Rules(),
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Raw sales feed plus master lists to the 13-column wide revenue table."""
-    return enrich(clean_sales(sales, rules), stores, products, max_broadcast_rows)
+    return enrich(clean_sales(sales, rules), stores, products)
 
 
 BUILD_FACT_SQL = WIDE_TABLE_CTES + "SELECT * FROM wide"

@@ -15,12 +15,12 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import weekday_number
 from shelfline.functions.money import cents
-from shelfline.schemas import DEFAULT_AS_OF, WIDE_COLUMNS
+from shelfline.schemas import WIDE_COLUMNS, today
 
 # --- repeatable stratified sample -------------------------------------------
 
@@ -41,56 +41,61 @@ def stratified_sample(
     """Keep each row with the probability of its stratum (``fractions`` by
     stratum value, else ``fraction``), decided by a hash of the row and the
     seed: independent of partitioning and row order, so reruns match, and
-    no stratum is ever gathered in one place."""
+    no stratum is ever gathered in one place. Equal rows are counted first and
+    then drawn one by one."""
     p = F.lit(fraction)
     for value, f in (fractions or {}).items():
         p = F.when(F.col(strata) == F.lit(value), F.lit(f)).otherwise(p)
-    return wide.where(_unit_hash(seed, WIDE_COLUMNS) < p).select(WIDE_COLUMNS)
+    copies = wide.groupBy(WIDE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return each.where(_unit_hash(seed, [*WIDE_COLUMNS, "_copy"]) < p).select(WIDE_COLUMNS)
 
 
 # --- store segments -----------------------------------------------------------
 
 
+MIX_GROUPS = 32
+
+
 def store_features(wide: DataFrame) -> DataFrame:
     """One row per known store id: volume, category mix and weekly pattern.
 
     Category text is compared trimmed and in lower case, so 'pantry ' and
-    'Pantry' count together; a missing category counts as 'unknown'.
+    'Pantry' count together; a missing category counts as 'unknown'. The mix is
+    given by the revenue shares of ``MIX_GROUPS`` groups to which categories are
+    hashed, so there may be any number of them. Shares of a store without
+    revenue are 0.
     """
     rows = wide.where(F.col("store_id").isNotNull()).withColumn(
         "_cat", F.coalesce(F.lower(F.trim(F.col("category"))), F.lit("unknown"))
     )
     c = F.coalesce(cents(F.col("total_revenue")), F.lit(0))
     weekday = weekday_number(F.col("sale_date"))
+    group = F.pmod(F.xxhash64("_cat"), F.lit(MIX_GROUPS))
     base = rows.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         (F.sum(c) / 100).alias("revenue"),
         F.count_distinct("sale_date").alias("active_days"),
-        *[(F.sum(F.when(weekday == d, c)) / F.sum(c)).alias(f"wd_{d}") for d in range(1, 8)],
-    )
-    mix = (
-        rows.groupBy("store_id", "_cat").agg(F.sum(c).alias("_c"))
-        .withColumn("_share", F.col("_c") / F.sum("_c").over(Window.partitionBy("store_id")))
-        .groupBy("store_id")
-        .pivot("_cat")
-        .agg(F.first("_share"))
+        *[F.try_divide(F.sum(F.when(weekday == d, c)), F.sum(c)).alias(f"wd_{d}") for d in range(1, 8)],
+        *[F.try_divide(F.sum(F.when(group == g, c)), F.sum(c)).alias(f"mix_{g}") for g in range(MIX_GROUPS)],
     )
     top = (
         rows.groupBy("store_id", "_cat").agg(F.sum(c).alias("_c"))
         .groupBy("store_id")
         .agg(F.max_by("_cat", F.struct(F.col("_c"), F.col("_cat"))).alias("top_category"))
     )
-    return base.join(mix, "store_id").join(top, "store_id").fillna(0.0)
+    return base.join(top, "store_id").fillna(0.0)
 
 
-def store_clusters(wide: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Segment stores by k-means on standardized features.
+def store_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Segment stores by k-means on standardized features (``store_features``,
+    which are read several times and best saved first).
 
     Features: log revenue, log transactions, revenue per line, active days,
     category revenue shares and weekday revenue shares.  Output: store_id,
     segment (0..k-1), and the headline features to describe each store.
     """
-    features = store_features(wide).withColumn("log_revenue", F.log1p(F.greatest(F.col("revenue"), F.lit(0.0))))
+    features = features.withColumn("log_revenue", F.log1p(F.greatest(F.col("revenue"), F.lit(0.0))))
     features = features.withColumn("log_transactions", F.log1p(F.col("transactions"))).withColumn(
         "line_revenue", F.col("revenue") / F.col("transactions")
     )
@@ -117,67 +122,45 @@ def store_clusters(wide: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
 # --- region forecast -------------------------------------------------------------
 
-FORECAST_SCHEMA = (
-    "region string, forecast_date date, forecast_revenue double, lower_95 double, upper_95 double, "
-    "history_days int"
-)
+FORECAST_SCHEMA = "region string, sale_date date, forecast_revenue double"
 
 
-def _fit_region(horizon: int, history_days: int):
+def _fit_region(horizon: int, half_life: int):
     def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day").tail(history_days)
-        region = key[0]
         t = pdf["t"].to_numpy(dtype=float)
-        y = pdf["revenue"].to_numpy(dtype=float)
-        wd = pdf["weekday"].to_numpy()
-
-        def design(tt, ww):
-            cols = [np.ones_like(tt), tt] + [(ww == d).astype(float) for d in range(2, 8)]
-            return np.column_stack(cols)
-
-        x = design(t, wd)
-        coef, *_ = np.linalg.lstsq(x, y, rcond=None)
-        resid = y - x @ coef
-        dof = max(len(y) - x.shape[1], 1)
-        sigma = float(np.sqrt((resid**2).sum() / dof)) if len(y) > 1 else 0.0
         last_t, last_day = t.max(), pdf["day"].max()
-        future_t = last_t + np.arange(1, horizon + 1)
-        future_days = [last_day + dt.timedelta(days=int(i)) for i in range(1, horizon + 1)]
-        future_wd = np.array([d.isoweekday() for d in future_days])
-        pred = np.maximum(design(future_t, future_wd) @ coef, 0.0)
-        return pd.DataFrame({
-            "region": [region] * horizon,
-            "forecast_date": future_days,
-            "forecast_revenue": pred,
-            "lower_95": np.maximum(pred - 1.96 * sigma, 0.0),
-            "upper_95": pred + 1.96 * sigma,
-            "history_days": [int(len(y))] * horizon,
-        })
+
+        def design(tt, weekdays):
+            return np.column_stack([np.ones_like(tt), tt - last_t] + [(weekdays == d).astype(float) for d in range(2, 8)])
+
+        # Square roots, since least squares squares them again.
+        weight = 0.5 ** ((last_t - t) / (2 * half_life))
+        x = design(t, pdf["weekday"].to_numpy())
+        coef, *_ = np.linalg.lstsq(x * weight[:, None], pdf["revenue"].to_numpy(dtype=float) * weight, rcond=None)
+        days = [last_day + dt.timedelta(days=i) for i in range(1, horizon + 1)]
+        ahead = design(last_t + np.arange(1.0, horizon + 1), np.array([d.isoweekday() for d in days]))
+        return pd.DataFrame({"region": key[0], "sale_date": days, "forecast_revenue": np.maximum(ahead @ coef, 0.0)})
 
     return fit
 
 
 def daily_revenue_forecast(
-    wide: DataFrame,
-    horizon: int = 28,
-    history_days: int = 182,
-    as_of: dt.datetime = DEFAULT_AS_OF,
+    wide: DataFrame, horizon: int = 28, half_life: int = 91, as_of: dt.datetime | None = None
 ) -> DataFrame:
     """Forecast each region's daily revenue for ``horizon`` days after the
-    last sale day, from a linear trend plus a weekday profile fitted on the
-    last ``history_days`` days.  Sales dated after ``as_of`` are treated as
-    clock errors and left out; days without sales count as 0.
+    last sale day, from a linear trend plus a weekday profile.
+
+    The whole history counts; a day weighs half as much as one ``half_life``
+    days later.  Sales dated after the run day ``as_of`` (today if not given)
+    are treated as clock errors and left out; days without sales count as 0.
     """
-    dated = wide.where(F.col("sale_date").isNotNull() & (F.col("sale_date") < F.lit(as_of.date())))
-    daily = dated.groupBy("region", "sale_date").agg(
+    dated = wide.where(F.col("sale_date").cast("date") <= F.lit((as_of or today()).date()))
+    daily = dated.groupBy("region", F.col("sale_date").cast("date").alias("sale_date")).agg(
         (F.coalesce(F.sum(cents(F.col("total_revenue"))), F.lit(0)) / 100).alias("revenue")
     )
     last = daily.agg(F.max("sale_date")).scalar()
     spans = daily.groupBy("region").agg(F.min("sale_date").alias("lo"))
-    calendar = spans.select(
-        "region",
-        F.explode(F.sequence(F.greatest(F.col("lo"), F.date_sub(last, history_days - 1)), last)).alias("sale_date"),
-    )
+    calendar = spans.select("region", F.explode(F.sequence("lo", last)).alias("sale_date"))
     observed = daily.select(
         F.col("region").alias("_r"), F.col("sale_date").alias("_d"), F.col("revenue").alias("_rev")
     )
@@ -185,57 +168,61 @@ def daily_revenue_forecast(
         observed, calendar["region"].eqNullSafe(observed["_r"]) & (calendar["sale_date"] == observed["_d"]), "left"
     ).select("region", F.col("sale_date").alias("day"), F.coalesce(F.col("_rev"), F.lit(0.0)).alias("revenue"))
     series = series.withColumn("t", F.unix_date("day").cast("double")).withColumn("weekday", weekday_number(F.col("day")))
-    return series.groupBy("region").applyInPandas(_fit_region(horizon, history_days), FORECAST_SCHEMA)
+    return series.groupBy("region").applyInPandas(_fit_region(horizon, half_life), FORECAST_SCHEMA)
 
 
 # --- amount anomalies ------------------------------------------------------------
 
-MAD_SCALE = 1.4826
+# The quartiles of a normal distribution lie this many standard deviations apart.
+QUARTILE_RANGE = 1.349
 
 
 def _robust_stats(rows: DataFrame, keys: list[str], prefix: str, accuracy: int) -> DataFrame:
-    """Median and scaled median absolute deviation of ``amount`` per key."""
-    med = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_lines"),
-        F.percentile_approx("amount", 0.5, accuracy).alias(f"{prefix}_median"),
+    """Number of lines, median and spread of ``amount`` per key, in one aggregate."""
+    quartiles = F.percentile_approx("amount", [0.25, 0.5, 0.75], accuracy).alias("_q")
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{prefix}_lines"), quartiles).select(
+        *[F.col(k).alias(f"{prefix}_{k}") for k in keys],
+        f"{prefix}_lines",
+        F.col("_q")[1].alias(f"{prefix}_median"),
+        ((F.col("_q")[2] - F.col("_q")[0]) / QUARTILE_RANGE).alias(f"{prefix}_spread"),
     )
-    dev = rows.join(med, keys).withColumn("_dev", F.abs(F.col("amount") - F.col(f"{prefix}_median")))
-    mad = dev.groupBy(*keys).agg((F.percentile_approx("_dev", 0.5, accuracy) * MAD_SCALE).alias(f"{prefix}_spread"))
-    return med.join(mad, keys)
 
 
 def amount_anomaly_scores(
     clean_sales: DataFrame,
-    min_lines: int = 8,
+    prior_lines: int = 8,
     threshold: float = 6.0,
     accuracy: int = 1_000,
 ) -> DataFrame:
     """Robust z-score of each sale's till amount against its store and product.
 
-    The baseline is the median amount of the same (store, product) pair, or of
-    the product across stores when the pair has fewer than ``min_lines``
-    lines; the spread is the scaled median absolute deviation, floored at 1%
-    of the baseline and at 1.0 so constant prices do not divide by zero.
-    Medians come from mergeable quantile sketches, so a hot store or product
-    is summarised map-side.  flagged: score above ``threshold``.
+    Baseline and spread are those of the same store and product, blended with
+    those of the product across stores: the latter weigh as much as
+    ``prior_lines`` lines.  Sales without a product are compared among
+    themselves.  The spread comes from the quartiles and is floored at 1% of
+    the baseline and at 1.0 so constant prices do not divide by zero.  Quartiles
+    come from mergeable quantile sketches, so a hot store or product is
+    summarised map-side.  flagged: score above ``threshold``.
     """
     rows = clean_sales.select("sale_id", "store_id", "product_id", "sale_date", "amount")
     pair = _robust_stats(rows, ["store_id", "product_id"], "pair", accuracy)
     product = _robust_stats(rows, ["product_id"], "product", accuracy)
-    joined = rows.join(pair, ["store_id", "product_id"], "left").join(product, ["product_id"], "left")
-    use_pair = F.col("pair_lines") >= min_lines
-    baseline = F.when(use_pair, F.col("pair_median")).otherwise(F.col("product_median"))
-    spread = F.when(use_pair, F.col("pair_spread")).otherwise(F.col("product_spread"))
-    spread = F.greatest(spread, F.abs(baseline) * 0.01, F.lit(1.0))
-    scored = joined.select(
+    stats = pair.join(product, F.col("pair_product_id").eqNullSafe(F.col("product_product_id")))
+    weight = F.col("pair_lines") / (F.col("pair_lines") + prior_lines)
+
+    def blended(what: str):
+        return weight * F.col(f"pair_{what}") + (1 - weight) * F.col(f"product_{what}")
+
+    stats = stats.select("pair_store_id", "pair_product_id", blended("median").alias("baseline"), blended("spread").alias("_spread"))
+    same = rows["store_id"].eqNullSafe(stats["pair_store_id"]) & rows["product_id"].eqNullSafe(stats["pair_product_id"])
+    scored = rows.join(stats, same, "left").select(
         "sale_id",
         "store_id",
         "product_id",
         "sale_date",
         "amount",
-        F.when(use_pair, "store_product").otherwise("product").alias("basis"),
-        baseline.alias("baseline"),
-        spread.alias("spread"),
-        (F.abs(F.col("amount") - baseline) / spread).alias("score"),
+        "baseline",
+        F.greatest("_spread", F.abs("baseline") * 0.01, F.lit(1.0)).alias("spread"),
     )
+    scored = scored.withColumn("score", F.abs(F.col("amount") - F.col("baseline")) / F.col("spread"))
     return scored.withColumn("flagged", F.col("score") > threshold)

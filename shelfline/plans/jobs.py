@@ -21,7 +21,8 @@ from shelfline.session import new_run_dir
 from shelfline.sources import catalog
 from shelfline.sources.tables import InputPaths, Star, load_star, read_feed_files, read_feed_lines
 
-RULES = Rules()
+# The day these reports are made for; the command line sets today or another day.
+RULES = Rules(as_of=dt.datetime(2026, 7, 1))
 log = logging.getLogger("shelfline")
 
 
@@ -348,12 +349,13 @@ def feed_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- saved tables and incremental loads ------------------------------------------
 
 LATE_CUTOFF = dt.datetime(2026, 5, 1)
-DASHBOARD_STORE_DAY_SQL = """
-SELECT store_name, city, sale_date, COUNT(*) AS transactions, SUM(quantity) AS total_qty,
-       ROUND(SUM(total_revenue), 2) AS daily_revenue
+BUSY_MONTHS_SQL = """
+SELECT region, CAST(date_trunc('month', sale_date) AS DATE) AS month, count(DISTINCT store_id) AS stores,
+       round(sum(total_revenue), 2) AS revenue
 FROM retail_sales
-GROUP BY store_name, city, sale_date
-ORDER BY daily_revenue DESC
+WHERE sale_date IS NOT NULL
+GROUP BY region, CAST(date_trunc('month', sale_date) AS DATE)
+HAVING count(*) >= 100
 """
 
 
@@ -368,10 +370,11 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the wide table, reopen it and run the dashboard's store-day SQL on it."""
+    """Save the wide table, reopen it and run a statement on it: each
+    region's months with at least 100 sales."""
     target = new_run_dir(spark, "saved_table_sql")
     nightly.run_nightly(spark, InputPaths.in_folder(data_dir), target, RULES)
-    return nightly.query_saved_table(spark, target, DASHBOARD_STORE_DAY_SQL)
+    return nightly.query_saved_table(spark, target, BUSY_MONTHS_SQL)
 
 
 def wide_table_db_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +399,7 @@ def sales_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the saved-table query above.
-SAVED_TABLE_SQL_SQL = WIDE_TABLE_CTES + DASHBOARD_STORE_DAY_SQL.replace("FROM retail_sales", "FROM wide")
+SAVED_TABLE_SQL_SQL = WIDE_TABLE_CTES + BUSY_MONTHS_SQL.replace("FROM retail_sales", "FROM wide")
 
 
 # --- models and samples ------------------------------------------------------------
@@ -406,11 +409,13 @@ def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.store_clusters(wide_table(spark, data_dir))
+    path = f"{new_run_dir(spark, 'store_clusters')}/features"
+    models.store_features(wide_table(spark, data_dir)).write.parquet(path)
+    return models.store_clusters(spark.read.parquet(path))
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.daily_revenue_forecast(wide_table(spark, data_dir))
+    return models.daily_revenue_forecast(wide_table(spark, data_dir), as_of=RULES.as_of)
 
 
 def amount_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,9 @@ CSV_NULL_TOKENS = [
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
+def today() -> dt.datetime:
+    """Midnight at which the current day began, in UTC."""
+    return dt.datetime.now(dt.timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0, tzinfo=None)
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,11 @@ class Rules:
     min_quantity: quantities below it are set to 0.
     max_amount:   till amounts above it are flagged as outliers.
     max_quantity: quantities above it are flagged as implausible.
-    as_of:        midnight starting the run day; later sale dates are "future".
+    as_of:        midnight starting the run day (today if not given); later sale
+                  dates are "future".
     """
 
     min_quantity: float = 0
     max_amount: float = 500_000
     max_quantity: float = 10_000
-    as_of: dt.datetime = field(default=DEFAULT_AS_OF)
+    as_of: dt.datetime = field(default_factory=today)

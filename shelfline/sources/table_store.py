@@ -100,6 +100,7 @@ class DayTable:
         (
             rows.select(self.columns)
             .withColumn("attempt", F.lit(attempt))
+            .hint("rebalance", F.col("sale_date"))
             .write.mode("append")
             .partitionBy("sale_date", "attempt")
             .parquet(self.data)

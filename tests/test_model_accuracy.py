@@ -32,9 +32,9 @@ def test_forecast_recovers_trend_and_weekday_pattern_on_held_out_days(spark):
     history = wide_rows(spark, rows).where(F.col("sale_date") < F.lit(start + dt.timedelta(days=210)))
     fc = models.daily_revenue_forecast(history, horizon=28, as_of=dt.datetime(2027, 1, 1)).collect()
     assert len(fc) == 28
-    errors = [abs(r.forecast_revenue - truth((r.forecast_date - start).days)) for r in fc]
+    errors = [abs(r.forecast_revenue - truth((r.sale_date - start).days)) for r in fc]
     assert max(errors) < 5.0
-    assert [r.forecast_date for r in fc][0] == start + dt.timedelta(days=210)
+    assert [r.sale_date for r in fc][0] == start + dt.timedelta(days=210)
 
 
 def test_clusters_separate_two_kinds_of_store(spark):
@@ -47,7 +47,7 @@ def test_clusters_separate_two_kinds_of_store(spark):
             weekend = d.isoweekday() >= 6
             rows.append(_row(f"F{s}", "South", "Food", d, 900.0 + s if weekend else 100.0))
             rows.append(_row(f"T{s}", "North", "Tech", d, 100.0 if weekend else 5000.0 + 10 * s))
-    segments = {r.store_id: r.segment for r in models.store_clusters(wide_rows(spark, rows), k=2).collect()}
+    segments = {r.store_id: r.segment for r in models.store_clusters(models.store_features(wide_rows(spark, rows)), k=2).collect()}
     food = {segments[f"F{s}"] for s in range(8)}
     tech = {segments[f"T{s}"] for s in range(8)}
     assert len(food) == 1 and len(tech) == 1 and food != tech
@@ -73,3 +73,30 @@ def test_sample_fraction_holds_on_a_large_made_up_table(spark):
     counts = dict(sample.groupBy("region").count().collect())
     for region, m in (("East", 66_667), ("West", 133_333)):
         assert abs(counts[region] - 0.01 * m) <= 4 * math.sqrt(0.01 * m) + 1
+
+
+def test_forecast_uses_sales_of_the_run_day_and_none_after_it(spark):
+    # made-up sales: 300 steady days up to the run day, then a clock error
+    run_day = dt.date(2027, 5, 4)
+    rows = [_row("S1", "North", "Food", run_day - dt.timedelta(days=i), 50.0) for i in range(300)]
+    steady = wide_rows(spark, rows)
+    late = wide_rows(spark, rows + [_row("S1", "North", "Food", dt.date(2099, 1, 1), 1e9)])
+    got = [
+        [tuple(r) for r in models.daily_revenue_forecast(w, as_of=dt.datetime(2027, 5, 4)).orderBy("sale_date").collect()]
+        for w in (steady, late)
+    ]
+    assert got[0] == got[1]
+    assert got[0][0][1] == run_day + dt.timedelta(days=1)
+    assert all(abs(r[2] - 50) < 1e-6 for r in got[0])
+
+
+def test_stores_without_revenue_and_any_category_name_are_clustered(spark):
+    # made-up stores: one sells for nothing, one sells a category named like a column
+    day = dt.date(2026, 3, 2)
+    rows = [_row("A", "North", "Revenue", day, 0.0), _row("B", "North", "store_id", day, 10.0), _row("C", "North", "Food", day, 20.0)]
+    assert models.store_clusters(models.store_features(wide_rows(spark, rows)), k=2).count() == 3
+
+
+def test_equal_rows_are_sampled_one_by_one(spark):
+    rows = wide_rows(spark, [_row("S1", "North", "Food", dt.date(2026, 3, 2), 1.0)] * 1000)
+    assert 400 < models.stratified_sample(rows, 0.5).count() < 600

@@ -12,7 +12,7 @@ from shelfline.operators import enrich
 from shelfline.plans import incremental, nightly
 from shelfline.sources.catalog import replace_catalog_table
 from shelfline.sources.table_store import DayTable, new_attempt_id
-from shelfline.sources.tables import InputPaths, load_star
+from shelfline.sources.tables import InputPaths, load_star, Star
 from shelfline.schemas import WIDE_SCHEMA_DDL
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -52,8 +52,11 @@ def test_nightly_load_replaces_the_table(spark, small_dir, tmp_path, expected):
 
 def test_incremental_load_resumes_without_loss_or_doubling(spark, star, tmp_path, expected):
     root = str(tmp_path / "incremental")
-    files = incremental.file_load_order(star.sales).count()
-    table = incremental.load_files_incrementally(spark, star, root, files_per_load=200, max_loads=1)
+    order = incremental.file_load_order(star.sales).orderBy("first_received", "source_file")
+    files = order.count()
+    first = [r.source_file for r in order.limit(200).collect()]
+    delivered = Star(star.sales.where(F.col("source_file").isin(first)), star.stores, star.products)
+    table = incremental.load_files_incrementally(spark, delivered, root, files_per_load=150)
     assert table.loaded_files().count() == 200
     # an attempt that wrote rows but never committed is ignored
     table.write_rows(enrich.build_fact(star.sales, star.stores, star.products), new_attempt_id())
@@ -87,6 +90,10 @@ def test_late_day_refresh_rewrites_only_touched_days(spark, star, tmp_path, expe
 
 def test_version_merge_is_idempotent(spark, star, small_dir, tmp_path):
     root = str(tmp_path / "versions")
+    early = star.sales.where("received_at < '2026-01-01'")
+    ids = early.select("sale_id").distinct().count()
+    assert incremental.sales_version_upsert(spark, early, root, files_per_merge=300).count() == ids
+    # files delivered since then are found by the next run
     merged = incremental.sales_version_upsert(spark, star.sales, root, files_per_merge=300)
     want = duck(small_dir).execute(incremental.SALES_VERSION_UPSERT_SQL).fetchall()
     assert_same_rows(rows(merged), want)
