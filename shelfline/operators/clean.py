@@ -54,6 +54,13 @@ def fill_null_quantity(records: DataFrame) -> DataFrame:
     return records.withColumn("quantity", F.when(missing_number(q), F.lit(0.0)).otherwise(q))
 
 
+def latest_versions(sales: DataFrame) -> DataFrame:
+    """The record of each sale id that was received last, before any cleaning,
+    so that a correction replaces the sale it corrects."""
+    newest = F.max(F.struct("received_at", *SALE_COLUMNS)).alias("_newest")
+    return sales.groupBy(F.col("sale_id").alias("_id")).agg(newest).select("_newest.*")
+
+
 def drop_null_amount(records: DataFrame) -> DataFrame:
     """Drop rows whose till amount is null or NaN."""
     return records.where(~missing_number(F.col("amount")))

@@ -79,6 +79,10 @@ def build_fact(
 
 
 BUILD_FACT_SQL = WIDE_TABLE_CTES + "SELECT * FROM wide"
+CORRECTED_SALES_LOAD_SQL = BUILD_FACT_SQL.replace(
+    "FROM sales_feed",
+    "FROM (SELECT * FROM sales_feed QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY received_at DESC) = 1)",
+)
 JOIN_STORES_SQL = WIDE_TABLE_CTES + "SELECT * FROM with_stores"
 JOIN_PRODUCTS_SQL = WIDE_TABLE_CTES + "SELECT * FROM with_products"
 LINE_REVENUE_SQL = WIDE_TABLE_CTES + "SELECT * FROM priced"

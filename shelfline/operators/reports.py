@@ -130,6 +130,22 @@ def top7_products(wide: DataFrame, k: int = 7) -> DataFrame:
     return top.select("rank", "product_name", "units")
 
 
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Sale days of an earlier load that have more rows in a later one, with
+    the transactions and the revenue of both."""
+    def by_day(wide: DataFrame, when: str) -> DataFrame:
+        return wide.groupBy(F.col("sale_date").alias(f"day_{when}")).agg(
+            F.count(F.lit(1)).alias(f"transactions_{when}"),
+            revenue_sum_or_zero(F.col("total_revenue")).alias(f"revenue_{when}"),
+        )
+
+    days = by_day(before, "before").join(by_day(after, "after"), F.col("day_before").eqNullSafe(F.col("day_after")))
+    return days.where("transactions_after > transactions_before").select(
+        F.col("day_before").alias("sale_date"), "transactions_before", "transactions_after", "revenue_before", "revenue_after",
+        F.round(F.col("revenue_after") - F.col("revenue_before"), 2).alias("revenue_change"),
+    )
+
+
 def region_share(wide: DataFrame) -> DataFrame:
     """Each region's percent of total revenue, one decimal, ties to even.
 
@@ -369,3 +385,11 @@ SELECT breakdown, part_cents / 100 AS breakdown_total, grand_cents / 100 AS gran
        abs((coalesce(part_cents, 0) - coalesce(grand_cents, 0)) / 100) < 0.005 AS balanced
 FROM parts, grand
 """)
+RESTATED_DAYS_SQL = WIDE_TABLE_CTES.replace("sales_feed", "(SELECT * FROM sales_feed WHERE received_at < TIMESTAMP '2026-06-01')") + f"""
+, earlier AS (SELECT sale_date, count(*) AS n, coalesce(sum(cents), 0) AS made FROM wide_cents GROUP BY sale_date),
+later AS (SELECT sale_date, count(*) AS n, coalesce(sum(cents), 0) AS made FROM ({WIDE_TABLE_CTES} SELECT * FROM wide_cents) GROUP BY sale_date)
+SELECT e.sale_date, e.n AS transactions_before, l.n AS transactions_after, e.made / 100 AS revenue_before,
+       l.made / 100 AS revenue_after, (l.made - e.made) / 100 AS revenue_change
+FROM earlier e JOIN later l ON e.sale_date IS NOT DISTINCT FROM l.sale_date
+WHERE l.n > e.n
+"""

@@ -12,14 +12,23 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfline.operators import approx, clean, enrich, feeds, keys, models, profile, quality, reports, trends
+from shelfline.operators import approx, clean, enrich, feeds, keys, models, pricing, profile, quality, reports, stores, trends
 from shelfline.operators.wide_sql import WIDE_TABLE_CTES
 from shelfline.plans import incremental, nightly
 from shelfline.schemas import SALE_COLUMNS, Rules
 from shelfline.session import new_run_dir
 from shelfline.sources import catalog
-from shelfline.sources.tables import InputPaths, Star, load_star, read_feed_files, read_feed_lines
+from shelfline.sources.tables import (
+    InputPaths,
+    Star,
+    load_star,
+    read_feed_files,
+    read_feed_lines,
+    read_price_history,
+    read_store_openings,
+)
 
 # The day these reports are made for; the command line sets today or another day.
 RULES = Rules(as_of=dt.datetime(2026, 7, 1))
@@ -303,6 +312,26 @@ def pareto_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.pareto_products(wide_table(spark, data_dir))
 
 
+def dated_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table with each sale at the catalogue price of its day."""
+    return pricing.price_by_day(wide_table(spark, data_dir), read_price_history(spark, _paths(data_dir)))
+
+
+def promo_lift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.promo_lift_by_category(dated_price_fact(spark, data_dir), read_price_history(spark, _paths(data_dir)))
+
+
+def comparable_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth from the first to the second quarter of 2026."""
+    openings = read_store_openings(spark, _paths(data_dir))
+    return stores.comparable_store_growth(wide_table(spark, data_dir), openings, dt.date(2026, 1, 1), dt.date(2026, 4, 1))
+
+
+def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = inputs(spark, data_dir)
+    return stores.assortment_gaps(enrich.build_fact(star.sales, star.stores, star.products, RULES), star.stores, star.products)
+
+
 # --- approximate summaries -----------------------------------------------------
 
 def approx_distinct_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,6 +394,31 @@ def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.run_nightly(spark, InputPaths.in_folder(data_dir), target, RULES).wide
 
 
+def delivered_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly load from the delivered files' text and return the saved wide table."""
+    paths, star = _paths(data_dir), inputs(spark, data_dir)
+    files, lines = read_feed_files(spark, paths), read_feed_lines(spark, paths)
+    target = new_run_dir(spark, "delivered_files_load")
+    return nightly.load_delivered_files(spark, files, lines, star.stores, star.products, target, RULES).wide
+
+
+def corrected_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table in which a corrected sale replaces its earlier version."""
+    star = inputs(spark, data_dir)
+    return enrich.build_fact(clean.latest_versions(star.sales), star.stores, star.products, RULES)
+
+
+def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the load of the end of May 2026 and the latest one as tables, and
+    report from them which days have changed."""
+    star, root = inputs(spark, data_dir), new_run_dir(spark, "restated_days")
+    early = star.sales.where(F.col("received_at") < F.lit("2026-06-01 00:00:00").cast("timestamp_ntz"))
+    for name, sales in (("retail_sales_earlier", early), ("retail_sales_latest", star.sales)):
+        wide = enrich.build_fact(sales, star.stores, star.products, RULES)
+        catalog.replace_catalog_table(spark, wide, f"spark_catalog.default.{name}", f"{root}/{name}")
+    return reports.restated_days(spark.table("retail_sales_earlier"), spark.table("retail_sales_latest"))
+
+
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.run_report_for(inputs(spark, data_dir), RULES)
 

@@ -18,9 +18,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import clean, enrich, profile, quality, reports
-from shelfline.schemas import SALE_COLUMNS, Rules
-from shelfline.sources.table_store import Snapshots
+from shelfline.operators import clean, enrich, feeds, profile, quality, reports
+from shelfline.schemas import PRODUCT_TYPES, SALE_COLUMNS, SALES_TYPES, STORE_TYPES, Rules
+from shelfline.sources.csv_files import check_csv_inputs
+from shelfline.sources.errors import InputEmpty, InputMalformed, InputMissing
+from shelfline.sources.table_store import Snapshots, new_attempt_id
 from shelfline.sources.tables import InputPaths, Star, load_star
 
 RUN_REPORT_MARKER = "run_report"
@@ -83,9 +85,46 @@ def run_nightly(
     paths: InputPaths,
     target: str,
     rules: Rules = Rules(),
+    file_format: str = "parquet",
 ) -> NightlyRun:
-    """Run the whole load into a new snapshot under ``target`` and return its parts."""
-    star = load_star(spark, paths)
+    """Run the whole load into a new snapshot under ``target`` and return its parts.
+
+    CSV inputs are checked first: a missing, empty or malformed one raises its
+    own ``InputError`` before anything is written.
+    """
+    if file_format == "csv":
+        require_csv_inputs(spark, paths)
+    return save_nightly(spark, load_star(spark, paths, file_format), target, rules)
+
+
+def require_csv_inputs(spark: SparkSession, paths: InputPaths) -> None:
+    """Raise the error of the first CSV input that can't be loaded."""
+    sales = {c: t for c, t in SALES_TYPES.items() if c in SALE_COLUMNS}
+    inputs = {"sales": (paths.sales, sales), "stores": (paths.stores, STORE_TYPES), "products": (paths.products, PRODUCT_TYPES)}
+    errors = {"missing": InputMissing, "empty": InputEmpty, "malformed": InputMalformed}
+    for checked in check_csv_inputs(spark, inputs).collect():
+        if checked.status in errors:
+            raise errors[checked.status](f"{checked.source} input is {checked.status}: {inputs[checked.source][0]}")
+
+
+def load_delivered_files(
+    spark: SparkSession, feed_files: DataFrame, feed_lines: DataFrame, stores: DataFrame, products: DataFrame,
+    target: str, rules: Rules = Rules(),
+) -> NightlyRun:
+    """The nightly load from the text of the delivered sales files.
+
+    Each expected file's state (``input_check``) is saved first, then the
+    readable lines and the quarantine (``lines``), all in a folder of this run
+    under ``target``. Unusable files add no rows and don't stop the others.
+    """
+    delivery = f"{target}/deliveries/{new_attempt_id()}"
+    feeds.input_check(feed_files, feed_lines).write.parquet(f"{delivery}/input_check")
+    lines = feeds.load_feed_lines(spark, feed_lines, f"{delivery}/lines")
+    return save_nightly(spark, Star(lines.rows.select(SALE_COLUMNS), stores, products), target, rules)
+
+
+def save_nightly(spark: SparkSession, star: Star, target: str, rules: Rules = Rules()) -> NightlyRun:
+    """Profile, check, clean, enrich and report on ``star`` in a new snapshot."""
     snapshots = Snapshots(spark, target, marker=RUN_REPORT_MARKER)
     snap = snapshots.new_version()
 

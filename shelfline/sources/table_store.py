@@ -61,7 +61,7 @@ class Snapshots:
         return self.spark.read.parquet(f"{version}/{part or self.marker}")
 
 
-LOG_SCHEMA = "attempt string, kind string, sale_date date, file_name string, replace boolean"
+LOG_SCHEMA = "attempt string, kind string, sale_date date, file_name string, replace boolean, committed string"
 
 
 class DayTable:
@@ -69,10 +69,10 @@ class DayTable:
 
     Layout: ``<root>/data/sale_date=<day>/attempt=<id>/`` for rows,
     ``<root>/log/`` for the append-only commit log with rows
-    (attempt, kind, sale_date, file_name, replace):
+    (attempt, kind, sale_date, file_name, replace, committed):
 
     * kind 'day': the attempt wrote rows for sale_date; with replace=true it
-      supersedes every earlier attempt of that day (even with no rows);
+      supersedes every attempt of that day committed before it (even with no rows);
     * kind 'file': the attempt loaded this source file.
 
     Each commit appends its log rows as one file, which makes it atomic.
@@ -132,13 +132,16 @@ class DayTable:
             ))
         if files:
             parts.append(self.spark.createDataFrame(
-                [(attempt, "file", None, f, False) for f in files], LOG_SCHEMA
-            ))
+                [(attempt, "file", None, f, False, None) for f in files], LOG_SCHEMA
+            ).drop("committed"))
         if not parts:
             return
         entries = parts[0]
         for p in parts[1:]:
             entries = entries.unionByName(p)
+        # The order counts from here, not from when the attempt began: a writer that
+        # began before another one and ends after it must not lose its rows.
+        entries = entries.withColumn("committed", F.lit(new_attempt_id()))
         entries.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def _raw(self) -> DataFrame:
@@ -151,10 +154,11 @@ class DayTable:
     def current_attempts(self) -> DataFrame:
         """(sale_date, attempt) pairs that make up the table now."""
         days = self.log().where(F.col("kind") == "day")
-        last_replace = F.max(F.when(F.col("replace"), F.col("attempt"))).over(Window.partitionBy("sale_date"))
+        committed = F.coalesce("committed", "attempt")
+        last_replace = F.max(F.when(F.col("replace"), committed)).over(Window.partitionBy("sale_date"))
         return (
             days.withColumn("_last_replace", last_replace)
-            .where(F.col("_last_replace").isNull() | (F.col("attempt") >= F.col("_last_replace")))
+            .where(F.col("_last_replace").isNull() | (committed >= F.col("_last_replace")))
             .select("sale_date", "attempt")
             .distinct()
         )

@@ -31,6 +31,8 @@ class InputPaths:
     products: str
     feed_files: str | None = None
     feed_lines: str | None = None
+    price_history: str | None = None
+    store_openings: str | None = None
 
     @classmethod
     def in_folder(cls, folder: str) -> "InputPaths":
@@ -42,6 +44,8 @@ class InputPaths:
             products=f"{folder}/product_list.parquet",
             feed_files=f"{folder}/feed_files.parquet",
             feed_lines=f"{folder}/feed_lines.parquet",
+            price_history=f"{folder}/price_history.parquet",
+            store_openings=f"{folder}/store_openings.parquet",
         )
 
 
@@ -68,6 +72,14 @@ def read_feed_lines(spark: SparkSession, paths: InputPaths) -> DataFrame:
     return spark.read.parquet(paths.feed_lines).select("line_id", "file_name", "line_no", "line")
 
 
+def read_price_history(spark: SparkSession, paths: InputPaths) -> DataFrame:
+    return read_parquet(spark, paths.price_history, {"product_id": "string", "valid_from": "date", "price": "double"})
+
+
+def read_store_openings(spark: SparkSession, paths: InputPaths) -> DataFrame:
+    return read_parquet(spark, paths.store_openings, {"store_id": "string", "opened_on": "date"})
+
+
 @dataclass(frozen=True)
 class Star:
     """The three inputs of the nightly load."""

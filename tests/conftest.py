@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["sales_feed", "store_list", "product_list", "feed_files", "feed_lines"]
+TABLES = ["sales_feed", "store_list", "product_list", "feed_files", "feed_lines", "price_history", "store_openings"]
 
 
 def data_root() -> str:
