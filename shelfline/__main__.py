@@ -4,7 +4,8 @@
 
 JOB is a function name from ``shelfline.plans.jobs`` (for example
 ``kpi_report`` or ``nightly_load``); DATA_DIR holds the input tables as
-Parquet.  Sales dated after the run day, which is today unless given, count
+Parquet (``nightly_load_csv`` reads them as CSV).  Reports also take the
+folder of saved nightly loads and then read its newest table.  Sales dated after the run day, which is today unless given, count
 as clock errors.  The result is shown, or written to PATH as Parquet.
 """
 
@@ -31,7 +32,7 @@ def job_names() -> list[str]:
             and signature.return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
         ):
             names.append(name)
-    return sorted(n for n in names if n not in ("wide_table", "clean_sales_counts"))
+    return sorted(n for n in names if n != "wide_table")
 
 
 def main(argv: list[str] | None = None) -> None:

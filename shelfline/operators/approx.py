@@ -3,15 +3,11 @@
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): a fixed-size,
 mergeable state per group, combined map-side, with exact coupon lists for
 small cardinalities.  Quantiles use Spark's mergeable quantile summaries.
-Frequent products use Misra-Gries summaries built per partition and merged
-with a Spark aggregate.
+Frequent products use Spark's mergeable frequent-items sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,51 +53,22 @@ def approx_revenue_quantiles(wide: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def _summaries(counters: int, key: str):
-    """A per-partition summarizer.  Everything it needs is defined inside, so
-    Spark's Python workers can run it without importing this package."""
-
-    def misra_gries(counts: pd.Series) -> pd.Series:
-        """Keep at most ``counters`` keys, subtracting the next-largest count."""
-        if len(counts) <= counters:
-            return counts
-        ordered = counts.sort_values(ascending=False, kind="stable")
-        cut = ordered.iloc[counters]
-        kept = ordered.iloc[:counters] - cut
-        return kept[kept > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch[key].value_counts(dropna=True), fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = misra_gries(counts)
-        counts = misra_gries(counts).astype("int64")
-        yield pd.DataFrame({key: list(counts.index), "c": list(counts.values)})
-
-    return summarize
-
-
-def approx_top_products(wide: DataFrame, share: float = 0.01, counters: int = 400) -> DataFrame:
+def approx_top_products(wide: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Product ids making up at least ``share`` of all lines, from one pass.
 
-    Each partition keeps a Misra-Gries summary of at most ``counters`` ids;
-    the summaries are merged by summing counts per id.  Every estimate is at
-    most n / (counters + 1) below the true count, so ids are reported when
-    their estimate reaches share * n - n / (counters + 1): every id at or
-    above ``share`` is kept, and with counters >= 2 / share - 1 nothing below
-    share / 2 is.
+    A sketch follows up to ``tracked`` ids. Its counts are never too low and
+    too high by at most about 3 / ``tracked`` of all lines, so no id that
+    reaches ``share`` is missed, and none below half of it is reported.
     """
-    if counters + 1 < 2 / share:
-        raise ValueError("counters too small for the requested share")
-    summaries = wide.select("product_id").mapInPandas(
-        _summaries(counters, "product_id"), "product_id string, c long"
+    if tracked < 6 / share:
+        raise ValueError("too few tracked ids for the requested share")
+    # Fewer than 2 / share ids can reach half the share; null may be one more.
+    most = int(2 / share) + 1
+    summary = wide.agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top")
     )
-    n = wide.agg(F.count(F.lit(1))).scalar()
-    merged = summaries.groupBy("product_id").agg(
-        F.sum("c").alias("lines_est")
-    )
-    threshold = F.lit(share) * n - n / F.lit(counters + 1)
-    return merged.where(F.col("lines_est") >= threshold).select(
-        "product_id", F.col("lines_est").cast("double").alias("lines_est")
+    return (
+        summary.select("n", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("n") * share))
+        .select(F.col("item").alias("product_id"), F.col("count").cast("double").alias("lines_est"))
     )

@@ -94,30 +94,26 @@ class CleanedSales:
     counts: DataFrame
 
 
-def clean_sales_with_counts(sales: DataFrame, rules: Rules = Rules()) -> CleanedSales:
-    """Cleaned rows plus a one-row frame of the cleaning's own counts.
+def save_clean_sales(sales: DataFrame, folder: str, rules: Rules = Rules()) -> CleanedSales:
+    """Clean ``sales`` into ``folder``: the distinct records (``unique_records``)
+    and a one-row table of what the cleaning removed (``counts``).
 
     counts: rows_in, duplicates_removed (rows in minus distinct records) and
-    nulls_dropped (distinct records without an amount).  Both counts come from
-    one aggregate over the de-duplicated records, whose shuffle Spark reuses
-    when the rows are computed in the same plan.
+    nulls_dropped (distinct records without an amount).  The rows are finished
+    from the saved records, so that these are computed only once.
     """
-    unique = dedup_sales(sales, rules)
+    spark = sales.sparkSession
+    dedup_sales(sales, rules).write.parquet(f"{folder}/unique_records")
+    unique = spark.read.parquet(f"{folder}/unique_records")
     rows_in = sales.agg(F.count(F.lit(1)).alias("rows_in"))
     after = unique.agg(
         F.count(F.lit(1)).alias("unique_rows"),
         F.count_if(missing_number(F.col("amount"))).alias("nulls_dropped"),
     )
-    counts = (
-        rows_in.select(F.lit(1).alias("_one"), "rows_in")
-        .join(after.select(F.lit(1).alias("_one"), "*"), "_one")
-        .select(
-            "rows_in",
-            (F.col("rows_in") - F.col("unique_rows")).alias("duplicates_removed"),
-            "nulls_dropped",
-        )
-    )
-    return CleanedSales(finish_records(unique), counts)
+    rows_in.withColumn("_one", F.lit(1)).join(after.withColumn("_one", F.lit(1)), "_one").select(
+        "rows_in", (F.col("rows_in") - F.col("unique_rows")).alias("duplicates_removed"), "nulls_dropped"
+    ).write.parquet(f"{folder}/counts")
+    return CleanedSales(finish_records(unique), spark.read.parquet(f"{folder}/counts"))
 
 
 # Reference SQL (DuckDB dialect) for each cleaning stage; the stages are the

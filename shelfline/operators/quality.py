@@ -117,14 +117,27 @@ def rule_counts(sales: DataFrame, products: DataFrame, rules: Rules = Rules()) -
 
     One aggregate pass per input computes all of its rules at once.
     """
+    return rules_from(sales.agg(*sales_rule_counts(rules)), products.agg(*product_rule_counts()))
+
+
+def sales_rule_counts(rules: Rules = Rules()) -> list[Column]:
+    """Aggregates for how many sales break each rule."""
     q, a = F.col("quantity"), F.col("amount")
-    sale_counts = sales.agg(
+    return [
         F.count_if(negative_quantity(q, rules)).alias("negative_quantity"),
         F.count_if(amount_outlier(a, rules)).alias("amount_outlier"),
         F.count_if(large_quantity(q, rules)).alias("large_quantity"),
         F.count_if(future_date(parse_sale_ts(F.col("sale_date")), rules)).alias("future_sale_date"),
-    )
-    product_counts = products.agg(F.count_if(invalid_price(F.col("price"))).alias("invalid_price"))
+    ]
+
+
+def product_rule_counts() -> list[Column]:
+    """Aggregates for how many products break each rule."""
+    return [F.count_if(invalid_price(F.col("price"))).alias("invalid_price")]
+
+
+def rules_from(sale_counts: DataFrame, product_counts: DataFrame) -> DataFrame:
+    """``rule_counts`` from one row of counts for each input."""
     return _rule_rows("sales", sale_counts, SALES_RULES).unionByName(
         _rule_rows("products", product_counts, PRODUCT_RULES)
     )

@@ -162,17 +162,20 @@ def region_share(wide: DataFrame) -> DataFrame:
 def kpi_report(wide: DataFrame) -> DataFrame:
     """Headline figures in one row, also for an empty table.
 
-    One pass over the table computes the totals and the city, product and
-    category groups as grouping sets; a final global aggregate picks the best
-    group of each set.
+    One pass over the table sums up each combination of city, product and
+    category; grouping sets over those give the totals of each, and a final
+    global aggregate picks the best group of each set.
     """
-    sets = wide.groupingSets(
+    combined = wide.groupBy("city", "product_name", "category").agg(
+        F.count(F.lit(1)).alias("n"), _units().alias("units"), F.sum(cents(F.col(REV))).alias("c")
+    )
+    sets = combined.groupingSets(
         [[], ["city"], ["product_name"], ["category"]], "city", "product_name", "category"
     ).agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("n"),
-        _units().alias("units"),
-        _rev().alias("revenue"),
+        F.sum("n").alias("n"),
+        F.sum("units").alias("units"),
+        (F.sum("c") / 100).alias("revenue"),
     )
     # grouping_id bits: city=4, product_name=2, category=1 (1 = rolled up)
     total, by_city, by_product, by_category = 7, 3, 5, 6
@@ -206,14 +209,17 @@ def dashboard_series(wide: DataFrame) -> DataFrame:
     """The four chart series as (panel, position, label, value).
 
     Each panel is numbered over its aggregated rows (one per city, region,
-    day, or the seven top products), never over raw sales rows.
+    day, or the seven top products), never over raw sales rows. The three
+    revenue panels share one aggregate by city, region and day.
     """
+    shared = wide.groupBy("city", "region", "sale_date").agg(F.sum(cents(F.col(REV))).alias("c"))
+
+    def revenue_per(key: str) -> DataFrame:
+        return shared.groupBy(F.col(key).alias("l")).agg((F.sum("c") / 100).alias("v"))
+
     by_value = [F.col("v").desc_nulls_last(), F.col("l").asc_nulls_last()]
-    city = city_revenue(wide).select(F.col("city").alias("l"), F.col("revenue").alias("v"))
-    region = region_revenue(wide).select(F.col("region").alias("l"), F.col("revenue").alias("v"))
-    daily = daily_trend(wide).select(
-        F.col("sale_date").alias("d"), day_text(F.col("sale_date")).alias("l"), F.col("revenue").alias("v")
-    )
+    city, region = revenue_per("city"), revenue_per("region")
+    daily = revenue_per("sale_date").select(F.col("l").alias("d"), day_text(F.col("l")).alias("l"), "v")
     products = _top(product_units(wide), "units", ["product_name"], 7).select(
         F.col("product_name").alias("l"), F.col("units").alias("v")
     )
@@ -247,7 +253,10 @@ def report_reconciliation(wide: DataFrame) -> DataFrame:
 
     The four breakdowns are the store-day, city, daily and region reports.
     Sums run over whole cents, so a balanced breakdown differs by exactly 0.
+    The breakdowns share one aggregate; the grand total is summed from the
+    table itself, so that it checks that aggregate too.
     """
+    shared = wide.groupBy("store_name", "city", "region", "sale_date").agg(F.sum(cents(F.col(REV))).alias("c"))
     grand = wide.agg(F.sum(cents(F.col(REV))).alias("grand_cents"))
     parts = []
     for name, keys in (
@@ -256,7 +265,7 @@ def report_reconciliation(wide: DataFrame) -> DataFrame:
         ("daily", ["sale_date"]),
         ("region", ["region"]),
     ):
-        groups = wide.groupBy(*keys).agg(F.sum(cents(F.col(REV))).alias("c"))
+        groups = shared.groupBy(*keys).agg(F.sum("c").alias("c"))
         parts.append(groups.agg(F.sum("c").alias("part_cents")).select(F.lit(name).alias("breakdown"), "part_cents"))
     rows = grand.select(F.lit(None).cast("string").alias("breakdown"), F.col("grand_cents").alias("part_cents"))
     for p in parts:

@@ -136,21 +136,24 @@ def region_category_month_rollup(wide: DataFrame) -> DataFrame:
     """Revenue, units and transactions over (month, region, category) with
     subtotals by (month, region) and month, and a grand total.
 
-    level 0..3 tells a rolled-up null from a data null.  The grand-total row
-    comes from a global aggregate so it exists even for an empty table.
+    level 0..3 tells a rolled-up null from a data null.  All levels are summed
+    up from the finest one.  The grand-total row comes from a global aggregate
+    so it exists even for an empty table.
     """
-    with_month = wide.withColumn("month", F.trunc("sale_date", "month"))
+    finest = wide.groupBy(F.trunc("sale_date", "month").alias("month"), "region", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"), _cents_sum().alias("c")
+    )
     measures = [
-        F.count(F.lit(1)).alias("transactions"),
-        F.sum("quantity").alias("units"),
-        (_cents_sum() / 100).alias("revenue"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("transactions"),
+        F.sum("q").alias("units"),
+        (F.sum("c") / 100).alias("revenue"),
     ]
-    sets = with_month.groupingSets(
+    sets = finest.groupingSets(
         [["month", "region", "category"], ["month", "region"], ["month"]], "month", "region", "category"
     ).agg(F.grouping_id().alias("_gid"), *measures)
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
     detail = sets.select(level.alias("level"), "month", "region", "category", "transactions", "units", "revenue")
-    grand = with_month.agg(*measures).select(
+    grand = finest.agg(*measures).select(
         F.lit(3).alias("level"),
         F.lit(None).cast("date").alias("month"),
         F.lit(None).cast("string").alias("region"),

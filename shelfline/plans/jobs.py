@@ -3,13 +3,14 @@
 Each job reads ``sales_feed``, ``store_list``, ``product_list`` (and, for the
 file checks, ``feed_files`` and ``feed_lines``) from ``data_dir`` as Parquet,
 builds what it needs and returns a lazy DataFrame.  Jobs that need the wide
-revenue table build it from the raw inputs with ``build_fact``.
+revenue table build it from the raw inputs with ``build_fact``, unless
+``data_dir`` is a folder that nightly loads save to: then they report from
+the newest saved table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from shelfline.plans import incremental, nightly
 from shelfline.schemas import SALE_COLUMNS, Rules
 from shelfline.session import new_run_dir
 from shelfline.sources import catalog
+from shelfline.sources.table_store import Snapshots
 from shelfline.sources.tables import (
     InputPaths,
     Star,
@@ -32,7 +34,6 @@ from shelfline.sources.tables import (
 
 # The day these reports are made for; the command line sets today or another day.
 RULES = Rules(as_of=dt.datetime(2026, 7, 1))
-log = logging.getLogger("shelfline")
 
 
 def inputs(spark: SparkSession, data_dir: str) -> Star:
@@ -40,6 +41,11 @@ def inputs(spark: SparkSession, data_dir: str) -> Star:
 
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest wide table that a nightly load saved under ``data_dir``, or
+    else the one built from the input tables there."""
+    saved = Snapshots(spark, data_dir, marker=nightly.RUN_REPORT_MARKER)
+    if saved.current():
+        return saved.read("wide")
     star = inputs(spark, data_dir)
     return enrich.build_fact(star.sales, star.stores, star.products, RULES)
 
@@ -116,18 +122,13 @@ def cast_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned rows; the cleaning's counts are reported to the log."""
-    cleaned = clean.clean_sales_with_counts(_sales(spark, data_dir), RULES)
-    counts = cleaned.counts.first()
-    log.info(
-        "cleaned sales: %d rows in, %d duplicates removed, %d rows dropped for a missing amount",
-        counts.rows_in, counts.duplicates_removed, counts.nulls_dropped,
-    )
-    return cleaned.rows
+    """The cleaned rows; what the cleaning removed is saved beside them."""
+    return clean.save_clean_sales(_sales(spark, data_dir), new_run_dir(spark, "clean_sales"), RULES).rows
 
 
 def clean_sales_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.clean_sales_with_counts(_sales(spark, data_dir), RULES).counts
+    """How many duplicates and rows without an amount the cleaning removes."""
+    return clean.save_clean_sales(_sales(spark, data_dir), new_run_dir(spark, "clean_sales"), RULES).counts
 
 
 def join_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,6 +395,12 @@ def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.run_nightly(spark, InputPaths.in_folder(data_dir), target, RULES).wide
 
 
+def nightly_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly load from ``sales_feed.csv``, ``store_list.csv`` and ``product_list.csv``."""
+    target = new_run_dir(spark, "nightly_load")
+    return nightly.run_nightly(spark, InputPaths.in_folder(data_dir, "csv"), target, RULES, "csv").wide
+
+
 def delivered_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly load from the delivered files' text and return the saved wide table."""
     paths, star = _paths(data_dir), inputs(spark, data_dir)
@@ -426,9 +433,9 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the wide table, reopen it and run a statement on it: each
     region's months with at least 100 sales."""
-    target = new_run_dir(spark, "saved_table_sql")
-    nightly.run_nightly(spark, InputPaths.in_folder(data_dir), target, RULES)
-    return nightly.query_saved_table(spark, target, BUSY_MONTHS_SQL)
+    path = f"{new_run_dir(spark, 'saved_table_sql')}/wide"
+    wide_table(spark, data_dir).write.parquet(path)
+    return nightly.query_wide_table(spark.read.parquet(path), BUSY_MONTHS_SQL)
 
 
 def wide_table_db_export(spark: SparkSession, data_dir: str) -> DataFrame:

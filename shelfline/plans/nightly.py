@@ -36,15 +36,15 @@ def _one_row(*frames: DataFrame) -> DataFrame:
     return out.drop("_one")
 
 
-def run_report(sales: DataFrame, unique_records: DataFrame, wide: DataFrame, rule_rows: DataFrame) -> DataFrame:
-    """One-row account of a load.
+def run_report(rows_in: DataFrame, unique_records: DataFrame, wide: DataFrame, rule_rows: DataFrame) -> DataFrame:
+    """One-row account of a load; ``rows_in`` is a row with the number of raw sales.
 
     rows_in: raw sales rows; duplicates_removed: rows in minus distinct
     records; nulls_dropped: distinct records without an amount; rows_out:
     rows of the wide table; warning_count: rules that fired; status.
     """
     counts = _one_row(
-        sales.agg(F.count(F.lit(1)).alias("rows_in")),
+        rows_in,
         unique_records.agg(
             F.count(F.lit(1)).alias("_unique"),
             F.count_if(clean.missing_number(F.col("amount"))).alias("nulls_dropped"),
@@ -67,7 +67,8 @@ def run_report_for(star: Star, rules: Rules = Rules()) -> DataFrame:
     """The run report computed directly from the inputs, without saving."""
     unique = clean.dedup_sales(star.sales, rules)
     wide = enrich.enrich(clean.finish_records(unique), star.stores, star.products)
-    return run_report(star.sales, unique, wide, quality.rule_counts(star.sales, star.products, rules))
+    rows_in = star.sales.agg(F.count(F.lit(1)).alias("rows_in"))
+    return run_report(rows_in, unique, wide, quality.rule_counts(star.sales, star.products, rules))
 
 
 @dataclass(frozen=True)
@@ -129,10 +130,16 @@ def save_nightly(spark: SparkSession, star: Star, target: str, rules: Rules = Ru
     snap = snapshots.new_version()
 
     inputs = {"sales": star.sales.select(SALE_COLUMNS), "stores": star.stores, "products": star.products}
-    profile.table_shape(inputs).write.parquet(f"{snap}/table_shape")
-    profile.null_profile(inputs).write.parquet(f"{snap}/null_profile")
-
-    rule_rows = quality.rule_counts(star.sales, star.products, rules)
+    # One pass over each input counts its rows, its gaps and what breaks a rule.
+    broken = {"sales": quality.sales_rule_counts(rules), "products": quality.product_rule_counts()}
+    counts = {}
+    for name, df in inputs.items():
+        df.agg(*profile.gap_counts(df), *broken.get(name, [])).write.parquet(f"{snap}/counts/{name}")
+        counts[name] = spark.read.parquet(f"{snap}/counts/{name}")
+    profile.shape_from(inputs, counts).write.parquet(f"{snap}/table_shape")
+    profile.gaps_from(inputs, counts).write.parquet(f"{snap}/null_profile")
+
+    rule_rows = quality.rules_from(counts["sales"], counts["products"])
     rule_rows.write.parquet(f"{snap}/rule_counts")
     rule_rows = spark.read.parquet(f"{snap}/rule_counts")
     warnings = rule_rows.where(F.col("violations") > 0)
@@ -145,7 +152,8 @@ def save_nightly(spark: SparkSession, star: Star, target: str, rules: Rules = Ru
 
     reports.kpi_report(saved).write.parquet(f"{snap}/kpi_report")
     reports.dashboard_series(saved).write.parquet(f"{snap}/dashboard_series")
-    run_report(star.sales, unique, saved, rule_rows).write.parquet(f"{snap}/{RUN_REPORT_MARKER}")
+    rows_in = counts["sales"].select(F.col("rows").alias("rows_in"))
+    run_report(rows_in, unique, saved, rule_rows).write.parquet(f"{snap}/{RUN_REPORT_MARKER}")
 
     return NightlyRun(
         snapshot=snap,
@@ -163,9 +171,13 @@ def saved_wide_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def query_saved_table(spark: SparkSession, target: str, sql: str, view: str = "retail_sales") -> DataFrame:
-    """Reopen the saved wide table as a temporary view and run ``sql`` over it."""
-    saved_wide_table(spark, target).createOrReplaceTempView(view)
-    return spark.sql(sql)
+    """Run ``sql`` over the saved wide table, which it knows as ``view``."""
+    return query_wide_table(saved_wide_table(spark, target), sql, view)
+
+
+def query_wide_table(wide: DataFrame, sql: str, view: str = "retail_sales") -> DataFrame:
+    wide.createOrReplaceTempView(view)
+    return wide.sparkSession.sql(sql)
 
 
 # Reference SQL (DuckDB dialect) for the run report with the default rules.

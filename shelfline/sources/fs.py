@@ -17,6 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def arrive_in_order(spark: SparkSession, folder: str, first_ms: int) -> None:
+    """Give the files of each sub-folder a modification time of their own, one
+    second apart in order of the sub-folders' names."""
+    for i, name in enumerate(list_dirs(spark, folder)):
+        p, fs = _path(spark, f"{folder}/{name}")
+        for status in fs.listStatus(p):
+            fs.setTimes(status.getPath(), first_ms + 1000 * i, -1)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     p, fs = _path(spark, path)

@@ -92,8 +92,9 @@ class DayTable:
     def loaded_files(self) -> DataFrame:
         return self.log().where(F.col("kind") == "file").select("file_name").distinct()
 
-    def committed_attempts(self) -> DataFrame:
-        return self.log().select("attempt").distinct()
+    def replaced_since(self, attempt: str) -> bool:
+        """Whether days were replaced after ``attempt`` began."""
+        return not self.log().where(F.col("replace") & (F.coalesce("committed", "attempt") > attempt)).isEmpty()
 
     def write_rows(self, rows: DataFrame, attempt: str) -> None:
         """Write an attempt's rows; invisible until ``commit``."""

@@ -35,17 +35,17 @@ class InputPaths:
     store_openings: str | None = None
 
     @classmethod
-    def in_folder(cls, folder: str) -> "InputPaths":
-        """The standard table names inside one folder of Parquet tables."""
+    def in_folder(cls, folder: str, kind: str = "parquet") -> "InputPaths":
+        """The standard table names inside one folder of Parquet or CSV tables."""
         folder = folder.rstrip("/")
         return cls(
-            sales=f"{folder}/sales_feed.parquet",
-            stores=f"{folder}/store_list.parquet",
-            products=f"{folder}/product_list.parquet",
-            feed_files=f"{folder}/feed_files.parquet",
-            feed_lines=f"{folder}/feed_lines.parquet",
-            price_history=f"{folder}/price_history.parquet",
-            store_openings=f"{folder}/store_openings.parquet",
+            sales=f"{folder}/sales_feed.{kind}",
+            stores=f"{folder}/store_list.{kind}",
+            products=f"{folder}/product_list.{kind}",
+            feed_files=f"{folder}/feed_files.{kind}",
+            feed_lines=f"{folder}/feed_lines.{kind}",
+            price_history=f"{folder}/price_history.{kind}",
+            store_openings=f"{folder}/store_openings.{kind}",
         )
 
 

@@ -6,12 +6,13 @@ import datetime as dt
 
 import pytest
 
-from shelfline.operators import enrich
-from shelfline.plans import jobs, nightly
+from shelfline.operators import clean, enrich
+from shelfline.plans import incremental, jobs, nightly
 from shelfline.schemas import WIDE_SCHEMA_DDL
+from shelfline.session import new_run_dir
 from shelfline.sources.errors import InputEmpty, InputMalformed, InputMissing
 from shelfline.sources.table_store import DayTable, new_attempt_id
-from shelfline.sources.tables import InputPaths
+from shelfline.sources.tables import InputPaths, Star
 from tests.compare import assert_same_rows
 
 # Made-up inputs for these tests.
@@ -71,3 +72,40 @@ def test_a_writer_that_ends_after_a_day_was_replaced_keeps_its_rows(spark, tmp_p
     table.commit(refresh, replaced_days=write("refreshed", refresh))
     table.commit(slow, added_days=added)
     assert {r.sale_id for r in table.read().collect()} == {"refreshed", "slow"}
+
+
+def test_reports_read_the_newest_saved_table(spark, small_dir, tmp_path):
+    target = str(tmp_path / "nightly")
+    nightly.run_nightly(spark, InputPaths.in_folder(small_dir), target, jobs.RULES)
+    got = [tuple(r) for r in jobs.city_revenue(spark, target).collect()]
+    assert_same_rows(got, [tuple(r) for r in jobs.city_revenue(spark, small_dir).collect()])
+
+
+def test_cleaning_saves_what_it_removed(spark):
+    # Made-up sales: a repeated one, and two without an amount.
+    rows = [("T1", 1.0), ("T1", 1.0), ("T2", None), ("T3", float("nan")), ("T4", 2.0)]
+    sales = spark.createDataFrame(rows, "sale_id string, amount double").selectExpr(
+        "sale_id", "'S1' AS store_id", "'P1' AS product_id", "1.0D AS quantity", "'2026-01-05' AS sale_date", "amount"
+    )
+    cleaned = clean.save_clean_sales(sales, new_run_dir(spark, "clean_sales"))
+    assert [tuple(r) for r in cleaned.counts.collect()] == [(5, 1, 2)]
+    assert sorted(r.sale_id for r in cleaned.rows.collect()) == ["T1", "T4"]
+
+
+def test_a_load_counts_nothing_twice_that_a_refresh_rebuilt_meanwhile(spark, small_dir, tmp_path, monkeypatch):
+    star = jobs.inputs(spark, small_dir)
+    root, finish, calls = str(tmp_path / "days"), clean.finish_records, []
+
+    def refreshed_meanwhile(records):
+        calls.append(1)
+        if len(calls) == 1:
+            late = star.sales.where("sale_date LIKE '2026-03-%'")
+            incremental.refresh_late_days(DayTable(spark, root, WIDE_SCHEMA_DDL), star, late)
+        return finish(records)
+
+    monkeypatch.setattr(clean, "finish_records", refreshed_meanwhile)
+    table = incremental.load_files_incrementally(spark, Star(star.sales, star.stores, star.products), root, 10_000)
+    assert len(calls) == 3  # the load, the refresh and the load again
+    monkeypatch.undo()
+    want = enrich.build_fact(star.sales, star.stores, star.products).collect()
+    assert_same_rows([tuple(r) for r in table.read().collect()], [tuple(r) for r in want])
