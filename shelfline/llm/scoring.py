@@ -1,16 +1,15 @@
 """Scores texts by a language model that is learned from the corpus itself.
 
-The model is a backoff automaton. Its states are the histories it knows: none,
-one word, or two words. A state has an arc for every word seen after its
-history; for other words it fails over, at a cost, to the state of the shorter
-history. One pass over a text from left to right follows the arcs and adds up
-log probabilities.
-
-States and arcs tell apart the most frequent words and treat all others as one
-symbol, so the automaton's size is fixed. Which of the others a word is counts
-by its own frequency in the corpus. Those frequencies are exact and too many
-to send around: tasks know the most frequent words by heart, and the rest of a
-text's words is joined with the table of counts.
+The model knows every run of one, two and three words of the corpus. A word's
+chance after a history is its count there, lowered by a discount; what the
+discounts free is shared out as the shorter history would. A word never seen
+after a history has only its part of that.
+
+The log probability of a text is then a sum over its runs of words. Each run
+adds a gain: what it makes its last word likelier than the shorter run does,
+and what it costs to leave it as a history. Runs that are not in the corpus
+add nothing. So the runs of a text can be looked up in any order. Tasks know
+the most frequent ones by heart; the others are joined with the table of gains.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +28,15 @@ from shelfline.llm.staging import look_up, saved
 
 #: Ends every text and counts as a word; no other word has white space.
 END = b"\n"
-#: Symbols: 0 is any other word, the rest are the most frequent words.
-SYMBOLS = 256
-#: Histories of two words are kept for these most frequent symbols.
-PAIRED = 16
 #: Words whose counts every task holds.
 BY_HEART = 300_000
+#: Runs of words whose gains every task holds.
+RUNS_BY_HEART = 1_000_000
 FLUSH = 1_000_000
 DISCOUNT = 0.5
-PARTS = "n_tokens long, n_known long, known double, n_other long, other double, chain double, rest array<binary>"
+#: Bits by which a run's beginning is turned in its key, for two and three words.
+TURNS = (17, 23)
+PARTS = "n_tokens long, n_known long, known double, gains double, rest array<binary>, runs array<long>"
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -66,117 +66,137 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return _texts(docs, text_col).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
-    """Up to ``most`` of the most frequent words, the most frequent first; words
-    of equal count are all in or all out."""
+class WordKeys(dict):
+    """64-bit hashes of words, as Spark's xxhash64 has them, kept for words that come again."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = key = xxhash.xxh64_intdigest(word, 42)
+        return key
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > FLUSH:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+
+
+def _run_keys(begins: np.ndarray, ends: np.ndarray, turn: int) -> np.ndarray:
+    """Keys of runs, from those of the runs without their last and without their first word."""
+    return (begins << np.uint64(turn) | begins >> np.uint64(64 - turn)) ^ ends
+
+
+def _run_key(turn: int) -> Column:
+    """The same for the columns ``begin`` and ``end``."""
+    turned = F.shiftleft("begin", turn).bitwiseOR(F.shiftrightunsigned("begin", 64 - turn))
+    return turned.bitwiseXOR(F.col("end"))
+
+
+def run_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(size, begin, end, n) for every different run of two and three words. An
+    end of text also stands before each text, but never within a run."""
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys = WordKeys()
+
+        def of(words: list[bytes]) -> Iterator[pd.DataFrame]:
+            one = keys.of(words)
+            two = _run_keys(one[:-1], one[1:], TURNS[0])
+            within = one[1:-1] != one[0]
+            for size, begin, end in ((2, one[:-1], one[1:]), (3, two[:-1][within], two[1:][within])):
+                yield pd.DataFrame({"size": np.int32(size), "begin": begin.view(np.int64), "end": end.view(np.int64)})
+
+        for batch in batches:
+            words = [END]
+            for text in batch["text"]:
+                words += tokens(bytes(text))
+                if len(words) > FLUSH:
+                    yield from of(words)
+                    words = [END]
+            yield from of(words)
+
+    found = _texts(docs, text_col).mapInPandas(runs, "size int, begin long, end long")
+    return found.groupBy("size", "begin", "end").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _chances(runs: DataFrame, shorter: DataFrame, turn: int) -> DataFrame:
+    """``runs`` with their ``key``, the ``chance`` of their last word, and the
+    ``gain`` over ``shorter``, the chances (``end``, ``less``) without the first word."""
+    runs = look_up(look_up(runs, _histories(runs), "begin"), shorter, "end")
+    chance = (F.col("n") - DISCOUNT) / F.col("total") + F.col("freed") * F.col("less")
+    return runs.select(
+        _run_key(turn).alias("key"), "n", chance.alias("chance"),
+        F.log10(chance / (F.col("freed") * F.col("less"))).cast("float").alias("gain"),
+    )
+
+
+def _histories(runs: DataFrame) -> DataFrame:
+    """For each history (``begin``), how often it is followed and the share that discounts free."""
+    total = F.sum("n")
+    return runs.groupBy("begin").agg(total.alias("total"), (F.count(F.lit(1)) * DISCOUNT / total).alias("freed"))
+
+
+def run_gains(docs: DataFrame, words: DataFrame, text_col: str = "text") -> DataFrame:
+    """(key, n, gain) of all runs; ``words`` has the ``chance`` of each ``word``.
+    A run that is also a history has a second row with the same ``n``."""
+    runs = saved(run_counts(docs, text_col), "run_counts")
+    pairs, triples = (runs.where(F.col("size") == size).drop("size") for size in (2, 3))
+    two = saved(_chances(pairs, words.select(F.xxhash64("word").alias("end"), F.col("chance").alias("less")), TURNS[0]), "pairs")
+    three = _chances(triples, two.select(F.col("key").alias("end"), F.col("chance").alias("less")), TURNS[1])
+    gains = two.drop("chance").unionByName(three.drop("chance"))
+    for some in (pairs, triples):
+        left = _histories(some).select(
+            F.col("begin").alias("key"), F.col("total").alias("n"), F.log10("freed").cast("float").alias("gain")
+        )
+        gains = gains.unionByName(left)
+    return gains
+
+
+def _least(counts: DataFrame, most: int) -> int | None:
+    """The count from which on there are up to ``most`` rows, if there are any."""
     room, least = most, None
     for row in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
         room -= row["count"]
         if room < 0:
             break
         least = row["n"]
+    return least
+
+
+def _frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """Up to ``most`` of the most frequent words, the most frequent first; words
+    of equal count are all in or all out."""
+    least = _least(counts, most)
     if least is None:
         return []
     table = counts.where(F.col("n") >= least).toArrow()
     return sorted(zip(table["word"].to_pylist(), table["n"].to_pylist()), key=lambda w: (-w[1], w[0]))
 
 
-@dataclass
-class Automaton:
-    """Arcs of all states, with failures already followed: entry
-    ``state * SYMBOLS + symbol`` has the cost and the next state's first entry."""
-
-    start: int
-    costs: list[float]
-    following: list[int]
-
-    def walk(self, symbols: list[int]) -> float:
-        total, state, costs, following = 0.0, self.start, self.costs, self.following
-        for symbol in symbols:
-            total += costs[state + symbol]
-            state = following[state + symbol]
-        return total
-
-
-def build_automaton(pairs: np.ndarray, triples: np.ndarray, end: int) -> Automaton:
-    """An automaton from counts of two (``pairs``: before, word) and three
-    symbols in a row (``triples``: two before, before, word).
-
-    Each seen count is lowered by a discount, and what this frees goes to the
-    words not seen after the history, shared as the shorter history would.
-    """
-    single = pairs.sum(axis=0) + 0.5
-    none = single / single.sum()
-
-    def smoothed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        total, seen = counts.sum(), counts > 0
-        unseen = shorter[~seen].sum()
-        if total == 0:
-            return shorter
-        if unseen <= 0:
-            return counts / total
-        failure = DISCOUNT * seen.sum() / total / unseen
-        return np.where(seen, (counts - DISCOUNT) / total, failure * shorter)
-
-    one = [smoothed(pairs[before], none) for before in range(SYMBOLS)]
-    chances, histories = [none, *one], {}
-    for two in range(PAIRED):
-        for before in range(PAIRED):
-            if triples[two, before].sum() > 0:
-                histories[two, before] = len(chances)
-                chances.append(smoothed(triples[two, before], one[before]))
-    following = np.tile(np.arange(1, SYMBOLS + 1), (len(chances), 1))
-    for before in range(PAIRED):
-        states = [1 + before] + [s for (_, last), s in histories.items() if last == before]
-        for word in range(PAIRED):
-            following[states, word] = histories.get((before, word), 1 + word)
-    costs = np.log10(np.stack(chances))
-    return Automaton((1 + end) * SYMBOLS, costs.ravel().tolist(), (following * SYMBOLS).ravel().tolist())
-
-
 @dataclass
 class LanguageModelScores:
     counts: DataFrame
     frequent: list[tuple[bytes, int]]
-    automaton: Automaton
+    gains: DataFrame  # of runs that tasks don't know by heart
+    run_keys: np.ndarray  # of those they know, in order
+    run_gains: np.ndarray
     n_tokens: int
     n_words: int
 
 
-def _symbols(places: np.ndarray) -> np.ndarray:
-    """Symbols of words, given their places in the list of frequent words (or -1)."""
-    return np.where((places >= 0) & (places < SYMBOLS - 1), places + 1, 0)
-
-
 def train_scores(docs: DataFrame, text_col: str = "text") -> LanguageModelScores:
-    """Learn counts and automaton from all ``docs``."""
+    """Learn the counts of words and the gains of runs from all ``docs``."""
     counts = saved(word_counts(docs, text_col), "word_counts")
     size = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    frequent = _frequent(counts, BY_HEART)
-    top = {word: i for i, (word, _) in enumerate(frequent[: SYMBOLS - 1])}
-    end = top.get(END, -1) + 1
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = np.zeros(SYMBOLS * SYMBOLS, dtype=np.int64)
-        triples = np.zeros(PAIRED * PAIRED * SYMBOLS, dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                places = np.array([top.get(word, -1) for word in tokens(bytes(text))])
-                row = np.concatenate(([end], _symbols(places)))
-                np.add.at(pairs, row[:-1] * SYMBOLS + row[1:], 1)
-                kept = (row[:-2] < PAIRED) & (row[1:-1] < PAIRED)
-                np.add.at(triples, ((row[:-2] * PAIRED + row[1:-1]) * SYMBOLS + row[2:])[kept], 1)
-        both = np.concatenate([pairs, triples])
-        seen = np.flatnonzero(both)
-        yield pd.DataFrame({"place": seen, "n": both[seen]})
-
-    both = np.zeros(SYMBOLS * SYMBOLS + PAIRED * PAIRED * SYMBOLS)
-    ngrams = _texts(docs, text_col).mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    table = ngrams.toArrow()
-    both[table["place"].to_numpy()] = table["n"].to_numpy()
-    pairs, triples = np.split(both, [SYMBOLS * SYMBOLS])
-    automaton = build_automaton(pairs.reshape(SYMBOLS, SYMBOLS), triples.reshape(PAIRED, PAIRED, SYMBOLS), end)
-    return LanguageModelScores(counts, frequent, automaton, size[0] or 0, size[1])
+    n_tokens, n_words = size[0] or 0, size[1]
+    chance = (F.col("n") + 0.5) / (n_tokens + 0.5 * (n_words + 1))
+    gains = saved(run_gains(docs, counts.withColumn("chance", chance), text_col), "run_gains")
+    least = _least(gains, RUNS_BY_HEART)
+    known = F.lit(False) if least is None else F.col("n") >= least
+    table = gains.where(known).groupBy("key").agg(F.sum("gain").alias("gain")).toArrow()
+    keys, values = table["key"].to_numpy(), table["gain"].to_numpy()
+    order = np.argsort(keys)
+    return LanguageModelScores(
+        counts, _frequent(counts, BY_HEART), gains.where(~known).select("key", "gain"), keys[order], values[order], n_tokens, n_words
+    )
 
 
 def score_texts(
@@ -187,28 +207,32 @@ def score_texts(
     - ``n_tokens``: its words and its end; ``n_known``: those in the corpus,
     - ``base_score``: log10 probability if every token stood alone, with 0.5
       added to all counts and to that of one unknown word,
-    - ``score``: log10 probability by the automaton.
+    - ``score``: log10 probability of each token after the two before it.
 
     Null and empty texts have only their end.
     """
     frequent = {word: i for i, (word, _) in enumerate(model.frequent)}
     weights = np.log10(np.array([n for _, n in model.frequent], dtype=np.float64) + 0.5)
-    automaton = model.automaton
+    run_keys, gains = np.append(model.run_keys, np.iinfo(np.int64).max), np.append(model.run_gains, 0.0)
 
     def parts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        keys = WordKeys()
         for batch in texts:
             rows = []
             for text in batch:
                 words = tokens(bytes(text))
                 places = np.array([frequent.get(word, -1) for word in words])
-                symbols, by_heart = _symbols(places), places >= 0
-                other = symbols == 0
+                by_heart = places >= 0
+                one = keys.of([END, *words])
+                two = _run_keys(one[:-1], one[1:], TURNS[0])
+                runs = np.concatenate([one[:-1], two, _run_keys(two[:-1], two[1:], TURNS[1])]).view(np.int64)
+                at = np.searchsorted(run_keys, runs)
+                held = run_keys[at] == runs
                 rows.append((
-                    len(words), int(by_heart.sum()), float(weights[places[by_heart]].sum()),
-                    int(other.sum()), float(weights[places[by_heart & other]].sum()),
-                    automaton.walk(symbols.tolist()), [words[i] for i in np.flatnonzero(~by_heart)],
+                    len(words), int(by_heart.sum()), float(weights[places[by_heart]].sum()), float(gains[at[held]].sum()),
+                    [words[i] for i in np.flatnonzero(~by_heart)], runs[~held],
                 ))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "known", "n_other", "other", "chain", "rest"])
+            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "known", "gains", "rest", "runs"])
 
     scored = docs.select(
         *keep, F.pandas_udf(parts, PARTS)(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("_parts")
@@ -219,15 +243,15 @@ def score_texts(
         look_up(rest, model.counts, "word").groupBy("_row")
         .agg(F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_rest"))
     )
-    top = sum(n for _, n in model.frequent[: SYMBOLS - 1])
-    n_top = min(len(model.frequent), SYMBOLS - 1)
+    runs = scored.select("_row", F.explode("_parts.runs").alias("key"))
+    gained = look_up(runs, model.gains, "key", "inner").groupBy("_row").agg(F.sum("gain").alias("_gained"))
     any_word = float(np.log10(model.n_tokens + 0.5 * (model.n_words + 1)))
-    other_word = float(np.log10(model.n_tokens - top + 0.5 * (model.n_words - n_top + 1)))
-    rest_sum, p = F.coalesce("_rest", F.lit(0.0)), "_parts."
-    return scored.join(found, "_row", "left").select(
+    p = "_parts."
+    base = F.col(p + "known") + F.coalesce("_rest", F.lit(0.0)) - F.col(p + "n_tokens") * any_word
+    return scored.join(found, "_row", "left").join(gained, "_row", "left").select(
         *[c for c in scored.columns if c not in ("_row", "_parts")],
         F.col(p + "n_tokens").alias("n_tokens"),
         (F.col(p + "n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        (F.col(p + "known") + rest_sum - F.col(p + "n_tokens") * any_word).alias("base_score"),
-        (F.col(p + "chain") + F.col(p + "other") + rest_sum - F.col(p + "n_other") * other_word).alias("score"),
+        base.alias("base_score"),
+        (base + F.col(p + "gains") + F.coalesce("_gained", F.lit(0.0))).alias("score"),
     )

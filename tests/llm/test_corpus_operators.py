@@ -261,16 +261,36 @@ def test_scores_equal_exact_counts(spark, monkeypatch):
         assert row["score"] < 0
 
 
-def test_chances_after_any_history_add_up_to_one():
-    import numpy as np
-
-    draw = np.random.default_rng(1)
-    size, paired = scoring.SYMBOLS, scoring.PAIRED
-    pairs = draw.poisson(0.3, (size, size)).astype(float)
-    triples = draw.poisson(0.1, (paired, paired, size)).astype(float)
-    found = scoring.build_automaton(pairs, triples, 3)
-    chances = 10 ** np.array(found.costs).reshape(-1, size)
-    assert np.allclose(chances.sum(axis=1), 1)
+def plain_chance(grams, word, history):
+    """By counts of all runs of words: each count lowered by a half, the rest shared as after the shorter history."""
+    if not history:
+        counts = grams[()]
+        return (counts[word] + 0.5) / (sum(counts.values()) + 0.5 * (len(counts) + 1))
+    after, shorter = grams.get(history, {}), plain_chance(grams, word, history[1:])
+    if not after:
+        return shorter
+    return (max(after.get(word, 0) - 0.5, 0) + 0.5 * len(after) * shorter) / sum(after.values())
+
+
+@pytest.mark.parametrize("by_heart", [0, 50, 1_000_000])
+def test_scores_know_every_run_of_words(spark, monkeypatch, by_heart):
+    monkeypatch.setattr(scoring, "RUNS_BY_HEART", by_heart)
+    texts = [" ".join(words(90, i % 30, 700)) for i in range(45)] + [None, "", "w1", "w1 unheard w2 w3"]
+    grams = defaultdict(Counter)
+    for i, text in enumerate(texts):
+        run = ["\n", *(text or "").split(), "\n"]
+        for at in range(1, len(run)) if i % 3 else ():
+            for size in range(min(at, 2) + 1):
+                grams[tuple(run[at - size : at])][run[at]] += 1
+    assert len(grams[()]) > 600
+    model = scoring.train_scores(table(spark, texts).where("doc_id % 3 <> 0"))
+    for row in scoring.score_texts(table(spark, texts), model, ["text"]).collect():
+        run = ["\n", *(row["text"] or "").split(), "\n"]
+        want = sum(math.log10(plain_chance(grams, run[at], tuple(run[max(0, at - 2) : at]))) for at in range(1, len(run)))
+        assert row["score"] == pytest.approx(want, rel=1e-5)
+    for history in [("\n",), *list(grams)[1:40]]:
+        chances = [plain_chance(grams, word, history) for word in [*grams[()], "unheard"]]
+        assert sum(chances) == pytest.approx(1)
 
 
 def test_the_score_favours_text_in_the_order_of_the_corpus(spark):
