@@ -6,7 +6,8 @@ over one, two and three consecutive words slide over the whole text, the
 strongest response of each filter counts, and a logistic layer weighs them.
 
 Insults are rarer or harder to tell in some languages, so each language gets
-the decision threshold that worked best on rows kept aside from training.
+the decision threshold that worked best on all labelled rows that the network
+was not fitted to.
 Scores are shifted so that this threshold is always 0.5. The language itself
 is guessed from the words of the text.
 """
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.staging import saved
+
 WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 ROWS = 1 << 15
 SIZE = 16
@@ -30,6 +35,9 @@ FILTERS = 12
 STEM = 5
 CHUNK = 1 << 16
 SEEN_WORDS = 400_000
+#: Log-odds are counted in steps of 1 / STEPS, up to MOST either way.
+STEPS = 100
+MOST = 30
 
 
 class WordRows:
@@ -146,37 +154,71 @@ def _fit(texts: list[np.ndarray], toxic: np.ndarray, steps: int, seed: int = 3)
     return model
 
 
-def _learn_languages(model: ToxicityModel, texts: list[np.ndarray], langs: list[str]) -> None:
-    """How much each word speaks for each language, from counts of texts."""
-    model.languages = sorted(set(langs))
-    holds = np.full((ROWS, len(model.languages)), 0.5)
-    for rows, lang in zip(texts, langs):
-        holds[np.unique(rows[:, 0]), model.languages.index(lang)] += 1
-    shares = holds / holds.sum(axis=0)
-    model.language_words = (np.log(shares) - np.log(shares).mean(axis=1, keepdims=True)).astype(np.float32)
+def _unpacked(rows: bytes) -> np.ndarray:
+    return np.frombuffer(rows, dtype="<u2").reshape(-1, 2)
+
+
+def _learn_languages(model: ToxicityModel, labelled: DataFrame) -> None:
+    """How much each word speaks for each language, from counts of all texts.
+    Languages with few texts are taken to be like all together where they say
+    nothing else."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        holds: defaultdict[str, np.ndarray] = defaultdict(lambda: np.zeros(ROWS, np.int64))
+        for batch in batches:
+            for rows, lang in zip(batch["rows"], batch["lang"]):
+                holds[lang][np.unique(_unpacked(rows)[:, 0])] += 1
+        for lang, n in holds.items():
+            seen = np.flatnonzero(n)
+            yield pd.DataFrame({"lang": lang, "row": seen, "n": n[seen]})
 
+    counts = labelled.select("rows", "lang").mapInPandas(count, "lang string, row int, n long")
+    table = counts.groupBy("lang", "row").agg(F.sum("n").alias("n")).toPandas()
+    model.languages = sorted(set(table["lang"]))
+    holds = np.zeros((ROWS, len(model.languages)))
+    holds[table["row"], np.searchsorted(model.languages, table["lang"].to_numpy(dtype=str))] = table["n"]
+    overall = holds.sum(axis=1, keepdims=True) + 0.5
+    holds += ROWS / 2 * overall / overall.sum()
+    shares = np.log(holds / holds.sum(axis=0))
+    model.language_words = (shares - shares.mean(axis=1, keepdims=True)).astype(np.float32)
 
-def _calibrate(model: ToxicityModel, texts: list[np.ndarray], toxic: np.ndarray, share: float) -> None:
+
+def _calibrate(model: ToxicityModel, unseen: DataFrame, share: float) -> None:
     """Set each language's threshold to the log-odds with the fewest errors, at
-    the true share of toxic texts, on rows not trained on. Ties go to the
+    the true share of toxic texts, on all rows not trained on. Ties go to the
     middle; one error's worth of pull keeps thresholds near the common one."""
-    odds = np.array([model.log_odds(rows) for rows in texts])
-    lang = np.array([model.language(rows) for rows in texts])
-    cost = np.where(toxic == 1, share / max(1, (toxic == 1).sum()), (1 - share) / max(1, (toxic == 0).sum()))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [_unpacked(rows) for rows in batch["rows"]]
+            odds = np.array([model.log_odds(rows) for rows in texts])
+            yield pd.DataFrame({
+                "language": np.array([model.language(rows) for rows in texts], dtype=np.int32), "toxic": batch["toxic"],
+                "step": np.floor((np.clip(odds, -MOST, MOST) + MOST) * STEPS).astype(np.int32),
+            })
+
+    counts = unseen.select("rows", "toxic").mapInPandas(count, "language int, toxic int, step int")
+    table = counts.groupBy("language", "toxic", "step").count().toPandas()
+    errors = np.zeros((len(model.languages), 2, 2 * MOST * STEPS + 1))
+    errors[table["language"], table["toxic"], table["step"]] = table["count"]
+    sizes = errors.sum(axis=(0, 2))
+    model.thresholds = np.zeros(len(model.languages))
+    if sizes.min() == 0:
+        return
+    cost = np.array([1 - share, share]) / sizes
+    errors *= cost[:, None]
 
     def best(some: np.ndarray, near: float, pull: float) -> float:
-        order = np.sort(odds[some])
-        cuts = np.concatenate([[near], (order[1:] + order[:-1]) / 2])
-        errors = np.array([cost[some & ((odds >= cut) != (toxic == 1))].sum() for cut in cuts])
-        errors += pull * np.tanh(np.abs(cuts - near))
-        least = cuts[errors <= errors.min() + 1e-12]
-        return float(np.median(least))
+        """Cuts lie at the lower ends of steps: below are the toxic texts missed, the others called toxic lie above."""
+        steps = np.flatnonzero(some.sum(axis=0))
+        at = np.arange(steps[0], steps[-1] + 2)
+        missed, wrong = (np.concatenate([[0], np.cumsum(side)]) for side in (some[1], some[0]))
+        cuts = at / STEPS - MOST
+        total = missed[at] + wrong[-1] - wrong[at] + pull * np.tanh(np.abs(cuts - near))
+        return float(np.median(cuts[total <= total.min() + 1e-12]))
 
-    everyone = best(np.ones(len(odds), bool), 0.0, 0.0) if len(odds) else 0.0
-    one = float(cost.min()) if len(cost) else 0.0
-    model.thresholds = np.array([
-        best(lang == k, everyone, one) if (toxic[lang == k] == 1).any() else everyone for k in range(len(model.languages))
-    ])
+    everyone = best(errors.sum(axis=0), 0.0, 0.0)
+    model.thresholds = np.array([best(some, everyone, cost.min()) if some[1].any() else everyone for some in errors])
 
 
 def train_toxicity_model(
@@ -189,38 +231,42 @@ def train_toxicity_model(
     steps: int = 300,
 ) -> ToxicityModel:
     """Fit a model on about ``rows_per_class`` toxic and as many other texts,
-    drawn by a hash of their ids. Rows without a label are left out; a fifth of
-    the rest sets the thresholds. Without rows of both classes, the model
+    drawn by a hash of their ids, a fifth of them set aside. Languages are
+    learned from all labelled rows, and thresholds from all but the fitted ones.
+    Rows without a label are left out. Without rows of both classes, the model
     scores everything with the share of toxic rows."""
-    labelled = labelled.where(F.col(toxic_col).isin(0, 1))
-    sizes = {int(row[0]): row[1] for row in labelled.groupBy(toxic_col).count().collect()}
-    draw = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)) / float(1 << 30)
-    keep = F.lit(False)
-    for side, n in sizes.items():
-        keep = keep | ((F.col(toxic_col) == side) & (draw * n < rows_per_class))
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         words = WordRows()
         return pd.Series([words.of(text).astype("<u2").tobytes() for text in texts], dtype=object)
 
-    drawn = labelled.where(keep).select(
-        F.crc32(F.col(id_col).cast("string")).alias("order"), packed(text_col).alias("rows"),
-        F.col(toxic_col).cast("int").alias("toxic"), F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
+    key = F.col(id_col).cast("string")
+    labelled = saved(
+        labelled.where(F.col(toxic_col).isin(0, 1)).select(
+            F.crc32(key).alias("order"), packed(text_col).alias("rows"), F.col(toxic_col).cast("int").alias("toxic"),
+            F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
+            (F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)).alias("draw"),
+            (key.isNotNull() & (F.pmod(F.xxhash64(key, F.lit(1)), F.lit(5)) == 0)).alias("aside"),
+        ),
+        "toxicity_rows",
     )
-    rows = sorted((r["order"], bytes(r["rows"]), r["toxic"], r["lang"]) for r in drawn.toLocalIterator())
-    texts = [np.frombuffer(r[1], dtype="<u2").reshape(-1, 2) for r in rows]
+    sizes = {row[0]: row[1] for row in labelled.groupBy("toxic").count().collect()}
+    fitted = F.lit(False)
+    for side, n in sizes.items():
+        fitted = fitted | ((F.col("toxic") == side) & (F.col("draw") * n < rows_per_class) & ~F.col("aside"))
+    rows = sorted((r["order"], bytes(r["rows"]), r["toxic"]) for r in labelled.where(fitted).toLocalIterator())
+    texts = [_unpacked(r[1]) for r in rows]
     toxic = np.array([r[2] for r in rows], dtype=np.int64)
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
-    aside = np.arange(len(rows)) % 5 == 0
-    if len(set(toxic[~aside].tolist())) < 2:
+    if len(set(toxic.tolist())) < 2:
         model = _fit(texts[:1] * 2 or [np.zeros((1, 2), np.int64)] * 2, np.array([0, 1]), 0)
         model.weights[:] = 0
         model.offset = float(np.log((share + 1e-6) / (1 - share + 1e-6)))
         return model
-    model = _fit([t for t, a in zip(texts, aside) if not a], toxic[~aside], steps)
-    _learn_languages(model, texts, [r[3] for r in rows])
-    _calibrate(model, [t for t, a in zip(texts, aside) if a], toxic[aside], share)
+    model = _fit(texts, toxic, steps)
+    _learn_languages(model, labelled)
+    _calibrate(model, labelled.where(~fitted), share)
     return model
 
 

@@ -148,6 +148,26 @@ def test_toxicity_of_held_out_texts(spark):
     assert scores[100] == scores[101] < 0.5 <= scores[102]
 
 
+def test_a_rare_language_gets_a_threshold_from_all_its_rows(spark):
+    """Made-up texts; the rare language has another form of the invented insult."""
+    draw = random.Random(6)
+
+    def text(lang, toxic):
+        words = draw.choices(WORDS[lang].split(), k=20)
+        return " ".join(words + [{"en": "zonkhead", "de": "zonkhaupt"}[lang]] * toxic)
+
+    rows = [(i, text(lang, i % 2), i % 2, lang) for i in range(3000) for lang in [("en", "de")[i % 100 < 2]]]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+    model = toxicity.train_toxicity_model(labelled, rows_per_class=20, steps=60)
+    assert model.languages == ["de", "en"]
+    fresh = [(lang, i % 2, text(lang, i % 2)) for i in range(60) for lang in ("en", "de")]
+    read = toxicity.WordRows()
+    assert all(model.languages[model.language(read.of(t))] == lang for lang, _, t in fresh)
+    for lang in ("en", "de"):
+        right = [(model.score(read.of(t)) >= 0.5) == bool(toxic) for of, toxic, t in fresh if of == lang]
+        assert sum(right) >= 0.9 * len(right)
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0, 0]])
 def test_toxicity_without_both_classes(spark, labels):
     rows = spark.createDataFrame([(i, "a b", x, "en") for i, x in enumerate(labels)], "doc_id long, text string, toxic int, lang string")
