@@ -138,10 +138,12 @@ def near_copies(
 def one_of_each(
     docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with only one document of each group of near copies: the one
-    with the smallest id."""
-    dropped = (
-        near_copies(docs, shingle, distance, id_col, text_col)
-        .where(F.col(id_col) != F.col("component_id")).select(id_col)
-    )
-    return docs.join(dropped, id_col, "left_anti")
+    """``docs`` with only one row of each group of near copies: the one with the
+    smallest id. Ids may repeat or be null: of rows with the same id one is
+    taken, and one without an id only if no other has any."""
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "near_copies_rows")
+    groups = near_copies(rows, shingle, distance, "_row", text_col).select("_row", "component_id")
+    ids = rows.select("_row", F.col(id_col).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "_row"))
+    kept = groups.join(ids, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")

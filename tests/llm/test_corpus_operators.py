@@ -69,6 +69,13 @@ def test_near_copies_equal_comparing_all_pairs(spark):
     assert near_copies.near_copies(docs.where("false")).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_its_id(spark):
+    one, two, three, four = (" ".join(words(50, f"text{i}", 10_000)) for i in range(4))
+    rows = [(1, one), (1, one), (5, one), (None, one), (None, two), (None, two), (5, three), (7, four), (7, four.upper())]
+    kept = near_copies.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"].lower(), r["doc_id"]) for r in kept) == sorted([(one, 1), (two, None), (three, 5), (four, 7)])
+
+
 def test_links_connect_all_fingerprints_within_the_distance(spark):
     draw = random.Random(9)
     values = set()
