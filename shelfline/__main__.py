@@ -17,7 +17,6 @@ import datetime as dt
 import inspect
 
 from shelfline.plans import jobs
-from shelfline.schemas import today
 from shelfline.session import build_session
 
 
@@ -45,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
-    jobs.RULES = dataclasses.replace(jobs.RULES, as_of=args.run_day or today())
+    jobs.RULES = dataclasses.replace(jobs.RULES, as_of=args.run_day)
     spark = build_session(app_name=f"shelfline-{args.job}", master=args.master)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:

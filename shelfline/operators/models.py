@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import weekday_number
 from shelfline.functions.money import cents
-from shelfline.schemas import WIDE_COLUMNS, today
+from shelfline.schemas import WIDE_COLUMNS
 
 # --- repeatable stratified sample -------------------------------------------
 
@@ -127,6 +127,8 @@ FORECAST_SCHEMA = "region string, sale_date date, forecast_revenue double"
 
 def _fit_region(horizon: int, half_life: int):
     def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        # Sums in floating point depend on the order of the days.
+        pdf = pdf.sort_values("t")
         t = pdf["t"].to_numpy(dtype=float)
         last_t, last_day = t.max(), pdf["day"].max()
 
@@ -154,7 +156,8 @@ def daily_revenue_forecast(
     days later.  Sales dated after the run day ``as_of`` (today if not given)
     are treated as clock errors and left out; days without sales count as 0.
     """
-    dated = wide.where(F.col("sale_date").cast("date") <= F.lit((as_of or today()).date()))
+    run_day = F.lit(as_of.date()) if as_of else F.current_date()
+    dated = wide.where(F.col("sale_date").cast("date") <= run_day)
     daily = dated.groupBy("region", F.col("sale_date").cast("date").alias("sale_date")).agg(
         (F.coalesce(F.sum(cents(F.col("total_revenue"))), F.lit(0)) / 100).alias("revenue")
     )

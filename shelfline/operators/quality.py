@@ -17,6 +17,8 @@ from shelfline.schemas import SALE_COLUMNS, Rules
 
 
 def as_of_literal(rules: Rules) -> Column:
+    if rules.as_of is None:
+        return F.current_date().cast("timestamp_ntz")
     return F.lit(rules.as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 

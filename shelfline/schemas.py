@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The six columns that make up one sale record as the load reads it.
 SALE_COLUMNS = ["sale_id", "store_id", "product_id", "quantity", "sale_date", "amount"]
@@ -47,9 +47,8 @@ CSV_NULL_TOKENS = [
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-def today() -> dt.datetime:
-    """Midnight at which the current day began, in UTC."""
-    return dt.datetime.now(dt.timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0, tzinfo=None)
+# Text that counts as a number; a cast alone would also take 12d or 0x1p3.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 @dataclass(frozen=True)
@@ -59,11 +58,12 @@ class Rules:
     min_quantity: quantities below it are set to 0.
     max_amount:   till amounts above it are flagged as outliers.
     max_quantity: quantities above it are flagged as implausible.
-    as_of:        midnight starting the run day (today if not given); later sale
-                  dates are "future".
+    as_of:        midnight starting the run day; later sale dates are "future".
+                  If not given, it is the current day of each run, and a stream
+                  follows the calendar.
     """
 
     min_quantity: float = 0
     max_amount: float = 500_000
     max_quantity: float = 10_000
-    as_of: dt.datetime = field(default_factory=today)
+    as_of: dt.datetime | None = None

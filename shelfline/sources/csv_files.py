@@ -4,7 +4,7 @@ Files are read with a header, by column name, every field as text first:
 a doubled quote inside a quoted field is one quote, line ends may be LF or
 CRLF, and an empty field or one of the configured missing-value tokens is
 null.  The required columns are then cast to their declared types (a number
-column holding other text fails the read, under ANSI casts); extra columns
+column that holds anything but decimal numbers fails the read); extra columns
 pass through as text after them.  A short row is padded with nulls; a row
 with more fields than the header fails the read when it is reached.  Records
 never span lines unless ``multi_line`` is set, so large files still split
@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.schemas import CSV_NULL_TOKENS
+from shelfline.schemas import CSV_NULL_TOKENS, NUMBER_PATTERN
 from shelfline.sources.errors import InputEmpty, InputMalformed, InputMissing
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -85,12 +85,17 @@ def read_csv(
         col = F.col(f"`{c}`")
         return F.when(col.isin(tokens) | (col == ""), F.lit(None).cast("string")).otherwise(col)
 
+    def typed(c: str, t: str):
+        text = cleaned(c)
+        if t == "timestamp_ntz":
+            return F.to_timestamp_ntz(text, F.lit(TIMESTAMP_TEXT))
+        if t == "double":
+            no_number = F.raise_error(F.concat(F.lit(f"column {c} of {path} holds a value that is no number: "), text))
+            return F.when(text.isNull() | text.rlike(NUMBER_PATTERN), text.cast(t)).otherwise(no_number)
+        return text.cast(t)
+
     extras = [c for c in raw.columns if c not in types]
-    typed = [
-        (F.to_timestamp_ntz(cleaned(c), F.lit(TIMESTAMP_TEXT)) if t == "timestamp_ntz" else cleaned(c).cast(t)).alias(c)
-        for c, t in types.items()
-    ]
-    return raw.select(*typed, *[cleaned(c).alias(c) for c in extras])
+    return raw.select(*[typed(c, t).alias(c) for c, t in types.items()], *[cleaned(c).alias(c) for c in extras])
 
 
 CHECK_SCHEMA = "source string, status string, rows bigint, malformed_rows bigint"

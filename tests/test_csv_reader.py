@@ -42,12 +42,19 @@ def test_missing_required_column_fails(spark, tmp_path):
         read_csv(spark, write(tmp_path / "r.csv", "product_id,product_name,category\nP1,a,b\n"), PRODUCT_TYPES)
 
 
-def test_non_numeric_text_in_a_number_column_fails(spark, tmp_path):
-    df = read_csv(spark, write(tmp_path / "s.csv", "product_id,product_name,category,price\nP1,a,b,twelve\n"), PRODUCT_TYPES)
-    with pytest.raises(Exception):
+@pytest.mark.parametrize("text", ["twelve", "12d", "0x1p3", "1f", "1,5"])
+def test_non_numeric_text_in_a_number_column_fails(spark, tmp_path, text):
+    df = read_csv(spark, write(tmp_path / "s.csv", f'product_id,product_name,category,price\nP1,a,b,"{text}"\n'), PRODUCT_TYPES)
+    with pytest.raises(Exception, match="no number"):
         df.collect()
 
 
+def test_decimal_numbers_are_read(spark, tmp_path):
+    text = "product_id,product_name,category,price\nP1,a,b,12\nP2,a,b,-0.5\nP3,a,b,1.5E3\nP4,a,b,.25\nP5,a,b,NA\n"
+    got = [r.price for r in read_csv(spark, write(tmp_path / "n.csv", text), PRODUCT_TYPES).orderBy("product_id").collect()]
+    assert got == [12.0, -0.5, 1500.0, 0.25, None]
+
+
 def test_round_trip_of_the_feed(spark, small_dir, tmp_path):
     feed = spark.read.parquet(f"{small_dir}/sales_feed.parquet")
     write_csv(feed, str(tmp_path / "feed"))
