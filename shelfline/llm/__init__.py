@@ -2,7 +2,8 @@
 
 Each module holds one operator on DataFrames of documents: language
 identification, personal data, URL rules, sharding, toxicity, benchmark
-overlap, near and exact copies, source mixing and language-model scores.
+overlap, near and exact copies, source mixing, language-model scores, dataset
+manifests, nearest vectors and repetitions within a text.
 ``jobs`` runs each of them over a folder of tables.
 
 Conventions shared by all of them: a null text counts as empty; ids may be of

@@ -16,6 +16,7 @@ from shelfline.llm import (
     language,
     mixture,
     near_copies,
+    neighbours,
     personal,
     scoring,
     shards,
@@ -151,3 +152,9 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays, white space aside."""
     found = exact_copies.exact_copies(spark, f"{data_dir}/documents.parquet")
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest others of every fiftieth vector of ``embeddings``."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.find_nearest(vectors.where("vec_id % 50 = 0"), neighbours.build_forest(vectors))
