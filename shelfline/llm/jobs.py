@@ -98,12 +98,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document, learned from four fifths of ``labels``."""
-    docs = _documents(spark, data_dir).withColumn("held_out", in_fold("doc_id", 5, 0))
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train_toxicity_model(docs.where("NOT held_out").join(labels, "doc_id"))
-    return toxicity.score_toxicity(docs, model, out="score").select(
-        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
-    )
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    _, scored = toxicity.learn_and_score(_documents(spark, data_dir), labels, held_out=in_fold("doc_id", 5, 0))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

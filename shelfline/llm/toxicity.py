@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.staging import saved
@@ -154,25 +154,22 @@ def _fit(texts: list[np.ndarray], toxic: np.ndarray, steps: int, seed: int = 3)
     return model
 
 
-def _unpacked(rows: bytes) -> np.ndarray:
-    return np.frombuffer(rows, dtype="<u2").reshape(-1, 2)
-
-
-def _learn_languages(model: ToxicityModel, labelled: DataFrame) -> None:
-    """How much each word speaks for each language, from counts of all texts.
-    Languages with few texts are taken to be like all together where they say
-    nothing else."""
+def _learn_languages(model: ToxicityModel, docs: DataFrame) -> None:
+    """How much each word speaks for each language, from counts of all ``docs``
+    (``text``, ``lang``). Languages with few texts are taken to be like all
+    together where they say nothing else."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = WordRows()
         holds: defaultdict[str, np.ndarray] = defaultdict(lambda: np.zeros(ROWS, np.int64))
         for batch in batches:
-            for rows, lang in zip(batch["rows"], batch["lang"]):
-                holds[lang][np.unique(_unpacked(rows)[:, 0])] += 1
+            for text, lang in zip(batch["text"], batch["lang"]):
+                holds[lang][np.unique(words.of(text)[:, 0])] += 1
         for lang, n in holds.items():
             seen = np.flatnonzero(n)
             yield pd.DataFrame({"lang": lang, "row": seen, "n": n[seen]})
 
-    counts = labelled.select("rows", "lang").mapInPandas(count, "lang string, row int, n long")
+    counts = docs.mapInPandas(count, "lang string, row int, n long")
     table = counts.groupBy("lang", "row").agg(F.sum("n").alias("n")).toPandas()
     model.languages = sorted(set(table["lang"]))
     holds = np.zeros((ROWS, len(model.languages)))
@@ -185,20 +182,10 @@ def _learn_languages(model: ToxicityModel, labelled: DataFrame) -> None:
 
 def _calibrate(model: ToxicityModel, unseen: DataFrame, share: float) -> None:
     """Set each language's threshold to the log-odds with the fewest errors, at
-    the true share of toxic texts, on all rows not trained on. Ties go to the
-    middle; one error's worth of pull keeps thresholds near the common one."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [_unpacked(rows) for rows in batch["rows"]]
-            odds = np.array([model.log_odds(rows) for rows in texts])
-            yield pd.DataFrame({
-                "language": np.array([model.language(rows) for rows in texts], dtype=np.int32), "toxic": batch["toxic"],
-                "step": np.floor((np.clip(odds, -MOST, MOST) + MOST) * STEPS).astype(np.int32),
-            })
-
-    counts = unseen.select("rows", "toxic").mapInPandas(count, "language int, toxic int, step int")
-    table = counts.groupBy("language", "toxic", "step").count().toPandas()
+    the true share of toxic texts, on all judged rows not trained on. Ties go to
+    the middle; one error's worth of pull keeps thresholds near the common one."""
+    step = F.floor((F.greatest(F.least("odds", F.lit(MOST)), F.lit(-MOST)) + MOST) * STEPS).cast("int")
+    table = unseen.groupBy("language", "toxic", step.alias("step")).count().toPandas()
     errors = np.zeros((len(model.languages), 2, 2 * MOST * STEPS + 1))
     errors[table["language"], table["toxic"], table["step"]] = table["count"]
     sizes = errors.sum(axis=(0, 2))
@@ -221,53 +208,81 @@ def _calibrate(model: ToxicityModel, unseen: DataFrame, share: float) -> None:
     model.thresholds = np.array([best(some, everyone, cost.min()) if some[1].any() else everyone for some in errors])
 
 
-def train_toxicity_model(
-    labelled: DataFrame,
+def _judged(docs: DataFrame, model: ToxicityModel, text: Column) -> DataFrame:
+    """``docs`` with the ``odds`` of each whole text and the number of its ``language``."""
+
+    @F.pandas_udf("odds double, language int")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        words = WordRows()
+        rows = (words.of(text) for text in texts)
+        return pd.DataFrame([(model.log_odds(r), model.language(r)) for r in rows], columns=["odds", "language"])
+
+    return docs.withColumn("_judged", judge(text)).select(*docs.columns, "_judged.*")
+
+
+def learn_and_score(
+    docs: DataFrame,
+    labels: DataFrame,
     text_col: str = "text",
     toxic_col: str = "toxic",
     lang_col: str = "lang",
     id_col: str = "doc_id",
+    held_out: Column | None = None,
     rows_per_class: int = 2000,
     steps: int = 300,
-) -> ToxicityModel:
-    """Fit a model on about ``rows_per_class`` toxic and as many other texts,
-    drawn by a hash of their ids, a fifth of them set aside. Languages are
-    learned from all labelled rows, and thresholds from all but the fitted ones.
-    Rows without a label are left out. Without rows of both classes, the model
-    scores everything with the share of toxic rows."""
-
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        words = WordRows()
-        return pd.Series([words.of(text).astype("<u2").tobytes() for text in texts], dtype=object)
-
+) -> tuple[ToxicityModel, DataFrame]:
+    """A model learned from ``docs`` and their ``labels`` (0 or 1 by id), and the
+    ``score`` of every row of ``docs`` by its id (with ``held_out``, if given).
+
+    The network is fitted to the texts of up to ``rows_per_class`` labels of each
+    class, drawn by a hash of their ids; a fifth of all labels is never drawn.
+    Languages are learned from all documents, and thresholds from all labels but
+    those fitted to. Nothing is learned from documents that are ``held_out``.
+    Texts are never shuffled: each is judged where it is read, and the labels
+    are joined with the narrow table of what came out.
+
+    Rows without an id or a label are scored but not learned from. Without
+    labels of both classes, everything gets the share of toxic labels.
+    """
+    held = F.lit(False) if held_out is None else held_out
     key = F.col(id_col).cast("string")
-    labelled = saved(
-        labelled.where(F.col(toxic_col).isin(0, 1)).select(
-            F.crc32(key).alias("order"), packed(text_col).alias("rows"), F.col(toxic_col).cast("int").alias("toxic"),
-            F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
-            (F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)).alias("draw"),
-            (key.isNotNull() & (F.pmod(F.xxhash64(key, F.lit(1)), F.lit(5)) == 0)).alias("aside"),
-        ),
-        "toxicity_rows",
+    docs = docs.select(
+        F.col(id_col), key.alias("_id"), F.col(text_col).alias("text"), held.alias("held_out"),
+        F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
+    )
+    labels = (
+        labels.where(F.col(toxic_col).isin(0, 1) & F.col(id_col).isNotNull())
+        .groupBy(key.alias("_id")).agg(F.max(toxic_col).cast("int").alias("toxic"))
+        .select("*", F.xxhash64("_id").alias("_draw"), (F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(5)) == 0).alias("_aside"))
     )
-    sizes = {row[0]: row[1] for row in labelled.groupBy("toxic").count().collect()}
-    fitted = F.lit(False)
-    for side, n in sizes.items():
-        fitted = fitted | ((F.col("toxic") == side) & (F.col("draw") * n < rows_per_class) & ~F.col("aside"))
-    rows = sorted((r["order"], bytes(r["rows"]), r["toxic"]) for r in labelled.where(fitted).toLocalIterator())
-    texts = [_unpacked(r[1]) for r in rows]
-    toxic = np.array([r[2] for r in rows], dtype=np.int64)
+    learned = docs.where("NOT held_out")
+    labels = saved(labels.join(learned.select("_id").distinct(), "_id", "left_semi"), "toxicity_labels")
+    sizes = {row[0]: row[1] for row in labels.groupBy("toxic").count().collect()}
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
+    drawn = [labels.where((F.col("toxic") == side) & ~F.col("_aside")).orderBy("_draw", "_id").limit(rows_per_class) for side in (0, 1)]
+    drawn = saved(drawn[0].unionByName(drawn[1]), "toxicity_sample")
+
+    # The sample has at most twice ``rows_per_class`` rows; so has what is fetched
+    # of it, even where ids repeat.
+    texts = learned.join(F.broadcast(drawn), "_id").select(F.crc32("_id").alias("order"), "text", "toxic")
+    rows = texts.orderBy("order", F.xxhash64("text")).limit(2 * rows_per_class).collect()
+    words = WordRows()
+    toxic = np.array([r["toxic"] for r in rows], dtype=np.int64)
     if len(set(toxic.tolist())) < 2:
-        model = _fit(texts[:1] * 2 or [np.zeros((1, 2), np.int64)] * 2, np.array([0, 1]), 0)
+        model = _fit([np.zeros((1, 2), np.int64)] * 2, np.array([0, 1]), 0)
         model.weights[:] = 0
         model.offset = float(np.log((share + 1e-6) / (1 - share + 1e-6)))
-        return model
-    model = _fit(texts, toxic, steps)
-    _learn_languages(model, labelled)
-    _calibrate(model, labelled.where(~fitted), share)
-    return model
+    else:
+        model = _fit([words.of(r["text"]) for r in rows], toxic, steps)
+        _learn_languages(model, learned.select("text", "lang"))
+    judged = saved(_judged(docs, model, F.col("text")).drop("text", "lang"), "toxicity_judged")
+    if len(model.languages) > 1 or model.weights.any():
+        unseen = labels.join(drawn.select("_id"), "_id", "left_anti")
+        _calibrate(model, judged.where("NOT held_out").join(unseen, "_id"), share)
+    thresholds = F.array(*[F.lit(float(t)) for t in model.thresholds])
+    odds = F.col("odds") - F.get(thresholds, F.col("language"))
+    score = 1 / (1 + F.exp(-F.greatest(F.least(odds, F.lit(30.0)), F.lit(-30.0))))
+    return model, judged.select(id_col, *(["held_out"] if held_out is not None else []), score.alias("score"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out: str = "toxicity") -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.llm import language, personal, toxicity, url_rules
 
@@ -139,8 +140,12 @@ def test_toxicity_of_held_out_texts(spark):
         return " ".join(words)
 
     rows = [(i, text(i % 2), i % 2, "en") for i in range(300)] + [(900, None, 0, None), (901, "the", None, "en")]
+    # The labels' column is also one of the documents, and says nothing there.
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
-    model = toxicity.train_toxicity_model(labelled, steps=150)
+    model, scored = toxicity.learn_and_score(labelled.withColumn("toxic", F.lit(1)), labelled.select("doc_id", "toxic"), steps=150)
+    read = toxicity.WordRows()
+    own = {r.doc_id: r.score for r in scored.collect()}
+    assert own == {i: pytest.approx(model.score(read.of(t)), abs=1e-9) for i, t, _, _ in rows}
     fresh = [text(i % 2) for i in range(100)] + [None, "", "the " * 100_000 + "zonkhead"]
     scores = [r[0] for r in toxicity.score_toxicity(docs(spark, fresh), model).select("toxicity").collect()]
     assert all(0 <= s <= 1 for s in scores)
@@ -158,7 +163,7 @@ def test_a_rare_language_gets_a_threshold_from_all_its_rows(spark):
 
     rows = [(i, text(lang, i % 2), i % 2, lang) for i in range(3000) for lang in [("en", "de")[i % 100 < 2]]]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
-    model = toxicity.train_toxicity_model(labelled, rows_per_class=20, steps=60)
+    model, _ = toxicity.learn_and_score(labelled, labelled, rows_per_class=20, steps=60)
     assert model.languages == ["de", "en"]
     fresh = [(lang, i % 2, text(lang, i % 2)) for i in range(60) for lang in ("en", "de")]
     read = toxicity.WordRows()
@@ -171,5 +176,17 @@ def test_a_rare_language_gets_a_threshold_from_all_its_rows(spark):
 @pytest.mark.parametrize("labels", [[], [0, 0, 0]])
 def test_toxicity_without_both_classes(spark, labels):
     rows = spark.createDataFrame([(i, "a b", x, "en") for i, x in enumerate(labels)], "doc_id long, text string, toxic int, lang string")
-    model = toxicity.train_toxicity_model(rows)
+    model, scored = toxicity.learn_and_score(rows, rows)
     assert 0 <= model.score(toxicity.WordRows().of("a")) < 0.5
+    assert scored.count() == len(labels)
+
+
+def test_repeated_and_missing_ids_do_not_enlarge_the_sample(spark, monkeypatch):
+    """Made-up texts of which most share an id or have none."""
+    rows = [(1, f"zonk {i}", 1, "en") for i in range(500)] + [(None, "a b", 0, "en")] * 500 + [(i, "a b", 0, "en") for i in range(2, 9)]
+    docs_table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+    fitted = []
+    fit = toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda texts, *rest: fitted.append(len(texts)) or fit(texts, *rest))
+    _, scored = toxicity.learn_and_score(docs_table, docs_table, rows_per_class=10, steps=5)
+    assert scored.count() == len(rows) and fitted[0] <= 20
