@@ -401,6 +401,19 @@ def nightly_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.run_nightly(spark, InputPaths.in_folder(data_dir, "csv"), target, RULES, "csv").wide
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load into one folder at the end of each quarter and report on every run."""
+    history = nightly.load_quarters(spark, inputs(spark, data_dir), new_run_dir(spark, "load_history"))
+    return history.select(
+        "as_of", "rows_in", "duplicates_removed", "nulls_dropped", "rows_out", "warning_count", "status", "total_revenue"
+    )
+
+
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load recorded in a folder that nightly loads save to, newest first."""
+    return nightly.run_history(spark, data_dir).orderBy(F.desc("started_at"))
+
+
 def delivered_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly load from the delivered files' text and return the saved wide table."""
     paths, star = _paths(data_dir), inputs(spark, data_dir)

@@ -13,19 +13,28 @@ retried, and a failure in the joins does not redo it.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.money import revenue_sum
 from shelfline.operators import clean, enrich, feeds, profile, quality, reports
 from shelfline.schemas import PRODUCT_TYPES, SALE_COLUMNS, SALES_TYPES, STORE_TYPES, Rules
+from shelfline.sources import fs
 from shelfline.sources.csv_files import check_csv_inputs
 from shelfline.sources.errors import InputEmpty, InputMalformed, InputMissing
 from shelfline.sources.table_store import Snapshots, new_attempt_id
 from shelfline.sources.tables import InputPaths, Star, load_star
 
 RUN_REPORT_MARKER = "run_report"
+REPORT_SCHEMA = (
+    "rows_in long, duplicates_removed long, nulls_dropped long, rows_out long, warning_count int, status string"
+)
+HISTORY_SCHEMA = f"run string, as_of date, started_at timestamp_ntz, seconds double, {REPORT_SCHEMA}, total_revenue double, error string"
 
 
 def _one_row(*frames: DataFrame) -> DataFrame:
@@ -130,18 +139,14 @@ def save_nightly(spark: SparkSession, star: Star, target: str, rules: Rules = Ru
     snap = snapshots.new_version()
 
     inputs = {"sales": star.sales.select(SALE_COLUMNS), "stores": star.stores, "products": star.products}
-    # One pass over each input counts its rows, its gaps and what breaks a rule.
+    # One pass over each input counts its rows, its gaps and what breaks a rule;
+    # profiles of the inputs are read from these counts (``saved_profile``).
     broken = {"sales": quality.sales_rule_counts(rules), "products": quality.product_rule_counts()}
     counts = {}
     for name, df in inputs.items():
         df.agg(*profile.gap_counts(df), *broken.get(name, [])).write.parquet(f"{snap}/counts/{name}")
         counts[name] = spark.read.parquet(f"{snap}/counts/{name}")
-    profile.shape_from(inputs, counts).write.parquet(f"{snap}/table_shape")
-    profile.gaps_from(inputs, counts).write.parquet(f"{snap}/null_profile")
-
     rule_rows = quality.rules_from(counts["sales"], counts["products"])
-    rule_rows.write.parquet(f"{snap}/rule_counts")
-    rule_rows = spark.read.parquet(f"{snap}/rule_counts")
     warnings = rule_rows.where(F.col("violations") > 0)
 
     clean.dedup_sales(star.sales, rules).write.parquet(f"{snap}/unique_records")
@@ -165,6 +170,73 @@ def save_nightly(spark: SparkSession, star: Star, target: str, rules: Rules = Ru
     )
 
 
+@dataclass(frozen=True)
+class SavedProfile:
+    table_shape: DataFrame
+    null_profile: DataFrame
+    rule_counts: DataFrame
+
+
+def saved_profile(spark: SparkSession, target: str) -> SavedProfile:
+    """Size, gaps and rule violations of the inputs of the newest nightly load."""
+    snapshots = Snapshots(spark, target, marker=RUN_REPORT_MARKER)
+    columns = {"sales": SALE_COLUMNS, "stores": list(STORE_TYPES), "products": list(PRODUCT_TYPES)}
+    inputs = {name: spark.createDataFrame([], ", ".join(f"{c} string" for c in own)) for name, own in columns.items()}
+    counts = {name: snapshots.read(f"counts/{name}") for name in inputs}
+    return SavedProfile(
+        profile.shape_from(inputs, counts), profile.gaps_from(inputs, counts), quality.rules_from(counts["sales"], counts["products"])
+    )
+
+
+def recorded(spark: SparkSession, target: str, rules: Rules, load: Callable[[], NightlyRun]) -> NightlyRun:
+    """Run ``load``, which saves into ``target``, and add a record of it to the
+    history there: when it started, how long it took, its run report and the
+    revenue of the saved table.
+
+    A load that fails is recorded with its error, which is then raised again;
+    the table saved before stays the current one. Records are only ever added.
+    """
+    started, clock = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), time.monotonic()
+    as_of = spark.range(1).select(quality.as_of_literal(rules).cast("date")).first()[0]
+
+    def record(run: str | None, report: tuple, revenue: float | None, error: str | None) -> None:
+        row = (run, as_of, started, time.monotonic() - clock, *report, revenue, error)
+        spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/history")
+
+    try:
+        run = load()
+    except Exception as error:
+        record(None, (None, None, None, None, None, "FAILED"), None, f"{type(error).__name__}: {error}")
+        raise
+    revenue = run.wide.agg(revenue_sum(F.col("total_revenue"))).first()[0]
+    record(run.snapshot.rsplit("/", 1)[-1], tuple(run.run_report.first()), revenue, None)
+    return run
+
+
+def run_history(spark: SparkSession, target: str) -> DataFrame:
+    """One row for every recorded load into ``target``; see ``recorded``."""
+    if not fs.exists(spark, f"{target}/history"):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{target}/history")
+
+
+def load_quarters(spark: SparkSession, star: Star, target: str) -> DataFrame:
+    """Run the nightly load into ``target`` as of the end of each calendar quarter
+    in which sales arrived, over what had arrived by then; returns the history.
+
+    ``target`` ends with the table of all sales. Run again, it adds only the
+    quarters that have no successful record yet.
+    """
+    ends = star.sales.select(F.add_months(F.date_trunc("quarter", "received_at"), 3).alias("as_of")).distinct()
+    done = run_history(spark, target).where("error IS NULL").select("as_of")
+    for row in ends.join(done, "as_of", "left_anti").orderBy("as_of").collect():
+        day = dt.datetime.combine(row.as_of, dt.time())
+        arrived = star.sales.where(F.col("received_at") < F.lit(str(day)).cast("timestamp_ntz"))
+        rules = Rules(as_of=day)
+        recorded(spark, target, rules, lambda: save_nightly(spark, Star(arrived, star.stores, star.products), target, rules))
+    return run_history(spark, target)
+
+
 def saved_wide_table(spark: SparkSession, target: str) -> DataFrame:
     """The wide table of the newest committed nightly snapshot."""
     return Snapshots(spark, target, marker=RUN_REPORT_MARKER).read("wide")
