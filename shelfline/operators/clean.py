@@ -23,8 +23,9 @@ def missing_number(c):
     return c.isNull() | F.isnan(c)
 
 
-def normalize_records(sales: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The six sale columns with quantity clamped and sale_date read as a timestamp."""
+def normalize_records(sales: DataFrame, rules: Rules = Rules(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """The six sale columns with quantity clamped and sale_date read as a
+    timestamp, and the columns to ``keep``."""
     return sales.select(
         "sale_id",
         "store_id",
@@ -32,6 +33,7 @@ def normalize_records(sales: DataFrame, rules: Rules = Rules()) -> DataFrame:
         clamped_quantity(F.col("quantity"), rules).alias("quantity"),
         parse_sale_ts(F.col("sale_date")).alias("sale_date"),
         "amount",
+        *keep,
     )
 
 
@@ -66,7 +68,7 @@ def drop_null_amount(records: DataFrame) -> DataFrame:
     return records.where(~missing_number(F.col("amount")))
 
 
-def cast_types(records: DataFrame) -> DataFrame:
+def cast_types(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Whole-unit quantity (truncated toward zero), double amount, timestamp date."""
     return records.select(
         "sale_id",
@@ -75,12 +77,13 @@ def cast_types(records: DataFrame) -> DataFrame:
         F.col("quantity").cast("long").alias("quantity"),
         F.col("sale_date").cast("timestamp_ntz").alias("sale_date"),
         F.col("amount").cast("double").alias("amount"),
+        *keep,
     )
 
 
-def finish_records(unique_records: DataFrame) -> DataFrame:
+def finish_records(unique_records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fill, drop and cast de-duplicated records."""
-    return cast_types(drop_null_amount(fill_null_quantity(unique_records)))
+    return cast_types(drop_null_amount(fill_null_quantity(unique_records)), keep)
 
 
 def clean_sales(sales: DataFrame, rules: Rules = Rules()) -> DataFrame:

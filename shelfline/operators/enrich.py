@@ -53,19 +53,21 @@ def add_line_revenue(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn("total_revenue", line_revenue(F.col("quantity"), F.col("price")))
 
 
-def to_wide(enriched_with_revenue: DataFrame) -> DataFrame:
-    """The published 13-column layout, with sale_date kept as a calendar day."""
-    return enriched_with_revenue.withColumn("sale_date", F.col("sale_date").cast("date")).select(WIDE_COLUMNS)
+def to_wide(enriched_with_revenue: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The published 13-column layout, with sale_date kept as a calendar day, and
+    the columns to ``keep``."""
+    return enriched_with_revenue.withColumn("sale_date", F.col("sale_date").cast("date")).select(*WIDE_COLUMNS, *keep)
 
 
 def enrich(
     clean: DataFrame,
     stores: DataFrame,
     products: DataFrame,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Cleaned sales to the wide revenue table."""
     joined = join_products(join_stores(clean, stores), products)
-    return to_wide(add_line_revenue(joined))
+    return to_wide(add_line_revenue(joined), keep)
 
 
 def build_fact(

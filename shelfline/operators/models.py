@@ -1,27 +1,36 @@
-"""Learned views of the sales: store segments, region forecasts, amount
-anomalies and a repeatable sample.
+"""Learned views of the sales: store segments, revenue forecasts, lasting
+shifts of revenue, amount anomalies and a repeatable sample.
 
 Features and statistics are computed with Spark aggregates; models train on
 the aggregated rows (one per store, or one per region and day).  The only
-Python step is the per-region forecast fit, whose input is bounded by the
-number of calendar days, not by the number of sales.
+Python steps are the forecast fit and the search for shifts, whose input for
+each region or store is bounded by the number of calendar days, not by the
+number of sales.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import heapq
+import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import weekday_number
 from shelfline.functions.money import cents
 from shelfline.schemas import WIDE_COLUMNS
 
+# Python functions of this module travel with the job, so that executors need
+# no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # --- repeatable stratified sample -------------------------------------------
 
 
@@ -122,10 +131,8 @@ def store_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
 # --- region forecast -------------------------------------------------------------
 
-FORECAST_SCHEMA = "region string, sale_date date, forecast_revenue double"
-
 
-def _fit_region(horizon: int, half_life: int):
+def _fit_group(keys: list[str], horizon: int, half_life: int):
     def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         # Sums in floating point depend on the order of the days.
         pdf = pdf.sort_values("t")
@@ -141,37 +148,141 @@ def _fit_region(horizon: int, half_life: int):
         coef, *_ = np.linalg.lstsq(x * weight[:, None], pdf["revenue"].to_numpy(dtype=float) * weight, rcond=None)
         days = [last_day + dt.timedelta(days=i) for i in range(1, horizon + 1)]
         ahead = design(last_t + np.arange(1.0, horizon + 1), np.array([d.isoweekday() for d in days]))
-        return pd.DataFrame({"region": key[0], "sale_date": days, "forecast_revenue": np.maximum(ahead @ coef, 0.0)})
+        return pd.DataFrame({**dict(zip(keys, key)), "sale_date": days, "forecast_revenue": np.maximum(ahead @ coef, 0.0)})
 
     return fit
 
 
 def daily_revenue_forecast(
-    wide: DataFrame, horizon: int = 28, half_life: int = 91, as_of: dt.datetime | None = None
+    wide: DataFrame, horizon: int = 28, half_life: int = 91, as_of: dt.datetime | None = None, keys: tuple[str, ...] = ("region",)
 ) -> DataFrame:
-    """Forecast each region's daily revenue for ``horizon`` days after the
-    last sale day, from a linear trend plus a weekday profile.
+    """Forecast the daily revenue of each region, or of each group of other text
+    ``keys``, for ``horizon`` days after the last sale day, from a linear trend
+    plus a weekday profile.
 
     The whole history counts; a day weighs half as much as one ``half_life``
     days later.  Sales dated after the run day ``as_of`` (today if not given)
     are treated as clock errors and left out; days without sales count as 0.
     """
+    keys = list(keys)
     run_day = F.lit(as_of.date()) if as_of else F.current_date()
     dated = wide.where(F.col("sale_date").cast("date") <= run_day)
-    daily = dated.groupBy("region", F.col("sale_date").cast("date").alias("sale_date")).agg(
+    daily = dated.groupBy(*keys, F.col("sale_date").cast("date").alias("sale_date")).agg(
         (F.coalesce(F.sum(cents(F.col("total_revenue"))), F.lit(0)) / 100).alias("revenue")
     )
     last = daily.agg(F.max("sale_date")).scalar()
-    spans = daily.groupBy("region").agg(F.min("sale_date").alias("lo"))
-    calendar = spans.select("region", F.explode(F.sequence("lo", last)).alias("sale_date"))
-    observed = daily.select(
-        F.col("region").alias("_r"), F.col("sale_date").alias("_d"), F.col("revenue").alias("_rev")
+    spans = daily.groupBy(*keys).agg(F.min("sale_date").alias("lo"))
+    calendar = spans.select(*keys, F.explode(F.sequence("lo", last)).alias("sale_date"))
+    observed = daily.select(*[F.col(c).alias(f"_{c}") for c in keys], F.col("sale_date").alias("_d"), F.col("revenue").alias("_rev"))
+    same = reduce(Column.__and__, [calendar[c].eqNullSafe(observed[f"_{c}"]) for c in keys])
+    series = calendar.join(observed, same & (calendar["sale_date"] == observed["_d"]), "left").select(
+        *keys, F.col("sale_date").alias("day"), F.coalesce(F.col("_rev"), F.lit(0.0)).alias("revenue")
     )
-    series = calendar.join(
-        observed, calendar["region"].eqNullSafe(observed["_r"]) & (calendar["sale_date"] == observed["_d"]), "left"
-    ).select("region", F.col("sale_date").alias("day"), F.coalesce(F.col("_rev"), F.lit(0.0)).alias("revenue"))
     series = series.withColumn("t", F.unix_date("day").cast("double")).withColumn("weekday", weekday_number(F.col("day")))
-    return series.groupBy("region").applyInPandas(_fit_region(horizon, half_life), FORECAST_SCHEMA)
+    schema = ", ".join(f"{c} string" for c in keys) + ", sale_date date, forecast_revenue double"
+    return series.groupBy(*keys).applyInPandas(_fit_group(keys, horizon, half_life), schema)
+
+
+def consistent_forecasts(store_forecasts: DataFrame, region_forecasts: DataFrame) -> DataFrame:
+    """One plan for stores, regions and the whole chain that adds up to the cent.
+
+    Both inputs come from ``daily_revenue_forecast``, by ``region`` and
+    ``store_id`` and by ``region``, and are best saved first. A region's own
+    history is steadier than that of its stores, so its forecast is shared out
+    among them in proportion to theirs; where all of these are 0, alike.
+    """
+    day = ["region", "sale_date"]
+    sums = store_forecasts.groupBy(*day).agg(F.sum("forecast_revenue").alias("_stores"), F.count(F.lit(1)).alias("_n"))
+    sums = sums.withColumnsRenamed({c: f"_{c}" for c in day})
+    regions = region_forecasts.select(*day, F.col("forecast_revenue").alias("_given")).join(
+        sums, F.col("region").eqNullSafe(F.col("_region")) & (F.col("sale_date") == F.col("_sale_date"))
+    ).select("_region", "_sale_date", "_given", "_stores", "_n")
+    share = F.when(F.col("_stores") > 0, F.col("forecast_revenue") / F.col("_stores")).otherwise(1 / F.col("_n"))
+    stores = store_forecasts.join(
+        regions, F.col("region").eqNullSafe(F.col("_region")) & (F.col("sale_date") == F.col("_sale_date"))
+    ).select("region", "store_id", "sale_date", F.rint(100 * F.col("_given") * share).cast("long").alias("_cents"))
+    none = F.lit(None).cast("string")
+    levels = {
+        "store": stores,
+        "region": stores.groupBy(*day).agg(F.sum("_cents").alias("_cents")).withColumn("store_id", none),
+        "total": stores.groupBy("sale_date").agg(F.sum("_cents").alias("_cents")).withColumn("store_id", none).withColumn("region", none),
+    }
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(level).alias("level"), "region", "store_id", "sale_date", (F.col("_cents") / 100).alias("forecast_revenue"))
+        for level, rows in levels.items()
+    ])
+
+
+# --- lasting shifts of a store's revenue -------------------------------------------
+
+
+def _stretch_costs(values: list[int], least: int) -> list[list[int]]:
+    """For each first day, and each day after the last one: the sum of absolute
+    differences from the median of the days between."""
+    costs = []
+    for first in range(len(values) - least + 1):
+        low, high, low_sum, high_sum, row = [], [], 0, 0, []
+        for value in values[first:]:
+            # The lower half, negated, and the upper half, each with its middle on top.
+            top = -heapq.heappushpop(low, -value)
+            heapq.heappush(high, top)
+            low_sum, high_sum = low_sum + value - top, high_sum + top
+            if len(high) > len(low) + 1:
+                top = heapq.heappop(high)
+                heapq.heappush(low, -top)
+                low_sum, high_sum = low_sum + top, high_sum - top
+            row.append(high_sum - low_sum - (high[0] if len(high) > len(low) else 0))
+        costs.append(row)
+    return costs
+
+
+def shift_days(values: list[int], least: int = 28, penalty: int = 6) -> list[int]:
+    """The days on which ``values`` move to a new level: the cut into stretches of
+    at least ``least`` days for which differences from each stretch's median,
+    plus ``penalty`` mean differences for every stretch, are smallest. Ties go to
+    fewer stretches, then to earlier shifts."""
+    n = len(values)
+    if n < 2 * least:
+        return []
+    costs = _stretch_costs(values, least)
+    fee = penalty * costs[0][-1]
+    # Best cut of the days from each one on, from the last day backwards. Whole
+    # numbers keep ties exact, so costs are counted in n-ths.
+    best: list[tuple[int, int, tuple[int, ...]] | None] = [None] * n + [(0, 0, ())]
+    for first in range(n - least, -1, -1):
+        ways = (
+            (n * costs[first][end - first - 1] + fee + best[end][0], 1 + best[end][1], ((end,) if end < n else ()) + best[end][2])
+            for end in range(first + least, n + 1) if best[end]
+        )
+        best[first] = min(ways)
+    return list(best[0][2])
+
+
+def revenue_shift_days(wide: DataFrame, first: dt.date, last: dt.date, least: int = 28) -> DataFrame:
+    """The days from ``first`` to ``last`` on which a store's usual daily revenue
+    moved to a lasting new level, with the medians before and after.
+
+    Days without sales count as 0. Sales are added up by store and day first, so
+    the search, one store at a time, sees one number a day.
+    """
+    within = wide.where(F.col("store_id").isNotNull() & F.col("sale_date").between(F.lit(first), F.lit(last)))
+    daily = within.groupBy("store_id", F.date_diff("sale_date", F.lit(first)).alias("day")).agg(
+        F.coalesce(F.sum(cents(F.col("total_revenue"))), F.lit(0)).alias("made")
+    )
+    n = (last - first).days + 1
+
+    def search(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        values = np.zeros(n, dtype=np.int64)
+        values[pdf["day"]] = pdf["made"]
+        shifts = shift_days(values.tolist(), least)
+        medians = [float(np.median(part)) / 100 for part in np.split(values, shifts)]
+        return pd.DataFrame({
+            "store_id": pd.Series([key[0]] * len(shifts), dtype=object),
+            "shift_date": pd.Series([first + dt.timedelta(days=d) for d in shifts], dtype=object),
+            "median_before": medians[:-1], "median_after": medians[1:],
+        })
+
+    return daily.groupBy("store_id").applyInPandas(search, "store_id string, shift_date date, median_before double, median_after double")
 
 
 # --- amount anomalies ------------------------------------------------------------

@@ -46,17 +46,38 @@ def assortment_gaps(wide: DataFrame, stores: DataFrame, products: DataFrame, bes
     Sales are counted by distinct sale id; lines of no units don't count, and
     neither do products missing from the product list.
     """
-    sold = wide.where("quantity <> 0 AND product_id IS NOT NULL")
-    sales = sold.where("region IS NOT NULL AND sale_id IS NOT NULL").select("region", "product_id", "sale_id").distinct()
+    return _range_gaps(wide.where("quantity <> 0"), stores, products, best, [])
+
+
+def assortment_gaps_by_season(
+    wide: DataFrame, stores: DataFrame, products: DataFrame, best: int = 50, as_of: dt.date | None = None
+) -> DataFrame:
+    """The ``best`` selling products of each region in each quarter that a store
+    there did not sell in that quarter. Undated sales and those dated after the
+    run day ``as_of`` (today if not given) don't count."""
+    run_day = F.lit(as_of) if as_of else F.current_date()
+    sold = wide.where((F.col("quantity") != 0) & (F.col("sale_date") <= run_day))
+    sold = sold.withColumn("quarter", F.trunc("sale_date", "quarter"))
+    return _range_gaps(sold, stores, products, best, ["quarter"])
+
+
+def _range_gaps(sold: DataFrame, stores: DataFrame, products: DataFrame, best: int, period: list[str]) -> DataFrame:
+    """Gaps of each store against the leaders of its region, within each ``period``."""
+    sold = sold.where("product_id IS NOT NULL")
+    sales = sold.where("region IS NOT NULL AND sale_id IS NOT NULL").select(*period, "region", "product_id", "sale_id").distinct()
     listed = products.select("product_id").distinct()
-    counts = sales.groupBy("region", "product_id").agg(F.count(F.lit(1)).alias("region_sales")).join(listed, "product_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("region_sales"), "product_id"))
+    counts = (
+        sales.groupBy(*period, "region", "product_id").agg(F.count(F.lit(1)).alias("region_sales"))
+        .join(listed, "product_id", "left_semi")
+    )
+    place = F.row_number().over(Window.partitionBy(*period, "region").orderBy(F.desc("region_sales"), "product_id"))
     leaders = counts.withColumn("region_rank", place).where(F.col("region_rank") <= best)
     in_region = stores.where("store_id IS NOT NULL").select("region", "store_id").distinct()
+    sold_there = [*period, "store_id", "product_id"]
     return (
         leaders.join(in_region, "region")
-        .join(sold.select("store_id", "product_id").distinct(), ["store_id", "product_id"], "left_anti")
-        .select("region", "store_id", "product_id", "region_rank", "region_sales")
+        .join(sold.select(*sold_there).distinct(), sold_there, "left_anti")
+        .select(*period, "region", "store_id", "product_id", "region_rank", "region_sales")
     )
 
 
@@ -88,3 +109,19 @@ SELECT DISTINCT l.region, s.store_id, l.product_id, l.region_rank, l.region_sale
 FROM leaders l JOIN store_list s ON s.region = l.region AND s.store_id IS NOT NULL
 WHERE NOT EXISTS (SELECT 1 FROM sold x WHERE x.store_id = s.store_id AND x.product_id = l.product_id)
 """
+ASSORTMENT_GAPS_BY_SEASON_SQL = WIDE_TABLE_CTES + """
+, sold AS (
+    SELECT *, CAST(date_trunc('quarter', sale_date) AS DATE) AS quarter FROM wide
+    WHERE quantity <> 0 AND sale_date <= DATE '2026-07-01'
+),
+leaders AS (
+    SELECT quarter, region, product_id, count(DISTINCT sale_id) AS region_sales,
+           CAST(row_number() OVER (PARTITION BY quarter, region ORDER BY count(DISTINCT sale_id) DESC, product_id) AS INTEGER) AS region_rank
+    FROM sold WHERE region IS NOT NULL AND product_id IN (SELECT product_id FROM product_list)
+    GROUP BY quarter, region, product_id
+    QUALIFY region_rank <= 50
+)
+SELECT DISTINCT l.quarter, l.region, s.store_id, l.product_id, l.region_rank, l.region_sales
+FROM leaders l JOIN store_list s ON s.region = l.region AND s.store_id IS NOT NULL
+WHERE NOT EXISTS (SELECT 1 FROM sold x WHERE x.store_id = s.store_id AND x.product_id = l.product_id AND x.quarter = l.quarter)
+"""

@@ -15,9 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import approx, clean, enrich, feeds, keys, models, pricing, profile, quality, reports, stores, trends
+from shelfline.operators import approx, baskets, clean, enrich, feeds, keys, models, pricing, profile, quality, reports, stores, trends
 from shelfline.operators.wide_sql import WIDE_TABLE_CTES
-from shelfline.plans import incremental, nightly
+from shelfline.plans import history, incremental, nightly, upkeep
 from shelfline.schemas import SALE_COLUMNS, Rules
 from shelfline.session import new_run_dir
 from shelfline.sources import catalog
@@ -36,6 +36,14 @@ from shelfline.sources.tables import (
 RULES = Rules(as_of=dt.datetime(2026, 7, 1))
 
 
+#: First and last day of the trading year that yearly reports cover.
+TRADING_YEAR = (dt.date(2025, 7, 1), dt.date(2026, 6, 30))
+
+
+def _run_day() -> dt.date | None:
+    return RULES.as_of and RULES.as_of.date()
+
+
 def inputs(spark: SparkSession, data_dir: str) -> Star:
     return load_star(spark, InputPaths.in_folder(data_dir))
 
@@ -333,6 +341,32 @@ def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.assortment_gaps(enrich.build_fact(star.sales, star.stores, star.products, RULES), star.stores, star.products)
 
 
+def assortment_gaps_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = inputs(spark, data_dir)
+    wide = enrich.build_fact(star.sales, star.stores, star.products, RULES)
+    return stores.assortment_gaps_by_season(wide, star.stores, star.products, as_of=_run_day())
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed revenue from the first to the second quarter of 2026."""
+    return pricing.revenue_change_drivers(dated_price_fact(spark, data_dir), dt.date(2026, 1, 1), dt.date(2026, 4, 1))
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sales reacted to prices in the trading year from July 2025."""
+    sales = clean.clean_sales(_sales(spark, data_dir), RULES)
+    return pricing.price_elasticity(sales, read_price_history(spark, _paths(data_dir)), *TRADING_YEAR)
+
+
+def products_sold_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_sold_together(wide_table(spark, data_dir), inputs(spark, data_dir).products)
+
+
+def unknown_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = inputs(spark, data_dir)
+    return keys.unknown_id_suggestions(clean.clean_sales(star.sales, RULES), star.stores, star.products)
+
+
 # --- approximate summaries -----------------------------------------------------
 
 def approx_distinct_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,8 +437,8 @@ def nightly_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load into one folder at the end of each quarter and report on every run."""
-    history = nightly.load_quarters(spark, inputs(spark, data_dir), new_run_dir(spark, "load_history"))
-    return history.select(
+    runs = nightly.load_quarters(spark, inputs(spark, data_dir), new_run_dir(spark, "load_history"))
+    return runs.select(
         "as_of", "rows_in", "duplicates_removed", "nulls_dropped", "rows_out", "warning_count", "status", "total_revenue"
     )
 
@@ -472,6 +506,17 @@ def sales_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.sales_version_upsert(spark, _sales(spark, data_dir), root, 128)
 
 
+def report_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the feed's files step by step and return the totals kept so."""
+    return upkeep.update_totals(spark, inputs(spark, data_dir), new_run_dir(spark, "report_upkeep"), rules=RULES)
+
+
+def sales_as_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the history of all sale versions and report from it for each month end."""
+    star, root = inputs(spark, data_dir), new_run_dir(spark, "sales_as_known_on")
+    return history.monthly_sales_as_known(history.save_sale_history(star.sales, f"{root}/history"), star.stores, star.products, RULES)
+
+
 # Reference SQL (DuckDB dialect) for the saved-table query above.
 SAVED_TABLE_SQL_SQL = WIDE_TABLE_CTES + BUSY_MONTHS_SQL.replace("FROM retail_sales", "FROM wide")
 
@@ -492,6 +537,18 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.daily_revenue_forecast(wide_table(spark, data_dir), as_of=RULES.as_of)
 
 
+def consistent_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit stores and regions once, save both, and make them add up."""
+    wide, folder = wide_table(spark, data_dir), new_run_dir(spark, "consistent_forecasts")
+    for name, keys_of in (("stores", ("region", "store_id")), ("regions", ("region",))):
+        models.daily_revenue_forecast(wide, as_of=RULES.as_of, keys=keys_of).write.parquet(f"{folder}/{name}")
+    return models.consistent_forecasts(spark.read.parquet(f"{folder}/stores"), spark.read.parquet(f"{folder}/regions"))
+
+
+def revenue_shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.revenue_shift_days(wide_table(spark, data_dir), *TRADING_YEAR)
+
+
 def amount_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.amount_anomaly_scores(clean.clean_sales(_sales(spark, data_dir), RULES))
 

@@ -5,13 +5,15 @@ Data files are immutable.  Every write goes to a fresh attempt folder, and
 a small append-only log names the attempts that are committed.  A reader
 sees only committed attempts, so a write stopped midway (a lost driver, a
 killed job) leaves nothing visible, and rerunning it simply writes a new
-attempt.  Two layouts are offered:
+attempt.  Three layouts are offered:
 
 * ``Snapshots``: each committed attempt is a complete copy of the table; the
   newest committed one is current (nightly replacement, keyed merges).
 * ``DayTable``: a table partitioned by sale day where each attempt adds rows
   to some days or replaces whole days; the log says which (incremental loads,
   late-day refreshes).
+* ``ChangeTable``: each attempt adds only what changed, and readers combine
+  the attempts; now and then they are folded into one (keyed merges, totals).
 """
 
 from __future__ import annotations
@@ -61,6 +63,58 @@ class Snapshots:
         return self.spark.read.parquet(f"{version}/{part or self.marker}")
 
 
+CHANGE_LOG_SCHEMA = "attempt string, file_name string, folded boolean"
+
+
+class ChangeTable:
+    """Changes in ``<root>/<part>/attempt=<id>``, a folder for each attempt and part.
+
+    One log file for each attempt commits all its parts together with the source
+    files it took in. An attempt that is ``folded`` holds everything committed
+    before it, so that readers need only it and those after it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fold_after: int = 16):
+        self.spark, self.root, self.fold_after = spark, root.rstrip("/"), fold_after
+
+    def log(self) -> DataFrame:
+        if not fs.exists(self.spark, f"{self.root}/log"):
+            return self.spark.createDataFrame([], CHANGE_LOG_SCHEMA)
+        return self.spark.read.schema(CHANGE_LOG_SCHEMA).parquet(f"{self.root}/log")
+
+    def loaded_files(self) -> DataFrame:
+        return self.log().where("file_name IS NOT NULL").select("file_name").distinct()
+
+    def attempts(self) -> list[str]:
+        """The attempts that make up the table now, oldest first."""
+        names = self.log().groupBy("attempt").agg(F.max("folded").alias("folded")).orderBy("attempt").collect()
+        last = max((i for i, row in enumerate(names) if row.folded), default=0)
+        return [row.attempt for row in names[last:]]
+
+    def write(self, part: str, attempt: str, rows: DataFrame) -> DataFrame:
+        """Write a part of an attempt, invisible until ``commit``, and read it back."""
+        path = f"{self.root}/{part}/attempt={attempt}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def read(self, part: str, schema: str) -> DataFrame:
+        """All changes of ``part`` since the last fold, uncombined."""
+        paths = [f"{self.root}/{part}/attempt={attempt}" for attempt in self.attempts()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def commit(self, attempt: str, files: list[str], folded: bool = False) -> None:
+        rows = [(attempt, name, folded) for name in files or [None]]
+        self.spark.createDataFrame(rows, CHANGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
+    def fold(self, **parts: DataFrame) -> None:
+        """Once there are many attempts, commit their combined ``parts`` as one."""
+        if len(self.attempts()) >= self.fold_after:
+            attempt = new_attempt_id()
+            for part, rows in parts.items():
+                self.write(part, attempt, rows)
+            self.commit(attempt, [], folded=True)
+
+
 LOG_SCHEMA = "attempt string, kind string, sale_date date, file_name string, replace boolean, committed string"
 
 

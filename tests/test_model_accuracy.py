@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
+import random
+import statistics
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -90,6 +94,49 @@ def test_forecast_uses_sales_of_the_run_day_and_none_after_it(spark):
     assert all(abs(r[2] - 50) < 1e-6 for r in got[0])
 
 
+def test_forecasts_of_steady_stores_add_up(spark):
+    # made-up sales: stores of an unchanging revenue, one of them without a region
+    day = dt.date(2026, 3, 2)
+    made = {("A", "North"): 0.1, ("B", "North"): 33.33, ("C", None): 7.0, ("D", "West"): 0.0}
+    rows = [_row(s, r, "Food", day + dt.timedelta(days=i), v) for (s, r), v in made.items() for i in range(60)]
+    rows.append(_row("A", "North", "Food", dt.date(2099, 1, 1), 1e9))
+    parts = [models.daily_revenue_forecast(wide_rows(spark, rows), as_of=dt.datetime(2026, 7, 1), keys=k) for k in (("region", "store_id"), ("region",))]
+    got = models.consistent_forecasts(*parts).collect()
+    assert len(got) == 28 * (4 + 3 + 1)
+    for r in got:
+        want = {"store": lambda: made[r.store_id, r.region], "region": lambda: sum(v for (_, g), v in made.items() if g == r.region),
+                "total": lambda: sum(made.values())}[r.level]()
+        assert abs(r.forecast_revenue - want) <= max(0.01 * want, 1e-9), r
+
+
+def test_shift_days_equal_trying_every_cut():
+    draw = random.Random(4)
+
+    def stretch_cost(part):
+        return sum(abs(v - statistics.median(part)) for v in part)
+
+    for _ in range(150):
+        n, least = draw.randint(1, 12), draw.randint(1, 4)
+        values = [draw.choice([0, 1, 5, 9]) + 20 * (i > n / 2) * draw.randint(0, 1) for i in range(n)]
+        ways = []
+        for cuts in itertools.chain.from_iterable(itertools.combinations(range(1, n), k) for k in range(n)):
+            edges = [0, *cuts, n]
+            if all(b - a >= least for a, b in zip(edges, edges[1:])):
+                parts = [values[a:b] for a, b in zip(edges, edges[1:])]
+                fee = Fraction(6 * int(2 * stretch_cost(values)), 2 * n)
+                ways.append((sum(Fraction(stretch_cost(p)) for p in parts) + fee * len(parts), len(parts), cuts))
+        assert models.shift_days(values, least) == list(min(ways, default=(0, 0, ()))[2]), (values, least)
+
+
+def test_a_lasting_shift_is_found_on_its_day(spark):
+    # made-up sales: one store doubles its revenue in March, one sells once, one is unknown
+    first, shift = dt.date(2025, 7, 1), dt.date(2026, 3, 9)
+    rows = [_row("A", "North", "Food", d, 10.0 * (1 + (d >= shift))) for d in (first + dt.timedelta(days=i) for i in range(365))]
+    rows += [_row("B", "North", "Food", shift, 5.0), _row(None, "North", "Food", shift, 5.0)]
+    wide = wide_rows(spark, rows)
+    assert [tuple(r) for r in models.revenue_shift_days(wide, first, dt.date(2026, 6, 30)).collect()] == [("A", shift, 10.0, 20.0)]
+
+
 def test_stores_without_revenue_and_any_category_name_are_clustered(spark):
     # made-up stores: one sells for nothing, one sells a category named like a column
     day = dt.date(2026, 3, 2)
