@@ -1,15 +1,16 @@
 """Scores texts by a language model that is learned from the corpus itself.
 
-The model knows every run of one, two and three words of the corpus. A word's
-chance after a history is its count there, lowered by a discount; what the
-discounts free is shared out as the shorter history would. A word never seen
-after a history has only its part of that.
-
-The log probability of a text is then a sum over its runs of words. Each run
-adds a gain: what it makes its last word likelier than the shorter run does,
-and what it costs to leave it as a history. Runs that are not in the corpus
-add nothing. So the runs of a text can be looked up in any order. Tasks know
-the most frequent ones by heart; the others are joined with the table of gains.
+The model is an automaton. Its states are the runs of up to two words that the
+corpus holds. An arc leads from a state along each word that follows it there,
+and weighs the word's log probability: its count, lowered by a discount, and its
+part of what the discounts free, shared out as after the shorter run. A word
+that never follows a state has no arc. Then the failure arc leads to the state
+without its first word, at the weight of what the discounts free.
+
+A text is read once from left to right: the state is carried from word to word,
+and the weights add up to the log probability of the text. The automaton of a
+large corpus fits into no task. Tasks hold its most frequent part, and the
+states and arcs that a text may need beyond it are joined to the text first.
 """
 
 from __future__ import annotations
@@ -28,15 +29,13 @@ from shelfline.llm.staging import look_up, saved
 
 #: Ends every text and counts as a word; no other word has white space.
 END = b"\n"
-#: Words whose counts every task holds.
-BY_HEART = 300_000
-#: Runs of words whose gains every task holds.
-RUNS_BY_HEART = 1_000_000
+#: Runs of words, as states and as arcs, that every task holds.
+BY_HEART = 1_000_000
 FLUSH = 1_000_000
 DISCOUNT = 0.5
 #: Bits by which a run's beginning is turned in its key, for two and three words.
 TURNS = (17, 23)
-PARTS = "n_tokens long, n_known long, known double, gains double, rest array<binary>, runs array<long>"
+SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -117,15 +116,12 @@ def run_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return found.groupBy("size", "begin", "end").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _chances(runs: DataFrame, shorter: DataFrame, turn: int) -> DataFrame:
-    """``runs`` with their ``key``, the ``chance`` of their last word, and the
-    ``gain`` over ``shorter``, the chances (``end``, ``less``) without the first word."""
+def _arcs(runs: DataFrame, shorter: DataFrame, turn: int) -> DataFrame:
+    """The ``key`` of each run and the ``chance`` of its last word after the
+    others. ``shorter`` has the chances (``end``, ``less``) without the first word."""
     runs = look_up(look_up(runs, _histories(runs), "begin"), shorter, "end")
     chance = (F.col("n") - DISCOUNT) / F.col("total") + F.col("freed") * F.col("less")
-    return runs.select(
-        _run_key(turn).alias("key"), "n", chance.alias("chance"),
-        F.log10(chance / (F.col("freed") * F.col("less"))).cast("float").alias("gain"),
-    )
+    return runs.select(_run_key(turn).alias("key"), "n", chance.alias("chance"))
 
 
 def _histories(runs: DataFrame) -> DataFrame:
@@ -134,20 +130,21 @@ def _histories(runs: DataFrame) -> DataFrame:
     return runs.groupBy("begin").agg(total.alias("total"), (F.count(F.lit(1)) * DISCOUNT / total).alias("freed"))
 
 
-def run_gains(docs: DataFrame, words: DataFrame, text_col: str = "text") -> DataFrame:
-    """(key, n, gain) of all runs; ``words`` has the ``chance`` of each ``word``.
-    A run that is also a history has a second row with the same ``n``."""
+def _automaton(docs: DataFrame, words: DataFrame, text_col: str) -> DataFrame:
+    """(key, n, arc, leave) of all runs; ``words`` has the ``chance`` of each
+    ``word``. A run has one row for the arc along its last word, and another for
+    the failure arc that leaves it as a state."""
     runs = saved(run_counts(docs, text_col), "run_counts")
     pairs, triples = (runs.where(F.col("size") == size).drop("size") for size in (2, 3))
-    two = saved(_chances(pairs, words.select(F.xxhash64("word").alias("end"), F.col("chance").alias("less")), TURNS[0]), "pairs")
-    three = _chances(triples, two.select(F.col("key").alias("end"), F.col("chance").alias("less")), TURNS[1])
-    gains = two.drop("chance").unionByName(three.drop("chance"))
+    one = words.select(F.xxhash64("word").alias("key"), "n", "chance")
+    two = saved(_arcs(pairs, one.select(F.col("key").alias("end"), F.col("chance").alias("less")), TURNS[0]), "pairs")
+    three = _arcs(triples, two.select(F.col("key").alias("end"), F.col("chance").alias("less")), TURNS[1])
+    rows = one.unionByName(two).unionByName(three).select("key", "n", F.log10("chance").alias("arc"), F.lit(None).cast("double").alias("leave"))
     for some in (pairs, triples):
-        left = _histories(some).select(
-            F.col("begin").alias("key"), F.col("total").alias("n"), F.log10("freed").cast("float").alias("gain")
-        )
-        gains = gains.unionByName(left)
-    return gains
+        rows = rows.unionByName(_histories(some).select(
+            F.col("begin").alias("key"), F.col("total").alias("n"), F.lit(None).cast("double").alias("arc"), F.log10("freed").alias("leave")
+        ))
+    return rows
 
 
 def _least(counts: DataFrame, most: int) -> int | None:
@@ -161,42 +158,71 @@ def _least(counts: DataFrame, most: int) -> int | None:
     return least
 
 
-def _frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
-    """Up to ``most`` of the most frequent words, the most frequent first; words
-    of equal count are all in or all out."""
-    least = _least(counts, most)
-    if least is None:
-        return []
-    table = counts.where(F.col("n") >= least).toArrow()
-    return sorted(zip(table["word"].to_pylist(), table["n"].to_pylist()), key=lambda w: (-w[1], w[0]))
+class Weights:
+    """Weights by the key of a run; NaN where there is none."""
+
+    def __init__(self, keys: np.ndarray, weights: np.ndarray):
+        has = ~np.isnan(weights)
+        order = np.argsort(keys[has])
+        self.keys = np.append(keys[has][order], np.iinfo(np.int64).max)
+        self.weights = np.append(weights[has][order], np.nan)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.weights[at], np.nan)
 
 
 @dataclass
 class LanguageModelScores:
-    counts: DataFrame
-    frequent: list[tuple[bytes, int]]
-    gains: DataFrame  # of runs that tasks don't know by heart
-    run_keys: np.ndarray  # of those they know, in order
-    run_gains: np.ndarray
+    rest: DataFrame  # the part of the automaton that tasks don't hold
+    arcs: Weights
+    leaves: Weights
     n_tokens: int
     n_words: int
 
+    @property
+    def unknown(self) -> float:
+        """Log probability of a word that the corpus doesn't hold."""
+        return float(np.log10(0.5 / (self.n_tokens + 0.5 * (self.n_words + 1))))
+
 
 def train_scores(docs: DataFrame, text_col: str = "text") -> LanguageModelScores:
-    """Learn the counts of words and the gains of runs from all ``docs``."""
+    """Learn the automaton from all ``docs``."""
     counts = saved(word_counts(docs, text_col), "word_counts")
     size = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     n_tokens, n_words = size[0] or 0, size[1]
     chance = (F.col("n") + 0.5) / (n_tokens + 0.5 * (n_words + 1))
-    gains = saved(run_gains(docs, counts.withColumn("chance", chance), text_col), "run_gains")
-    least = _least(gains, RUNS_BY_HEART)
-    known = F.lit(False) if least is None else F.col("n") >= least
-    table = gains.where(known).groupBy("key").agg(F.sum("gain").alias("gain")).toArrow()
-    keys, values = table["key"].to_numpy(), table["gain"].to_numpy()
-    order = np.argsort(keys)
-    return LanguageModelScores(
-        counts, _frequent(counts, BY_HEART), gains.where(~known).select("key", "gain"), keys[order], values[order], n_tokens, n_words
-    )
+    rows = saved(_automaton(docs, counts.withColumn("chance", chance), text_col), "automaton")
+    least = _least(rows, BY_HEART)
+    held = F.lit(False) if least is None else F.col("n") >= least
+    table = rows.where(held).select("key", "arc", "leave").toPandas()
+    arcs, leaves = (Weights(table["key"].to_numpy(np.int64), table[c].to_numpy(np.float64)) for c in ("arc", "leave"))
+    return LanguageModelScores(rows.where(~held).drop("n"), arcs, leaves, n_tokens, n_words)
+
+
+def _runs(keys: WordKeys, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the runs of one, two and three words that end a step of the way
+    through a text, whose beginning counts as an end of text."""
+    one = keys.of([END, *words])
+    two = _run_keys(one[:-1], one[1:], TURNS[0])
+    return one.view(np.int64), two.view(np.int64), _run_keys(two[:-1], two[1:], TURNS[1]).view(np.int64)
+
+
+def walk(arcs: list[list[float]], leaves: list[list[float]], unknown: float) -> float:
+    """The weight of the way through the automaton. For each word, ``arcs`` has the
+    arcs from the states of 0, 1 and 2 words before it, and ``leaves`` the failure
+    arcs of these states; NaN where there is none."""
+    total, state = 0.0, 1
+    for place in range(len(arcs[0])):
+        while (arc := arcs[state][place]) != arc and state:
+            leave = leaves[state][place]
+            total += leave if leave == leave else 0.0
+            state -= 1
+        known = arc == arc
+        total += arc if known else unknown
+        # The word joins the state it was reached from; states have up to two words.
+        state = min(state + 1, 2) if known else 0
+    return total
 
 
 def score_texts(
@@ -211,47 +237,51 @@ def score_texts(
 
     Null and empty texts have only their end.
     """
-    frequent = {word: i for i, (word, _) in enumerate(model.frequent)}
-    weights = np.log10(np.array([n for _, n in model.frequent], dtype=np.float64) + 0.5)
-    run_keys, gains = np.append(model.run_keys, np.iinfo(np.int64).max), np.append(model.run_gains, 0.0)
+    held_arcs, held_leaves, unknown = model.arcs, model.leaves, model.unknown
 
-    def parts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def missing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys = WordKeys()
-        for batch in texts:
+        for batch in batches:
+            rows, asked, size = [], [], 0
+            for row, text in zip(batch["_row"], batch["_text"]):
+                one, two, three = _runs(keys, tokens(bytes(text)))
+                states = np.concatenate([one, two])
+                unheld = [states[np.isnan(held_arcs.of(states)) | np.isnan(held_leaves.of(states))], three[np.isnan(held_arcs.of(three))]]
+                asked.append(np.unique(np.concatenate(unheld)))
+                rows.append(np.full(len(asked[-1]), row))
+                size += len(asked[-1])
+                if size > FLUSH:
+                    yield pd.DataFrame({"_row": np.concatenate(rows), "key": np.concatenate(asked)})
+                    rows, asked, size = [], [], 0
+            if rows:
+                yield pd.DataFrame({"_row": np.concatenate(rows), "key": np.concatenate(asked)})
+
+    def scored(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        keys = WordKeys()
+        for batch in batches:
             rows = []
-            for text in batch:
-                words = tokens(bytes(text))
-                places = np.array([frequent.get(word, -1) for word in words])
-                by_heart = places >= 0
-                one = keys.of([END, *words])
-                two = _run_keys(one[:-1], one[1:], TURNS[0])
-                runs = np.concatenate([one[:-1], two, _run_keys(two[:-1], two[1:], TURNS[1])]).view(np.int64)
-                at = np.searchsorted(run_keys, runs)
-                held = run_keys[at] == runs
+            for text, *found in zip(*batch):
+                one, two, three = _runs(keys, tokens(bytes(text)))
+                found_keys, *found_weights = (np.array([] if c is None else c, dtype=t) for c, t in zip(found, (np.int64, float, float)))
+                arcs, leaves = (Weights(found_keys, weights) for weights in found_weights)
+
+                def weights(held: Weights, more: Weights, runs: np.ndarray, before: int = 0) -> np.ndarray:
+                    known = held.of(runs)
+                    return np.concatenate([np.full(before, np.nan), np.where(np.isnan(known), more.of(runs), known)])
+
+                alone = weights(held_arcs, arcs, one[1:])
+                ways = [alone, weights(held_arcs, arcs, two), weights(held_arcs, arcs, three, 1)]
+                exits = [alone, weights(held_leaves, leaves, one[:-1]), weights(held_leaves, leaves, two[:-1], 1)]
                 rows.append((
-                    len(words), int(by_heart.sum()), float(weights[places[by_heart]].sum()), float(gains[at[held]].sum()),
-                    [words[i] for i in np.flatnonzero(~by_heart)], runs[~held],
+                    len(alone), int((~np.isnan(alone)).sum()), float(np.where(np.isnan(alone), unknown, alone).sum()),
+                    walk([w.tolist() for w in ways], [e.tolist() for e in exits], unknown),
                 ))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "known", "gains", "rest", "runs"])
-
-    scored = docs.select(
-        *keep, F.pandas_udf(parts, PARTS)(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("_parts")
-    )
-    scored = saved(scored.withColumn("_row", F.monotonically_increasing_id()), "score_parts")
-    rest = scored.select("_row", F.explode("_parts.rest").alias("word"))
-    found = (
-        look_up(rest, model.counts, "word").groupBy("_row")
-        .agg(F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_rest"))
-    )
-    runs = scored.select("_row", F.explode("_parts.runs").alias("key"))
-    gained = look_up(runs, model.gains, "key", "inner").groupBy("_row").agg(F.sum("gain").alias("_gained"))
-    any_word = float(np.log10(model.n_tokens + 0.5 * (model.n_words + 1)))
-    p = "_parts."
-    base = F.col(p + "known") + F.coalesce("_rest", F.lit(0.0)) - F.col(p + "n_tokens") * any_word
-    return scored.join(found, "_row", "left").join(gained, "_row", "left").select(
-        *[c for c in scored.columns if c not in ("_row", "_parts")],
-        F.col(p + "n_tokens").alias("n_tokens"),
-        (F.col(p + "n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        base.alias("base_score"),
-        (base + F.col(p + "gains") + F.coalesce("_gained", F.lit(0.0))).alias("score"),
-    )
+            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
+
+    texts = docs.select(*keep, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("_text"))
+    kept = [c for c in texts.columns if c != "_text"]
+    texts = saved(texts.withColumn("_row", F.monotonically_increasing_id()), "score_texts")
+    asked = texts.select("_row", "_text").mapInPandas(missing, "_row long, key long")
+    found = look_up(asked, model.rest, "key", "inner").groupBy("_row").agg(F.collect_list(F.struct("key", "arc", "leave")).alias("_found"))
+    score = F.pandas_udf(scored, SCORES)("_text", "_found.key", "_found.arc", "_found.leave")
+    return texts.join(found, "_row", "left").select(*kept, score.alias("_score")).select(*kept, "_score.*")
