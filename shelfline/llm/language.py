@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -26,6 +26,11 @@ LETTER = re.compile(r"[^\W\d_]")
 RESULT = "lang_pred string, score double, rejected boolean"
 
 
+def has_letter(text: str | None) -> bool:
+    """Digits that are no decimal ones, such as ² or Ⅷ, are no letters either."""
+    return any(found[0].isalpha() for found in LETTER.finditer(text or ""))
+
+
 def ngram_counts(text: str) -> np.ndarray:
     """How often each hashed n-gram of 1 to 3 characters occurs in the text.
     Everything that is no letter counts as one blank between words."""
@@ -59,7 +64,7 @@ class LanguageModel:
         return best, float(min(1.0, max(0.0, cosines[best])))
 
     def judge(self, text: str | None) -> tuple[str, float, bool]:
-        if not text or not LETTER.search(text) or not self.languages:
+        if not has_letter(text) or not self.languages:
             return UNKNOWN, 0.0, True
         counts = ngram_counts(text)
         best, cosine = self.nearest(counts)
@@ -96,27 +101,31 @@ def train_language_model(
     rows_per_language: int = 400,
     centroids: int = 4,
 ) -> LanguageModel:
-    """Fit a model on about ``rows_per_language`` texts of each language, drawn
-    by a hash of their ids; rows without a language or a text are left out.
+    """Fit a model on about ``rows_per_language`` texts of each language, drawn by
+    a hash of their ids and texts, and never on more than twice as many; rows
+    without a language or a text are left out.
 
     The languages are the distinct values of ``lang_col``, which must be few:
     the model holds a few vectors for each.
     """
     labelled = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {row[0]: row[1] for row in labelled.groupBy(lang_col).count().toLocalIterator()}
-    draw = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(F.xxhash64(F.col(id_col).cast("string"), text_col), F.lit(1 << 30)) / float(1 << 30)
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([
-            zlib.compress(np.minimum(ngram_counts(t), 65535).astype("<u2").tobytes(), 1) if LETTER.search(t) else None
+            zlib.compress(np.minimum(ngram_counts(t), 65535).astype("<u2").tobytes(), 1) if has_letter(t) else None
             for t in texts
         ], dtype=object)
 
     keep = F.lit(False)
     for lang, n in sizes.items():
         keep = keep | ((F.col(lang_col) == lang) & (draw * n < rows_per_language))
-    drawn = labelled.where(keep).select(F.col(lang_col).alias("lang"), packed(text_col).alias("counts"))
+    # Equal rows are drawn together, however many there are.
+    place = F.row_number().over(Window.partitionBy(lang_col).orderBy(draw))
+    some = labelled.where(keep).select(lang_col, text_col, id_col).withColumn("_place", place).where(F.col("_place") <= 2 * rows_per_language)
+    drawn = some.select(F.col(lang_col).alias("lang"), packed(text_col).alias("counts"))
     rows = sorted((r["lang"], bytes(r["counts"])) for r in drawn.toLocalIterator() if r["counts"] is not None)
     counts = [np.frombuffer(zlib.decompress(c), dtype="<u2") for _, c in rows]
     langs = np.array([lang for lang, _ in rows], dtype=object)
