@@ -40,12 +40,17 @@ def site_rule(site: str, verdict: str) -> UrlRule:
     return UrlRule(site, verdict, rf"^([^/]*\.)?{re.escape(site)}", site[: site.rindex("/") + 1], rank=1)
 
 
-#: Sites that sell links or pills rather than carry text.
-SPAM_RULES = (
-    UrlRule("spam farm", "block", r"^[^/]*\bspam-farm\b", "spam farm"),
-    UrlRule("pill shop", "block", r"^[^/]*\b(cheap|buy)-pills\b", "pills"),
-    UrlRule("casino", "block", r"^[^/]*\b(online|best|free)-casino\b", "casino"),
-)
+def host_word_rule(word: str) -> UrlRule:
+    """Blocks hosts that have ``word`` between dots, hyphens or their ends."""
+    return UrlRule(word, "block", rf"^[^/]*\b{re.escape(word)}\b", word)
+
+
+#: Words in the names of hosts that sell, advertise or show adult content rather than carry text.
+SPAM_WORDS = (
+    "ads adserver adult bet betting bingo casino clickbait doubleclick dating escort free-money gambling jackpot loan lottery nude pharmacy "
+    "pill pills poker porn replica sex slots spam sportsbook torrent tracker viagra warez xxx"
+).split()
+SPAM_RULES = tuple(map(host_word_rule, SPAM_WORDS))
 
 
 def host_of(url: Column) -> Column:
