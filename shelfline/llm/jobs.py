@@ -23,7 +23,7 @@ from shelfline.llm import (
     toxicity,
     url_rules,
 )
-from shelfline.llm.staging import in_fold
+from shelfline.llm.staging import in_fold, saved
 
 #: Sites listed by hand; URLs they don't cover are judged by the spam rules.
 SITE_RULES = (
@@ -81,14 +81,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shard and a slot for each document, with equal bytes in all shards and
     documents of equal text together."""
-    docs = _documents(spark, data_dir).select("doc_id", "text")
-    placed = shards.assign_shards(docs, SHARDS).select(
+    docs = _documents(spark, data_dir).select(
         "doc_id",
+        "text",
         shards.text_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        "shard",
     )
+    # Saved, since slots are numbered in several passes; the texts stay behind.
+    placed = saved(shards.assign_shards(docs, SHARDS).drop("text"), "shards")
     return shards.number_slots(placed).select(
         *placed.columns,
         "slot",

@@ -181,6 +181,16 @@ def test_best_fit_equals_trying_all_open_bins():
         assert shards.best_fit_decreasing(sizes, 50) == [want[i] for i in range(len(sizes))]
 
 
+def test_packing_sizes_equals_packing_groups_one_by_one():
+    draw = random.Random(2)
+    for _ in range(60):
+        sizes = [draw.choice([1, 3, 7, 8, 20, draw.randint(1, 60)]) for _ in range(draw.randint(1, 90))]
+        capacity = draw.randint(60, 200)
+        runs = shards._packed(sorted(Counter(sizes).items(), reverse=True), capacity, len(sizes))
+        got = sorted((size, shard) for size, first, end, shard in runs for _ in range(first, end))
+        assert got == sorted(zip(sizes, shards.best_fit_decreasing(sizes, capacity)))
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     draw = random.Random(3)
     texts = ["x" * draw.randint(0, 3000) + str(i % 700) for i in range(1500)] + ["copy"] * 200 + [None, ""]
@@ -281,7 +291,7 @@ def plain_chance(grams, word, history):
 
 @pytest.mark.parametrize("by_heart", [0, 50, 1_000_000])
 def test_scores_know_every_run_of_words(spark, monkeypatch, by_heart):
-    monkeypatch.setattr(scoring, "RUNS_BY_HEART", by_heart)
+    monkeypatch.setattr(scoring, "BY_HEART", by_heart)
     texts = [" ".join(words(90, i % 30, 700)) for i in range(45)] + [None, "", "w1", "w1 unheard w2 w3"]
     grams = defaultdict(Counter)
     for i, text in enumerate(texts):

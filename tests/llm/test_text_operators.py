@@ -129,6 +129,27 @@ def test_language_model_without_rows(spark):
     assert model.judge("text")[0] == "und"
 
 
+def test_texts_without_a_letter_and_samples_of_repeated_rows(spark, monkeypatch):
+    """Made-up texts of which most share an id or have none."""
+    assert [language.has_letter(t) for t in (None, "", "12 ²½ Ⅷ _", "² a", "é", "語")] == [False] * 3 + [True] * 3
+    counted = []
+    clusters = language._clusters
+    monkeypatch.setattr(language, "_clusters", lambda vectors, k: counted.append(len(vectors)) or clusters(vectors, k))
+    rows = [(i, None if i % 2 else 7, "the same words", "en") for i in range(3000)]
+    table = spark.createDataFrame(rows, "row long, doc_id long, text string, lang string")
+    model = language.train_language_model(table, rows_per_language=20)
+    assert counted == [] or counted[0] <= 40
+    assert model.judge("½ ²")[0] == "und"
+
+
+def test_hosts_are_blocked_by_any_spam_word(spark):
+    """Made-up hosts."""
+    urls = ["https://m.casino-win.example.com/a", "http://best-casino.example", "http://ads.example.org", "http://x.example/casino", "http://roads.example"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = {r.url: r.verdict for r in url_rules.judge_urls(pages, list(url_rules.SPAM_RULES)).collect()}
+    assert [got[u] for u in urls] == ["block"] * 3 + ["allow"] * 2
+
+
 def test_toxicity_of_held_out_texts(spark):
     """Made-up texts in which two invented insults mark the toxic ones."""
     draw = random.Random(4)
