@@ -30,7 +30,7 @@ from shelfline.llm.staging import look_up, saved
 #: Ends every text and counts as a word; no other word has white space.
 END = b"\n"
 #: Runs of words, as states and as arcs, that every task holds.
-BY_HEART = 1_000_000
+BY_HEART = 200_000
 FLUSH = 1_000_000
 DISCOUNT = 0.5
 #: Bits by which a run's beginning is turned in its key, for two and three words.
@@ -195,8 +195,8 @@ def train_scores(docs: DataFrame, text_col: str = "text") -> LanguageModelScores
     rows = saved(_automaton(docs, counts.withColumn("chance", chance), text_col), "automaton")
     least = _least(rows, BY_HEART)
     held = F.lit(False) if least is None else F.col("n") >= least
-    table = rows.where(held).select("key", "arc", "leave").toPandas()
-    arcs, leaves = (Weights(table["key"].to_numpy(np.int64), table[c].to_numpy(np.float64)) for c in ("arc", "leave"))
+    table = rows.where(held).select("key", "arc", "leave").toArrow()
+    arcs, leaves = (Weights(table["key"].to_numpy(), table[c].to_numpy().astype(np.float64)) for c in ("arc", "leave"))
     return LanguageModelScores(rows.where(~held).drop("n"), arcs, leaves, n_tokens, n_words)
 
 
