@@ -8,6 +8,7 @@ the last return the columns of the documents they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.llm import benchmark_overlap, jobs, language, mixture, near_copies, shards
 from shelfline.llm.staging import saved
@@ -31,8 +32,9 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draws four fifths of the words by the target weights, no document twice."""
-    mixed = mixture.mix(jobs.with_domain(docs), jobs.MIX_LEVELS, jobs.MIX_WEIGHTS, total_share=0.8, epochs=1)
-    return mixed.select(docs.columns)
+    # The documents' own columns travel as one, so that none is replaced.
+    rows = jobs.with_domain(docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("document")))
+    return mixture.mix(rows, jobs.MIX_LEVELS, jobs.MIX_WEIGHTS, total_share=0.8, epochs=1).select("document.*")
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
