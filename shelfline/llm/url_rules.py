@@ -47,10 +47,10 @@ def host_word_rule(word: str) -> UrlRule:
 
 #: Words in the names of hosts that sell, advertise or show adult content rather than carry text.
 SPAM_WORDS = (
-    "ads adserver adult bet betting bingo casino clickbait doubleclick dating escort free-money gambling jackpot loan lottery nude pharmacy "
-    "pill pills poker porn replica sex slots spam sportsbook torrent tracker viagra warez xxx"
+    "ad adserver adult bet betting bingo casino clickbait dating escort gambling jackpot loan lottery nude pharmacy pill poker porn replica "
+    "sex slot spam sportsbook torrent tracker viagra warez xxx"
 ).split()
-SPAM_RULES = tuple(map(host_word_rule, SPAM_WORDS))
+SPAM_RULES = tuple(host_word_rule(form) for word in SPAM_WORDS for form in (word, f"{word}s"))
 
 
 def host_of(url: Column) -> Column:
