@@ -4,14 +4,18 @@ A text becomes a TF-IDF vector of its character n-grams, hashed to a fixed
 number of dimensions and scaled to length 1. Each language has several
 centroids, found by clustering its training texts, since prose, tables or
 shouted headlines of one language differ. A text gets the language of the
-centroid with the largest cosine. A text that is much farther from every
-centroid than training texts of its length ever are is rejected.
+centroid with the largest cosine. A text that is farther from every centroid
+than nearly all labelled texts of that language and length is rejected.
+
+Centroids are fitted on a bounded sample of each language. How rare an n-gram
+is, and how near a text has to be, comes from all labelled texts.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +28,11 @@ DIMENSIONS = 1 << 14
 CHUNK = 1 << 20
 LETTER = re.compile(r"[^\W\d_]")
 RESULT = "lang_pred string, score double, rejected boolean"
+#: Share of the labelled texts of a language and length that may lie farther
+#: away than the limit, and the part of their cosine that still suffices.
+OUTLIERS = 0.001
+SLACK = 0.8
+BANDS = 16
 
 
 def has_letter(text: str | None) -> bool:
@@ -53,7 +62,7 @@ class LanguageModel:
     languages: list[str]  # of each centroid
     centroids: np.ndarray
     rarity: np.ndarray
-    floors: np.ndarray  # smallest accepted cosine, by the length of the text
+    floors: dict[str, np.ndarray]  # smallest accepted cosine of each language, by the length of the text
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         return _unit(np.sqrt(counts) * self.rarity)
@@ -68,7 +77,8 @@ class LanguageModel:
             return UNKNOWN, 0.0, True
         counts = ngram_counts(text)
         best, cosine = self.nearest(counts)
-        return self.languages[best], cosine, bool(cosine < self.floors[_band(counts)])
+        lang = self.languages[best]
+        return lang, cosine, bool(cosine < self.floors[lang][_band(counts)])
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -76,8 +86,8 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _band(counts: np.ndarray) -> int:
-    """Texts are compared with training texts of up to twice their length."""
-    return min(15, int(counts.sum()).bit_length())
+    """Texts are compared with labelled texts of up to twice their length."""
+    return min(BANDS - 1, int(counts.sum()).bit_length())
 
 
 def _clusters(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -101,9 +111,10 @@ def train_language_model(
     rows_per_language: int = 400,
     centroids: int = 4,
 ) -> LanguageModel:
-    """Fit a model on about ``rows_per_language`` texts of each language, drawn by
-    a hash of their ids and texts, and never on more than twice as many; rows
-    without a language or a text are left out.
+    """Fit centroids on about ``rows_per_language`` texts of each language, drawn
+    by a hash of their ids and texts, and never on more than twice as many. The
+    rarity of n-grams and the limits for rejection come from all labelled
+    texts. Rows without a language or a text are left out.
 
     The languages are the distinct values of ``lang_col``, which must be few:
     the model holds a few vectors for each.
@@ -129,33 +140,76 @@ def train_language_model(
     rows = sorted((r["lang"], bytes(r["counts"])) for r in drawn.toLocalIterator() if r["counts"] is not None)
     counts = [np.frombuffer(zlib.decompress(c), dtype="<u2") for _, c in rows]
     langs = np.array([lang for lang, _ in rows], dtype=object)
-    model = LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS), np.zeros(16))
+    model = LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS), {})
     if not rows:
         return model
-    model.rarity = np.log((1 + len(counts)) / (1 + sum((c > 0).astype(np.int64) for c in counts))) + 1
+    model.rarity = _rarity(labelled.select(F.col(text_col).alias("text")))
     for lang in sorted(sizes):
         own = [model.vector(c).astype(np.float32) for c, of in zip(counts, langs) if of == lang]
         if own:
             centres = _clusters(np.stack(own), centroids)
             model.languages += [lang] * len(centres)
             model.centroids = np.vstack([model.centroids, centres.astype(np.float32)])
-    model.floors = _floors(model, counts)
+    model.floors = _floors(model, labelled.select(F.col(text_col).alias("text")))
     return model
 
 
-def _floors(model: LanguageModel, counts: list[np.ndarray]) -> np.ndarray:
-    """Half the lowest cosine that training texts of each length reach. Short
-    texts are simulated by drawing a few n-grams from every eighth of them."""
-    lowest = np.ones(16)
-    chance = np.random.default_rng(7)
-    for i, c in enumerate(counts):
-        n = int(c.sum())
-        shorter = [1 << b for b in range(1, 15) if 1 << b < n] if i % 8 == 0 else []
-        for size in [n, *shorter]:
-            some = c if size == n else np.bincount(chance.choice(DIMENSIONS, size, p=c / n), minlength=DIMENSIONS)
-            lowest[_band(some)] = min(lowest[_band(some)], model.nearest(some)[1])
-    # A longer text is never held to a lower floor than a shorter one had.
-    return np.where(lowest < 1, lowest, np.minimum.accumulate(lowest)) / 2
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """The weight of each n-gram, by how many of all ``texts`` hold it."""
+
+    def holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(DIMENSIONS + 1, dtype=np.int64)  # the last one counts the texts
+        for batch in batches:
+            for text in filter(has_letter, batch["text"]):
+                held[:-1] += ngram_counts(text) > 0
+                held[-1] += 1
+        yield pd.DataFrame({"gram": np.flatnonzero(held), "texts": held[held > 0]})
+
+    held = np.zeros(DIMENSIONS + 1)
+    sums = texts.mapInPandas(holders, "gram int, texts long").groupBy("gram").agg(F.sum("texts").alias("texts"))
+    for row in sums.toLocalIterator():
+        held[row["gram"]] = row["texts"]
+    return np.log((1 + held[-1]) / (1 + held[:-1])) + 1
+
+
+def _shortened(counts: np.ndarray) -> np.ndarray:
+    """A few n-grams drawn from a text, as a text of a much smaller length would
+    have them. Equal texts give equal draws."""
+    n = int(counts.sum())
+    chance = np.random.default_rng(zlib.crc32(counts.tobytes()))
+    size = 1 << int(chance.integers(1, max(2, min(BANDS - 1, n.bit_length()))))
+    return np.bincount(chance.choice(DIMENSIONS, size, p=counts / n), minlength=DIMENSIONS)
+
+
+def _floors(model: LanguageModel, texts: DataFrame) -> dict[str, np.ndarray]:
+    """The smallest accepted cosine by language and length: a little below what
+    all but a few of all ``texts`` reach. Each text also stands for a shorter
+    one, since few labelled texts are short."""
+
+    @F.pandas_udf("array<struct<lang: string, band: int, percent: int>>")
+    def reached(batch: pd.Series) -> pd.Series:
+        found = []
+        for text in batch:
+            counts = ngram_counts(text) if has_letter(text) else np.zeros(1, dtype=np.int64)
+            near = [(some, *model.nearest(some)) for some in (counts, _shortened(counts))] if counts.any() else []
+            found.append([
+                {"lang": model.languages[best], "band": _band(some), "percent": int(100 * cosine)}
+                for some, best, cosine in near
+            ])
+        return pd.Series(found)
+
+    tally = texts.select(F.inline(reached("text"))).groupBy("lang", "band", "percent").count()
+    reach = {lang: np.zeros((BANDS, 101)) for lang in model.languages}
+    for row in tally.toLocalIterator():
+        reach[row["lang"]][row["band"], row["percent"]] = row["count"]
+    floors = {}
+    for lang, counted in reach.items():
+        upto = counted.cumsum(axis=1)
+        lowest = np.argmax(upto > OUTLIERS * upto[:, -1:], axis=1) / 100
+        # Where no text has a length, the limit of the next smaller one holds.
+        seen = np.maximum.accumulate(np.where(upto[:, -1] > 0, np.arange(BANDS), 0))
+        floors[lang] = lowest[seen] * SLACK
+    return floors
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", out: str = "language") -> DataFrame:

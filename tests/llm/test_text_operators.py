@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,24 @@ def test_language_of_held_out_texts(spark):
     assert odd.where("false").count() == 0
 
 
+def test_languages_of_the_same_alphabet_are_rejected_unless_learned(spark):
+    for absent in WORDS:
+        known = [(t, lang) for lang in WORDS if lang != absent for t in sentences(lang, 400)]
+        model = language.train_language_model(docs(spark, [t for t, _ in known], [lang for _, lang in known]))
+        assert sum(model.judge(" ".join(sentences(absent, 4, seed=s)))[2] for s in range(20)) >= 18
+        for lang in set(WORDS) - {absent}:
+            assert sum(model.judge(t)[2] for t in sentences(lang, 200, seed=3)) <= 2
+
+
+def test_rarity_counts_all_labelled_texts(spark):
+    texts = [t for lang in WORDS for t in sentences(lang, 30)] + ["12", ""]
+    table = docs(spark, texts, ["en"] * len(texts)).repartition(5)
+    model = language.train_language_model(table, rows_per_language=10)
+    held = sum((language.ngram_counts(t) > 0).astype(int) for t in texts if language.has_letter(t))
+    want = np.log((1 + len(texts) - 2) / (1 + held)) + 1
+    assert np.allclose(model.rarity, want)
+
+
 def test_language_model_without_rows(spark):
     model = language.train_language_model(docs(spark, []))
     assert model.judge("text")[0] == "und"
