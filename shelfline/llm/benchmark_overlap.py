@@ -11,20 +11,22 @@ the window gives the only place where the window can begin; that place must
 leave room for the whole window, and then the words are compared exactly.
 
 The windows are the stated side and are sent to every task, in blocks of at
-most about ``block`` windows; the documents are never shuffled.
+most about ``block`` windows. Each block is a pass of its own over the
+documents, so that a long benchmark takes more time but no more memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.staging import saved
+from shelfline.llm.staging import look_up, saved
 
 SHINGLE = 3
 WORD_BYTES = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
@@ -157,7 +159,7 @@ def _finder(windows: list[tuple[bytes, list[str]]], docs: DataFrame, text_col: s
         size = min(SHINGLE, len(words))
         shingled.append((size, words.shingles(size)))
     wanted = {size: np.concatenate([h for s, h in shingled if s == size]) for size in sorted({s for s, _ in shingled})}
-    counts = _shingle_counts(docs, text_col, wanted)
+    counts = _shingle_counts(docs, text_col, wanted) if wanted else {}
     # (shingle size, shingle) -> [(its place in the window, window)]
     prefix: dict[tuple[int, int], list[tuple[int, int]]] = {}
     for number, (size, hashes) in enumerate(shingled):
@@ -218,22 +220,37 @@ def benchmark_overlap(
     windows = saved(windows, "windows")
     blocks = max(1, ceil(windows.count() / block))
     texts = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    nothing = F.array().cast("array<int>")
-    docs = docs.withColumn(
-        out,
-        F.struct(
-            F.lit(0).cast("long").alias("n_words"), nothing.alias("hit_from"), nothing.alias("hit_to"),
-            F.array().cast("array<string>").alias("items"),
-        ),
+    nothing = F.struct(
+        F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("hit_from"),
+        F.array().cast("array<int>").alias("hit_to"), F.array().cast("array<string>").alias("items"),
     )
-    for number in range(blocks):
+
+    def overlap(number: int, before: Column) -> Column:
         part = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == number)
         held = [(bytes(row["words"]), row["items"]) for row in part.toLocalIterator()]
-        if not held:
-            continue
-        find = F.pandas_udf(_finder(held, docs, text_col), FOUND)
-        docs = docs.withColumn(out, find(texts, F.col(out)))
-    return docs
+        return F.pandas_udf(_finder(held, docs, text_col), FOUND)(texts, before)
+
+    if blocks == 1:
+        return docs.withColumn(out, overlap(0, nothing))
+    # What a block finds is saved by the text's digest, so that tasks hold the
+    # windows of one block at a time. The last block adds to what others found.
+    digest = F.sha2(texts, 256)
+    earlier = [
+        saved(_finds(docs.select(digest.alias("_digest"), overlap(number, nothing).alias("found"))), "overlap")
+        for number in range(blocks - 1)
+    ]
+    both = reduce(DataFrame.unionByName, earlier).groupBy("_digest").agg(F.collect_list("found").alias("_finds"))
+    before = F.struct(
+        F.lit(0).cast("long").alias("n_words"),
+        *[F.coalesce(F.flatten(f"_finds.{c}"), nothing[c]).alias(c) for c in ("hit_from", "hit_to", "items")],
+    )
+    known = look_up(docs.withColumn("_digest", digest), both, "_digest")
+    return known.withColumn(out, overlap(blocks - 1, before)).drop("_digest", "_finds")
+
+
+def _finds(found: DataFrame) -> DataFrame:
+    """One row for each different text in which a window was found."""
+    return found.where(F.size("found.items") > 0).groupBy("_digest").agg(F.any_value("found").alias("found"))
 
 
 def hit_words(overlap: str = "overlap"):
