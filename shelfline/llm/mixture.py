@@ -8,7 +8,9 @@ the whole family is short.
 
 Each leaf then fills its budget from its documents in a seeded order: whole
 epochs first, each in an order of its own, then the longest beginning of the
-next epoch that fits.
+next epoch that fits. Documents longer than all that is left are passed over.
+Where a leaf still leaves a good part of its budget unused, that part goes down
+the tree again, to its siblings first.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from shelfline.llm.staging import look_up, saved
 
 #: Documents of a leaf whose running total one task computes.
 ROWS_PER_SLICE = 20_000
+#: Part of its budget that a leaf may leave unused before others get it.
+UNUSED = 0.01
 
 
 def word_count(text_col: str = "text") -> Column:
@@ -89,7 +93,7 @@ def mix(
 
     The mix has ``total_share`` of the tokens of ``docs``, as far as the
     weights allow it without using a document more than ``epochs`` times. A
-    leaf never exceeds its budget. Null values of a level are a value like
+    leaf never exceeds its budget, which grows by what others can't use. Null values of a level are a value like
     others. Texts without words cost nothing; a leaf that has no other is used
     once. Rows with the same id are drawn together.
     """
@@ -97,19 +101,22 @@ def mix(
     docs = docs.withColumns({"_leaf": leaf, "_id": F.col(id_col).cast("string"), "tokens": word_count(text_col)})
     rows = saved(docs.select(*levels, "_leaf", "_id", "tokens"), "mixture")
     leaves = rows.groupBy("_leaf", *levels).agg(F.sum("tokens").alias("has"), F.count(F.lit(1)).alias("rows"))
+    leaves = saved(leaves.withColumn("supply", F.col("has").cast("double") * epochs), "mixture_leaves")
     total = rows.agg(F.sum("tokens")).first()[0] or 0
-    given = budgets(leaves.withColumn("supply", F.col("has") * epochs), levels, weights, total * total_share)
-    full = F.when(F.col("has") == 0, 1).otherwise(F.least(F.floor(F.col("budget") / F.col("has") + 1e-9), F.lit(epochs)))
-    rest = F.floor(F.col("budget") - F.col("_full") * F.col("has") + 1e-6)
-    plan = saved(
-        leaves.join(given, [leaves[c].eqNullSafe(given[c]) for c in levels])
-        .select("_leaf", full.cast("int").alias("_full"), "budget", "has", F.ceil(F.col("rows") / ROWS_PER_SLICE).alias("_slices"))
-        .select("_leaf", "_full", "_slices", F.when((F.col("_full") < epochs) & (rest > 0), rest).otherwise(-1).alias("_rest")),
-        "mixture_plan",
-    )
-    cuts = _cuts(_drawn(rows, plan, seed))
-    picked = _drawn(docs, plan.join(cuts, "_leaf", "left"), seed)
-    times = F.col("_full") + F.when(F.col("_draw") <= F.col("_cut"), 1).otherwise(0)
+    while True:
+        given = budgets(leaves, levels, weights, total * total_share)
+        plan = _filled(rows, leaves.join(given.drop("supply"), [leaves[c].eqNullSafe(given[c]) for c in levels]), epochs, seed)
+        short = plan.where(F.col("budget") - F.col("_used") >= F.greatest(F.lit(1.0), F.col("budget") * UNUSED))
+        if short.isEmpty():
+            break
+        # A leaf that can't use its budget supplies no more than what it used.
+        used = short.select("_leaf", F.col("_used").alias("_most"))
+        leaves = saved(
+            leaves.join(used, "_leaf", "left").withColumn("supply", F.coalesce("_most", "supply")).drop("_most"), "mixture_leaves"
+        )
+    picked = _drawn(docs, plan.drop("budget", "_used"), seed)
+    fits = (F.col("_draw") <= F.col("_cut")) & (F.col("tokens") <= F.col("_rest"))
+    times = F.col("_full") + F.when(fits, 1).otherwise(0)
     return (
         picked.withColumn("_times", times).where("_times > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
@@ -117,6 +124,19 @@ def mix(
     )
 
 
+def _filled(rows: DataFrame, leaves: DataFrame, epochs: int, seed: int) -> DataFrame:
+    """How each leaf fills its ``budget``: whole epochs (``_full``), the place up
+    to which it draws from the next one (``_cut``), and the tokens that gives
+    (``_used``)."""
+    full = F.when(F.col("has") == 0, 1).otherwise(F.least(F.floor(F.col("budget") / F.col("has") + 1e-9), F.lit(epochs)))
+    leaves = leaves.select("_leaf", "budget", "has", full.cast("int").alias("_full"), F.ceil(F.col("rows") / ROWS_PER_SLICE).alias("_slices"))
+    rest = F.floor(F.col("budget") - F.col("_full") * F.col("has") + 1e-6)
+    plan = saved(leaves.withColumn("_rest", F.when((F.col("_full") < epochs) & (rest > 0), rest).otherwise(-1)), "mixture_plan")
+    used = F.col("_full") * F.col("has") + F.coalesce("_part", F.lit(0))
+    cuts = _cuts(_drawn(rows, plan.select("_leaf", "_full", "_slices", "_rest"), seed))
+    return saved(plan.join(cuts, "_leaf", "left").withColumn("_used", used).drop("has", "_part"), "mixture_plan")
+
+
 def _drawn(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """Rows with the plan of their leaf and their place (``_draw``, 62 bits) in
     the order of its last epoch, the one that may end early."""
@@ -126,22 +146,23 @@ def _drawn(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
 def _cuts(drawn: DataFrame) -> DataFrame:
     """The last place of each leaf (``_cut``) up to which its documents fit into
-    the rest of its budget.
+    the rest of its budget, and their tokens (``_part``). Documents longer than
+    the whole rest are passed over.
 
     Totals of slices of the order show in which slice the rest runs out; only
     that slice is added up document by document.
     """
-    drawn = drawn.where("_rest > 0").withColumn("slice", F.floor(F.col("_draw") / (float(1 << 62) / F.col("_slices"))))
+    drawn = drawn.where("_rest > 0 AND tokens <= _rest").withColumn("slice", F.floor(F.col("_draw") / (float(1 << 62) / F.col("_slices"))))
     slices = drawn.groupBy("_leaf", "slice", "_rest").agg(F.sum("tokens").alias("own"), F.max("_draw").alias("last"))
     upto = F.sum("own").over(Window.partitionBy("_leaf").orderBy("slice"))
     slices = slices.withColumn("upto", upto)
-    whole = slices.where("upto <= _rest").select("_leaf", F.col("last").alias("_cut"))
+    whole = slices.where("upto <= _rest").select("_leaf", F.col("last").alias("_cut"), F.col("upto").alias("_part"))
     open_slice = (
         slices.where("upto > _rest AND upto - own <= _rest").select("_leaf", "slice", (F.col("upto") - F.col("own")).alias("before"))
     )
     within = Window.partitionBy("_leaf").orderBy("_draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     part = (
         drawn.join(open_slice, ["_leaf", "slice"]).withColumn("used", F.col("before") + F.sum("tokens").over(within))
-        .where("used <= _rest").select("_leaf", F.col("_draw").alias("_cut"))
+        .where("used <= _rest").select("_leaf", F.col("_draw").alias("_cut"), F.col("used").alias("_part"))
     )
-    return whole.unionByName(part).groupBy("_leaf").agg(F.max("_cut").alias("_cut"))
+    return whole.unionByName(part).groupBy("_leaf").agg(F.max("_cut").alias("_cut"), F.max("_part").alias("_part"))

@@ -261,6 +261,20 @@ def test_mix_meets_its_budgets(spark, monkeypatch):
     assert mixture.mix(docs.where("false"), ["f"], {}).count() == 0
 
 
+def test_what_a_source_cannot_use_goes_to_its_siblings(spark):
+    """Made-up sources: ``one`` has a document far longer than its budget and a
+    short one, ``few`` only long ones."""
+    texts = [("x", "one", 900), ("x", "one", 20)] + [("x", "few", 700)] * 2 + [("x", "many", 5)] * 400 + [("y", "far", 5)] * 400
+    rows = [(i, d, s, " ".join(["w"] * n)) for i, (d, s, n) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, domain string, source string, text string")
+    total = sum(n for _, _, n in texts)
+    for seed in range(3):
+        mixed = mixture.mix(docs, ["domain", "source"], {}, total_share=1800 / total, epochs=1, seed=seed)
+        got = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum("tokens").alias("n")).collect()}
+        # 900 for each domain; in x, "one" uses 20 of its 300 and "few" none.
+        assert got == {"one": 20, "many": 880, "far": 900}
+
+
 def test_scores_equal_exact_counts(spark, monkeypatch):
     monkeypatch.setattr(scoring, "BY_HEART", 20)
     texts = [" ".join(words(60, i, 90)) for i in range(40)] + [None, "", "W1\tw1 unheard é"]
