@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    p, fs = _path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def arrive_in_order(spark: SparkSession, folder: str, first_ms: int) -> None:
     """Give the files of each sub-folder a modification time of their own, one
     second apart in order of the sub-folders' names."""

@@ -107,8 +107,17 @@ class ChangeTable:
         self.spark.createDataFrame(rows, CHANGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
     def fold(self, **parts: DataFrame) -> None:
-        """Once there are many attempts, commit their combined ``parts`` as one."""
-        if len(self.attempts()) >= self.fold_after:
+        """Once there are many attempts, commit their combined ``parts`` as one.
+
+        The attempts since the last fold must have grown to its size first. So a
+        large table isn't written again for a few small changes, and readers
+        never read much more than twice the table.
+        """
+        attempts = self.attempts()
+        if len(attempts) < self.fold_after:
+            return
+        sizes = [sum(fs.size(self.spark, f"{self.root}/{part}/attempt={attempt}") for part in parts) for attempt in attempts]
+        if sum(sizes[1:]) >= sizes[0]:
             attempt = new_attempt_id()
             for part, rows in parts.items():
                 self.write(part, attempt, rows)
