@@ -8,7 +8,7 @@ Frequent products use Spark's mergeable frequent-items sketch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # log2 of the sketch's register count: relative standard error about 0.8%.
@@ -24,6 +24,21 @@ def approx_distinct(df: DataFrame, key: str, value: str, out: str, lg_k: int = H
     )
 
 
+def daily_sketches(wide: DataFrame, key: str, value: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """A ``sketch`` of the distinct non-null ``value``s of each ``key`` and sale day.
+
+    Saved once, sketches answer for any range of days without the sales."""
+    marked = F.concat(F.lit("="), F.col(value))
+    return wide.groupBy(key, "sale_date").agg(F.hll_sketch_agg(marked, lg_k).alias("sketch"))
+
+
+def distinct_by_period(sketches: DataFrame, key: str, period: Column, out: str) -> DataFrame:
+    """Estimated distinct values per ``key`` and ``period`` (an expression of
+    ``sale_date``), from daily sketches. A value sold on many days counts once."""
+    merged = F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
+    return sketches.groupBy(key, period.alias("period")).agg(merged.alias(out))
+
+
 def approx_distinct_products_per_store(wide: DataFrame) -> DataFrame:
     return approx_distinct(wide, "store_id", "product_id", "products_est")
 

@@ -377,6 +377,15 @@ def approx_daily_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame
     return approx.approx_daily_distinct_sales(wide_table(spark, data_dir))
 
 
+def quarterly_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated different products each store sold per quarter, merged from
+    sketches that are saved per day."""
+    path = new_run_dir(spark, "daily_product_sketches")
+    approx.daily_sketches(wide_table(spark, data_dir), "store_id", "product_id").write.parquet(path)
+    quarter = F.to_date(F.date_trunc("quarter", "sale_date"))
+    return approx.distinct_by_period(spark.read.parquet(path), "store_id", quarter, "products_est")
+
+
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_revenue_quantiles(wide_table(spark, data_dir))
 
@@ -399,6 +408,10 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.late_arrivals(_sales(spark, data_dir))
 
 
+def delivery_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.delivery_bursts(_sales(spark, data_dir))
+
+
 def input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _paths(data_dir)
     return feeds.input_check(read_feed_files(spark, p), read_feed_lines(spark, p))

@@ -36,6 +36,13 @@ def test_distinct_products_estimate(wide):
     )
 
 
+def test_sketches_of_days_merge_to_the_distinct_products_of_a_quarter(wide):
+    quarter = F.date_trunc("quarter", "sale_date")
+    merged = approx.distinct_by_period(approx.daily_sketches(wide, "store_id", "product_id"), "store_id", quarter, "n")
+    exact = wide.groupBy("store_id", quarter).agg(F.count_distinct("product_id"))
+    _check_distinct(*[[((r[0], r[1]), r[2]) for r in table.collect()] for table in (merged, exact)])
+
+
 def test_distinct_sales_estimate(wide):
     exact = wide.groupBy("sale_date").agg(F.count_distinct("sale_id")).collect()
     _check_distinct(approx.approx_daily_distinct_sales(wide).collect(), exact)
