@@ -134,6 +134,8 @@ def price_elasticity(clean: DataFrame, price_history: DataFrame, first: dt.date,
     each trading day from ``first`` to ``last`` on which it has a price above 0,
     days without a sale included. Shares instead of counts keep busy seasons
     out. The sums of the fit merge across tasks, so no product is ever gathered.
+    Only the list of days goes to every task; prices by day and sales by product
+    and day grow with the catalogue and are joined where they are.
     """
     sold = clean.where("quantity > 0").withColumn("day", F.col("sale_date").cast("date"))
     sold = sold.where(F.col("day").between(F.lit(first), F.lit(last)))
@@ -144,7 +146,7 @@ def price_elasticity(clean: DataFrame, price_history: DataFrame, first: dt.date,
     priced = price_periods(price_history).where((F.col("price") > 0) & ~F.isnan("price") & (begin <= end))
     points = (
         priced.select("product_id", "price", F.explode(F.sequence(begin, end)).alias("day"))
-        .join(days, "day").join(counts, ["product_id", "day"], "left")
+        .join(F.broadcast(days), "day").join(counts.hint("merge"), ["product_id", "day"], "left")
         .withColumn("n", F.coalesce("n", F.lit(0))).withColumn("share", F.col("n") / F.col("all_sales"))
     )
     fits = points.groupBy("product_id").agg(

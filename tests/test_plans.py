@@ -74,3 +74,11 @@ def test_reports_over_several_breakdowns_clean_the_feed_once(spark, small_dir):
     text = plan(df)  # the executed, final adaptive plan
     assert "isFinalPlan=true" in text
     assert "ReusedExchange" in text
+
+
+def test_prices_by_day_stay_off_the_driver(spark, small_dir):
+    text = plan(jobs.price_elasticity(spark, small_dir))
+    joins = re.findall(r"(\w+Join) (\w+)(?: (Build\w+))? \(", text)
+    assert ("BroadcastHashJoin", "Inner", "BuildRight") in joins  # the list of days
+    assert ("SortMergeJoin", "LeftOuter", "") in joins
+    assert not any(build == "BuildLeft" for _, _, build in joins)
