@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+from shelfline.operators.baskets import pair_tasks
 from shelfline.plans import jobs
 
 
@@ -82,3 +83,11 @@ def test_prices_by_day_stay_off_the_driver(spark, small_dir):
     assert ("BroadcastHashJoin", "Inner", "BuildRight") in joins  # the list of days
     assert ("SortMergeJoin", "LeftOuter", "") in joins
     assert not any(build == "BuildLeft" for _, _, build in joins)
+
+
+def test_pairs_are_dealt_to_tasks_by_their_number():
+    assert pair_tasks({}, 1000) == 0
+    assert pair_tasks({2: 1_000_000}, 1000) == 1
+    assert pair_tasks({2000: 1000}, 1000) == 200
+    # Of the large baskets' products, only about 1,200 can be in one of 1,000 baskets.
+    assert pair_tasks({1: 1_000_000, 2000: 100}, 1000) == 8
