@@ -66,6 +66,15 @@ def test_incremental_load_resumes_without_loss_or_doubling(spark, star, tmp_path
     assert_same_rows(rows(again.read()), expected)
 
 
+def test_loads_of_one_run_are_compared_with_the_table_once(spark, star, tmp_path, monkeypatch, expected):
+    compared, unseen = [], incremental._unseen
+    monkeypatch.setattr(incremental, "_unseen", lambda *args: compared.append(1) or unseen(*args))
+    table = incremental.load_files_incrementally(spark, star, str(tmp_path / "once"), files_per_load=300)
+    assert table.log().where("kind = 'file'").select("attempt").distinct().count() > 1
+    assert len(compared) == 1
+    assert_same_rows(rows(table.read()), expected)
+
+
 def test_late_day_refresh_rewrites_only_touched_days(spark, star, tmp_path, expected):
     root = str(tmp_path / "late")
     cutoff = dt.datetime(2026, 5, 1)
