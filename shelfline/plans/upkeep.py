@@ -1,7 +1,7 @@
 """Report totals that are kept current instead of being computed anew.
 
-Each step takes some newly delivered source files. It finds out which sales are
-new and which replace an earlier version, and adds to the saved totals only the
+Each step takes some newly delivered source files. Of their sales, some are new
+and some replace an earlier version; the step adds to the saved totals only the
 difference: the share of what is new, less the share of what is replaced. The
 changes and the totals' differences of a step are committed together with the
 names of its files, so a stopped step leaves nothing behind and no file counts
@@ -10,7 +10,9 @@ twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.money import cents
@@ -34,18 +36,25 @@ def _newest(versions: DataFrame) -> DataFrame:
     return versions.groupBy("sale_id").agg(newest).select("_row.*")
 
 
-def _replacements(table: ChangeTable, batch: DataFrame) -> DataFrame:
-    """The versions in ``batch`` that are newer than what the table knows, and
-    those known versions that they replace."""
-    new = _newest(batch)
-    ids = new.select(F.col("sale_id").alias("_id"))
+def _replacements(table: ChangeTable, pending: DataFrame) -> DataFrame:
+    """For each step (``_load``) of the ``pending`` rows, the versions that are newer
+    than all known before it, and those known versions that they replace.
+
+    A sale's versions are put in the order of the steps once, behind the one that
+    the table knows, so that no step has to search the table.
+    """
+    version = F.struct(*VERSION_COLUMNS)
+    dated = pending.where("received_at IS NOT NULL")
+    new = dated.groupBy("sale_id", "_load").agg(F.max_by(version, F.col("received_at")).alias("new")).select("new", "_load")
+    ids = dated.select(F.col("sale_id").alias("_id")).distinct()
     known = table.read("versions", VERSIONS_SCHEMA).where("sign = 1")
     known = _newest(known.join(ids, F.col("sale_id").eqNullSafe(F.col("_id")), "left_semi"))
-    old = known.select(F.struct(*VERSION_COLUMNS).alias("old"))
-    both = new.select(F.struct(*VERSION_COLUMNS).alias("new")).join(old, F.col("new.sale_id").eqNullSafe(F.col("old.sale_id")), "left")
-    changed = both.where("old IS NULL OR new.received_at > old.received_at")
+    steps = new.unionByName(known.select(version.alias("new"), F.lit(-1).alias("_load")))
+    before = Window.partitionBy("new.sale_id").orderBy("_load").rowsBetween(Window.unboundedPreceding, -1)
+    both = steps.withColumn("old", F.max_by("new", F.col("new.received_at")).over(before))
+    changed = both.where("_load >= 0 AND (old IS NULL OR new.received_at > old.received_at)")
     signed = F.array(F.struct(F.col("new").alias("row"), F.lit(1).alias("sign")), F.struct(F.col("old").alias("row"), F.lit(-1).alias("sign")))
-    return changed.select(F.inline(signed)).where("row IS NOT NULL").select("row.*", "sign")
+    return changed.select("_load", F.inline(signed)).where("row IS NOT NULL").select("row.*", "sign", "_load")
 
 
 def _differences(versions: DataFrame, stores: DataFrame, products: DataFrame, rules: Rules) -> DataFrame:
@@ -76,9 +85,10 @@ def update_totals(
     in, so after a change of these lists the totals are best begun anew.
     """
     table = ChangeTable(spark, root)
-    for batch, files in stage_pending(star.sales, table.loaded_files(), root, files_per_step):
+    changes = partial(_replacements, table)
+    for batch, files in stage_pending(star.sales, table.loaded_files(), root, files_per_step, changes):
         attempt = new_attempt_id()
-        versions = table.write("versions", attempt, _replacements(table, batch))
+        versions = table.write("versions", attempt, batch)
         table.write("totals", attempt, _differences(versions, star.stores, star.products, rules))
         table.commit(attempt, files)
         table.fold(

@@ -56,6 +56,15 @@ def test_a_correction_takes_its_earlier_share_back(spark, tmp_path):
     assert rows(totals.where("report = 'city'")) == [("city", "Oslo", 2, 7, 17.5)]
 
 
+def test_all_pending_steps_search_the_known_versions_once(spark, star, small_dir, tmp_path, monkeypatch):
+    searched, replacements = [], upkeep._replacements
+    monkeypatch.setattr(upkeep, "_replacements", lambda *args: searched.append(1) or replacements(*args))
+    totals = upkeep.update_totals(spark, star, str(tmp_path / "totals"), files_per_step=300)
+    assert len(ChangeTable(spark, str(tmp_path / "totals")).attempts()) > 1
+    assert len(searched) == 1
+    assert_same_rows(rows(totals), duck(small_dir).execute(upkeep.REPORT_UPKEEP_SQL).fetchall())
+
+
 def test_any_moment_is_read_from_the_history(spark, star, tmp_path):
     saved = history.save_sale_history(star.sales, str(tmp_path / "history"))
     for moment in (dt.datetime(2025, 7, 1), dt.datetime(2025, 11, 3, 12), dt.datetime(2027, 1, 1)):
