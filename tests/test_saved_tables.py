@@ -75,6 +75,14 @@ def test_loads_of_one_run_are_compared_with_the_table_once(spark, star, tmp_path
     assert_same_rows(rows(table.read()), expected)
 
 
+def test_the_rows_of_a_load_are_staged_in_several_files(spark, star, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "STAGED_FILE_ROWS", 500)
+    none = spark.createDataFrame([], "file_name string")
+    ((batch, _),) = incremental.stage_pending(star.sales, none, str(tmp_path), 10_000)
+    assert len(batch.inputFiles()) >= star.sales.count() / 500
+    assert batch.count() == star.sales.count()
+
+
 def test_late_day_refresh_rewrites_only_touched_days(spark, star, tmp_path, expected):
     root = str(tmp_path / "late")
     cutoff = dt.datetime(2026, 5, 1)
