@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from shelfline.__main__ import job_names, main
+from shelfline.operators import enrich, reports
 from shelfline.plans import jobs, nightly
 from shelfline.schemas import Rules
 from shelfline.sources.tables import InputPaths, Star
@@ -70,3 +71,21 @@ def test_quarterly_loads_report_what_had_arrived(spark, request, folder, tmp_pat
         [tuple(r) for r in nightly.saved_wide_table(spark, str(tmp_path)).collect()],
         [tuple(r) for r in jobs.build_fact(spark, data_dir).collect()],
     )
+
+
+def test_quarterly_loads_clean_each_sale_once(spark, small_dir, tmp_path):
+    star, target = jobs.inputs(spark, small_dir), str(tmp_path)
+    runs = nightly.load_quarters(spark, star, target).orderBy("as_of").collect()
+    assert len(runs) > 2
+    assert len(list(tmp_path.glob("**/unique_records"))) == len(list(tmp_path.glob("**/wide"))) == 1
+    for run in (runs[0], runs[-1]):
+        arrived = star.sales.where(star.sales.received_at < str(run.as_of))
+        wide = enrich.build_fact(arrived, star.stores, star.products)
+        snapshot = f"{target}/v={run.run.removeprefix('v=')}"
+        for saved, want in (
+            (nightly.snapshot_wide_table(spark, target, snapshot), wide),
+            (spark.read.parquet(f"{snapshot}/kpi_report"), reports.kpi_report(wide)),
+            (spark.read.parquet(f"{snapshot}/dashboard_series"), reports.dashboard_series(wide)),
+        ):
+            assert saved.columns == want.columns
+            assert_same_rows([tuple(r) for r in saved.collect()], [tuple(r) for r in want.collect()])
