@@ -143,7 +143,8 @@ def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of each document, learned from four fifths of them."""
     docs = _documents(spark, data_dir).withColumn("held_out", in_fold("doc_id", 5, 1))
     model = scoring.train_scores(docs.where("NOT held_out"))
-    return scoring.score_texts(docs, model, ["doc_id", "held_out"]).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
+    scored = scoring.score_texts(docs, model, ["doc_id", "held_out"], learned=~F.col("held_out"))
+    return scored.withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -324,6 +326,41 @@ def test_scores_know_every_run_of_words(spark, monkeypatch, by_heart):
         assert sum(chances) == pytest.approx(1)
 
 
+def test_scores_stay_the_same_in_many_blocks(spark, monkeypatch):
+    """Runs of frequent words are spread over several parts; white space and nulls anywhere."""
+    texts = [" ".join(words(90, i % 30, 40)) for i in range(60)] + [None, "", " \x0b W1\tw1  unheard é\n", "w1\x1cw2 w1"]
+    docs = table(spark, texts).selectExpr("IF(doc_id = 7, NULL, doc_id) AS doc_id", "text", "doc_id % 3 <> 0 AS learned")
+
+    def scores(**how):
+        model = scoring.train_scores(docs.where("learned"))
+        rows = scoring.score_texts(docs, model, ["doc_id", "text"], **how).collect()
+        assert len(rows) == len(texts)
+        return {(r["doc_id"], r["text"], name): r[name] for r in rows for name in scoring.COUNTS}
+
+    whole = scores()
+    assert scores(learned=F.col("learned")) == pytest.approx(whole)
+    monkeypatch.setattr(scoring, "BLOCK", 2000)
+    monkeypatch.setattr(scoring, "WIDE", 20)
+    assert scores() == pytest.approx(whole)
+    assert scores(learned=F.col("learned")) == pytest.approx(whole)
+
+
+def test_what_blocks_ask_and_hear_of_runs_is_small():
+    """All runs of a corpus pass between tasks, so each may take only a few bytes."""
+    rng = np.random.default_rng(1)
+    text = " ".join(f"w{n}" for n in rng.zipf(1.3, 200_000) % 50_000).encode()
+    frequent = scoring.split_words(pa.array([text]))[0].value_counts()
+    order = np.argsort(-frequent.field("counts").to_numpy())[:10_000]
+    vocabulary = scoring.Vocabulary(frequent.field("values").take(pa.array(order)), np.ones(2, dtype=np.uint64))
+    runs = scoring.Runs(pa.array([text]), vocabulary, 4)
+    asked = [
+        scoring.pack(np.diff(first, prepend=np.uint64(0)), *others, np.ones_like(first))
+        for first, *others in np.split(runs.columns, runs.starts[1:], axis=1)
+    ]
+    assert sum(map(len, asked)) < 8 * 200_000
+    assert sum(map(len, scoring.count_runs(asked))) < 3 * 200_000
+
+
 def test_the_score_favours_text_in_the_order_of_the_corpus(spark):
     line = "the cat sat on the mat and the dog lay by the door"
     model = scoring.train_scores(table(spark, [line] * 50))
